@@ -15,6 +15,7 @@ from shopstream.operators.asof import as_of_join, version_history
 from shopstream.operators.cdc import UPSERT_OPS
 from shopstream.operators.sequence import running_sum
 from shopstream.operators.windows import tumbling
+from shopstream.plans import reference_sql as _sql
 from shopstream.plans.tables import book_records, book_table
 from shopstream.schemas import INTERACTIONS, LOG_ORDER, POSITION
 from shopstream.sources.sinks import persist
@@ -233,3 +234,97 @@ def first_interactions(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
     """The first ``n`` interaction records in log-time order."""
     return first_records(read_table(spark, base_dir, "interactions"), n)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VIEWS_PER_CATEGORY_SQL = f"""
+SELECT window_start, {_sql.utc_text('window_start')} AS window_start_text, categories, num_views
+FROM (SELECT {_sql.window_start(30000)} AS window_start, categories, count(*) AS num_views
+      FROM (SELECT DISTINCT * FROM interactions) WHERE event = 'view' GROUP BY ALL)"""
+
+VIEWS_PER_TITLE_SQL = f"""WITH {_sql.BOOK_TABLE}
+SELECT b.title, count(*) AS num_views
+FROM (SELECT DISTINCT * FROM interactions) i LEFT JOIN book_table b ON i.book_id = b.book_id
+WHERE i.event = 'view' GROUP BY b.title"""
+
+VIEWS_PER_TITLE_AS_OF_SQL = f"""WITH {_sql.INTERACTION_BOOK_AS_OF}
+SELECT cat_title AS title, count(*) AS num_views FROM interaction_book WHERE event = 'view'
+GROUP BY cat_title"""
+
+PAYMENTS_PER_5S_SQL = f"""
+SELECT window_start, {_sql.utc_text('window_start')} AS window_start_text, total_amount
+FROM (SELECT {_sql.window_start(5000)} AS window_start, CAST(sum(amount) AS BIGINT) AS total_amount
+      FROM (SELECT DISTINCT * FROM payments) GROUP BY ALL)"""
+
+FUNNEL_SQL = f"""
+SELECT {_sql.window_start(1800000)} AS window_start,
+       count(*) FILTER (WHERE event = 'view') AS views,
+       count(*) FILTER (WHERE event = 'cart') AS carts,
+       count(*) FILTER (WHERE event = 'order') AS orders
+FROM (SELECT DISTINCT * FROM interactions) WHERE event IN ('view', 'cart', 'order') GROUP BY 1"""
+
+_CART_SEGMENTS = """
+cart_events AS (
+  SELECT *, COALESCE(sum(CASE WHEN event = 'order' THEN 1 ELSE 0 END) OVER (
+              PARTITION BY customer_email ORDER BY rowtime, msg_partition, msg_offset
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment,
+         sum(CASE WHEN event = 'order' THEN 1 ELSE 0 END) OVER (PARTITION BY customer_email) AS orders
+  FROM (SELECT DISTINCT * FROM interactions)
+  WHERE customer_email IS NOT NULL AND event IN ('cart', 'order')
+)"""
+
+OPEN_CARTS_SQL = f"""WITH {_CART_SEGMENTS}
+SELECT customer_email, list(book_id ORDER BY rowtime, msg_partition, msg_offset) AS book_ids,
+       count(*) AS item_count, CAST(sum(price) AS BIGINT) AS cart_total
+FROM cart_events WHERE event = 'cart' AND segment = orders GROUP BY customer_email"""
+
+CHECKOUT_PURCHASES_SQL = f"""WITH {_CART_SEGMENTS},
+carts AS (
+  SELECT customer_email, segment, list(book_id ORDER BY rowtime, msg_partition, msg_offset) AS book_ids,
+         CAST(sum(price) AS BIGINT) AS total_amount
+  FROM cart_events WHERE event = 'cart' GROUP BY customer_email, segment
+)
+SELECT o.msg_key AS order_key, o.msg_partition AS order_partition, o.msg_offset AS order_offset,
+       o.customer_email, o.rowtime AS order_time, c.book_ids, c.total_amount,
+       CAST(NULL AS VARCHAR) AS packet
+FROM cart_events o JOIN carts c ON o.customer_email = c.customer_email AND o.segment = c.segment
+WHERE o.event = 'order'"""
+
+DENORMALIZED_INTERACTIONS_SQL = f"""WITH {_sql.BOOK_TABLE}
+SELECT i.msg_partition, i.msg_offset, i.rowtime, i.customer_email, i.book_id, b.title, b.authors,
+       b.categories, b.price, i.event
+FROM (SELECT DISTINCT msg_partition, msg_offset, rowtime, customer_email, book_id, event
+      FROM interactions) i
+LEFT JOIN book_table b ON i.book_id = b.book_id"""
+
+INTERACTIONS_WITH_BOOK_AS_OF_SQL = f"""WITH {_sql.INTERACTION_BOOK_AS_OF}
+SELECT msg_partition, msg_offset, rowtime, book_id, event, cat_title, cat_authors, cat_categories,
+       cat_price
+FROM interaction_book"""
+
+BOOK_VERSION_HISTORY_SQL = f"""WITH {_sql.BOOK_RECORDS}
+SELECT msg_partition, msg_offset, key_book_id AS book_id, rowtime AS valid_from, valid_to,
+       after.title AS title, after.authors AS authors, after.categories AS categories,
+       CAST(after.price AS BIGINT) AS price
+FROM (SELECT *, lead(rowtime) OVER (PARTITION BY key_book_id
+                ORDER BY rowtime, msg_partition, msg_offset) AS valid_to
+      FROM book_records WHERE op IS NOT NULL)
+WHERE op IN ('r', 'c', 'u')"""
+
+INTERACTION_VALIDATION_SQL = """
+SELECT msg_partition, msg_offset, reason IS NULL AS is_valid, reason
+FROM (SELECT msg_partition, msg_offset,
+             CASE WHEN book_id IS NULL THEN 'missing book_id'
+                  WHEN title IS NULL THEN 'missing title'
+                  WHEN price IS NULL THEN 'missing price'
+                  WHEN event IS NULL THEN 'missing event'
+                  WHEN event NOT IN ('view', 'cart', 'order') THEN 'unknown event' END AS reason
+      FROM (SELECT DISTINCT * FROM interactions))"""
+
+DEDUPED_INTERACTIONS_SQL = """
+SELECT msg_key, msg_topic, msg_partition, msg_offset, rowtime, customer_email, book_id, title, authors,
+       categories, price, event
+FROM (SELECT DISTINCT * FROM interactions)"""
+
+FIRST_INTERACTIONS_SQL = DEDUPED_INTERACTIONS_SQL + " ORDER BY rowtime, msg_partition, msg_offset LIMIT 5"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.columns import epoch_millis, full_name
 from shopstream.operators.asof import as_of_join, version_history
 from shopstream.operators.windows import tumbling
+from shopstream.plans import reference_sql as _sql
 from shopstream.plans.tables import (
     book_table, customer_records, customer_table, purchase_table_of, shipment_status_of,
 )
@@ -214,3 +215,92 @@ def denormalized_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
                                   "categories:string,price:bigint>>")).alias("shopping_cart"),
         "shipment")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ENRICHED = f"""WITH {_sql.CUSTOMER_TABLE},
+enriched AS (
+  SELECT p.msg_partition, p.msg_offset, p.rowtime, p.purchase_id,
+         CAST(p.total_amount AS BIGINT) AS total_amount,
+         c.first_name || ' ' || c.last_name AS full_name, c.email, c.city, c.country
+  FROM (SELECT DISTINCT msg_partition, msg_offset, rowtime, purchase_id, customer_id, total_amount
+        FROM purchases) p
+  LEFT JOIN customer_table c ON p.customer_id = c.id
+)"""
+
+PURCHASE_ENRICHED_SQL = _ENRICHED + " SELECT * FROM enriched"
+
+PURCHASES_PER_CITY_SQL = _ENRICHED + f"""
+SELECT window_start, {_sql.utc_text('window_start')} AS window_start_text, city, purchase_count
+FROM (SELECT {_sql.window_start(1800000)} AS window_start, city, count(*) AS purchase_count
+      FROM enriched GROUP BY ALL)"""
+
+BIG_PURCHASES_SQL = """
+SELECT msg_partition, msg_offset, rowtime, purchase_id, customer_id, book_ids, packet,
+       CAST(total_amount AS BIGINT) AS total_amount
+FROM (SELECT DISTINCT * FROM purchases) WHERE total_amount > 30000"""
+
+PURCHASES_WITH_CUSTOMER_AS_OF_SQL = f"""WITH {_sql.PURCHASE_CUSTOMER_AS_OF}
+SELECT msg_partition, msg_offset, rowtime, purchase_id, customer_id, first_name, last_name, email,
+       city, country
+FROM purchase_customer"""
+
+PURCHASES_PER_CITY_AS_OF_SQL = f"""WITH {_sql.PURCHASE_CUSTOMER_AS_OF}
+SELECT window_start, {_sql.utc_text('window_start')} AS window_start_text, city, purchase_count
+FROM (SELECT {_sql.window_start(1800000)} AS window_start, city, count(*) AS purchase_count
+      FROM purchase_customer GROUP BY ALL)"""
+
+PURCHASE_ENRICHED_AS_OF_SQL = f"""WITH {_sql.PURCHASE_CUSTOMER_AS_OF}
+SELECT msg_partition, msg_offset, rowtime, purchase_id, CAST(total_amount AS BIGINT) AS total_amount,
+       first_name || ' ' || last_name AS full_name, email, city, country
+FROM purchase_customer"""
+
+
+def _documents_sql(rows: str, doc_id: str) -> str:
+    return f"""
+SELECT 'purchase_enriched' AS index_name, {doc_id} AS doc_id, rowtime AS extract_ts,
+       CAST(to_json({{'PURCHASEID': purchase_id, 'TOTALAMOUNT': total_amount, 'FULL_NAME': full_name,
+                      'EMAIL': email, 'CITY': city, 'COUNTRY': country,
+                      'EXTRACT_TS': epoch_ms(rowtime)}}) AS VARCHAR) AS doc
+FROM {rows}"""
+
+
+PURCHASE_ENRICHED_INDEX_SQL = _ENRICHED + _documents_sql(
+    "enriched", "'PURCHASE_ENRICHED+' || msg_partition || '+' || msg_offset")
+
+PURCHASE_INDEX_KEYED_SQL = _ENRICHED + _documents_sql(
+    """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id
+                      ORDER BY rowtime DESC, msg_partition DESC, msg_offset DESC) AS rn FROM enriched)
+        WHERE rn = 1)""", "purchase_id")
+
+DENORMALIZED_PURCHASES_SQL = f"""WITH {_sql.BOOK_TABLE},
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id
+                 ORDER BY rowtime DESC, msg_partition DESC, msg_offset DESC) AS rn
+                 FROM (SELECT DISTINCT * FROM purchases)) WHERE rn = 1
+),
+status AS (
+  SELECT packet, timestamp_ms, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY packet
+              ORDER BY rowtime DESC, msg_partition DESC, msg_offset DESC) AS rn
+    FROM (SELECT DISTINCT * FROM shipments)) WHERE rn = 1
+),
+items AS (
+  SELECT purchase_id, pos, book_id FROM (
+    SELECT purchase_id, unnest(book_ids) AS book_id, unnest(generate_series(1, len(book_ids))) AS pos
+    FROM latest)
+),
+carts AS (
+  SELECT i.purchase_id,
+         list({{'book_id': i.book_id, 'title': b.title, 'authors': b.authors,
+               'categories': b.categories, 'price': b.price}} ORDER BY i.pos) AS shopping_cart
+  FROM items i LEFT JOIN book_table b ON i.book_id = b.book_id
+  GROUP BY i.purchase_id
+)
+SELECT l.purchase_id, CAST(l.total_amount AS BIGINT) AS total_amount, l.packet,
+       COALESCE(c.shopping_cart, []) AS shopping_cart,
+       CASE WHEN s.packet IS NOT NULL
+            THEN {{'packet': s.packet, 'timestamp_ms': s.timestamp_ms, 'status': s.status}} END AS shipment
+FROM latest l LEFT JOIN carts c ON l.purchase_id = c.purchase_id
+LEFT JOIN status s ON l.packet = s.packet"""

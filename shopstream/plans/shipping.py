@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.intervals import FIVE_MINUTES_MS, interval_join
 from shopstream.operators.reduce import keyed_reduce
+from shopstream.plans import reference_sql as _sql
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import distinct_records, read_table
 
@@ -100,3 +101,20 @@ def packet_summary(shipments: DataFrame, fanout: int = 128, levels: int = 3) ->
 def keyed_reduce_packets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed reduce over the shipping topic: one combined summary per packet."""
     return packet_summary(read_table(spark, base_dir, "shipments"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SHIPPING_PAIRS_SQL = f"WITH {_sql.SHIPPING_PAIRS} SELECT * FROM shipping_pairs"
+
+SHIPPING_TIME_TOTALS_SQL = f"""WITH {_sql.SHIPPING_PAIRS}
+SELECT CAST(COALESCE(sum(time_to_deliver), 0) AS BIGINT) AS time_to_deliver,
+       CAST(count(*) AS BIGINT) AS count
+FROM shipping_pairs"""
+
+AVG_SHIPPING_TIME_SQL = f"""WITH {_sql.SHIPPING_PAIRS},
+totals AS (SELECT CAST(COALESCE(sum(time_to_deliver), 0) AS BIGINT) AS t, CAST(count(*) AS BIGINT) AS n
+           FROM shipping_pairs)
+SELECT t AS total_ms, n AS pairs,
+       CASE WHEN n > 0 THEN CAST(sign(t) * (abs(t) // n) AS BIGINT) END AS avg_ms
+FROM totals"""

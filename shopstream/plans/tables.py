@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import CDC_SOURCE_TEXT, json_key_field
+from shopstream.functions.columns import json_key_field
 from shopstream.operators.cdc import insert_static_field, insert_topic_field, is_delete_or_tombstone
 from shopstream.operators.tables import latest_per_key
+from shopstream.plans.reference_sql import BOOK_TABLE as _BOOK, CUSTOMER_TABLE as _CUST
 from shopstream.schemas import CUSTOMER_COLUMNS, LOG_ORDER
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import distinct_records, read_table
@@ -143,4 +144,31 @@ def shipment_status_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return shipment_status_of(read_table(spark, base_dir, "shipments"))
 
 
-BOOK_SOURCE_TEXT = CDC_SOURCE_TEXT
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of what the jobs above return, over the landed tables.
+
+BOOK_TABLE_SQL = f"WITH {_BOOK} SELECT * FROM book_table"
+
+CUSTOMER_TABLE_SQL = f"WITH {_CUST} SELECT * FROM customer_table"
+
+
+def _latest_sql(table: str, key: str, columns: str) -> str:
+    return f"""
+SELECT {key}, {columns} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key}
+            ORDER BY rowtime DESC, msg_partition DESC, msg_offset DESC) AS rn
+  FROM (SELECT DISTINCT * FROM {table}))
+WHERE rn = 1"""
+
+
+PURCHASE_TABLE_SQL = _latest_sql(
+    "purchases", "purchase_id",
+    "customer_id, book_ids, packet, CAST(total_amount AS BIGINT) AS total_amount, rowtime")
+
+PAYMENT_TABLE_SQL = _latest_sql(
+    "payments", "transaction_id",
+    "reference_number, timestamp_ms, CAST(amount AS BIGINT) AS amount, rowtime")
+
+SHIPMENT_STATUS_LATEST_SQL = _latest_sql(
+    "shipments", "packet", "status, timestamp_ms AS status_ms, rowtime")

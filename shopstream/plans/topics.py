@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.cdc import insert_static_field, insert_topic_field, regex_route, unwrap
 from shopstream.operators.sequence import running_sum
+from shopstream.plans import reference_sql as _sql
 from shopstream.schemas import CATALOGUE_CDC
 from shopstream.session import run_dir
 from shopstream.sources.files import read_avro, write_avro
@@ -138,3 +139,44 @@ def cdc_raw_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nested book change events republished unchanged to the ``-raw`` topic."""
     return persist(spark, raw_mirror(read_table(spark, base_dir, "catalogue_cdc")), "book-raw")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOPIC_SUMMARY_SQL = "SELECT msg_topic AS topic, count(*) AS records, count(DISTINCT msg_key) AS distinct_keys, " \
+    "count(DISTINCT msg_partition) AS partitions, min(rowtime) AS first_time, max(rowtime) AS last_time, " \
+    "min(msg_offset) AS min_offset, max(msg_offset) AS max_offset FROM (" + " UNION ".join(
+        f"SELECT DISTINCT msg_topic, msg_partition, msg_offset, msg_key, rowtime FROM {t}"
+        for t in TOPIC_TABLES) + ") GROUP BY msg_topic"
+
+TOPIC_PRINT_SQL = f"""
+SELECT msg_partition, msg_offset, {_sql.utc_text('rowtime', '%Y-%m-%d %H:%M:%S.%g')} AS time_text, msg_key,
+       CAST(to_json({{'transaction_id': transaction_id, 'reference_number': reference_number,
+                      'timestamp_ms': timestamp_ms, 'amount': amount}}) AS VARCHAR) AS value
+FROM (SELECT DISTINCT * FROM payments)"""
+
+REPLAY_FROM_COMMITTED_SQL = """
+WITH starts AS (
+  SELECT msg_partition, max(msg_offset) + 1 AS start_offset FROM payments
+  WHERE rowtime < TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY msg_partition
+)
+SELECT p.transaction_id, p.msg_topic, p.msg_partition, p.msg_offset, p.msg_key, p.rowtime,
+       p.reference_number, p.timestamp_ms, p.amount
+FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN starts s ON p.msg_partition = s.msg_partition
+WHERE s.start_offset IS NULL OR p.msg_offset >= s.start_offset"""
+
+PAYMENT_FLOW_METRICS_SQL = """
+SELECT count(*) AS records, CAST(COALESCE(sum(amount), 0) AS BIGINT) AS amount_sum,
+       min(rowtime) AS first_time, max(rowtime) AS last_time
+FROM (SELECT DISTINCT * FROM payments)"""
+
+BOOK_CHANGES_FLAT_SQL = """
+SELECT msg_partition, msg_offset, msg_key, rowtime, after.book_id AS book_id, after.title AS title,
+       after.authors AS authors, after.categories AS categories, CAST(after.price AS BIGINT) AS price,
+       msg_topic AS messagetopic, 'CDC from the shop database' AS messagesource
+FROM (SELECT DISTINCT * FROM catalogue_cdc) WHERE op IN ('r', 'c', 'u')"""
+
+CDC_RAW_MIRROR_SQL = """
+SELECT regexp_replace(msg_topic, '^(.*)$', '\\1-raw') AS msg_topic, msg_partition, msg_offset, msg_key,
+       rowtime, op, ts_ms, before, after
+FROM (SELECT DISTINCT * FROM catalogue_cdc)"""
