@@ -137,3 +137,28 @@ def assign_partitions(df: DataFrame, partitions: int, key: str = "msg_key") -> D
     """Topic partition of each record: a hash of its key modulo the partition count."""
     return df.withColumn("msg_partition",
                          F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int"))
+
+
+def slice_numbers(df: DataFrame, slices: int) -> DataFrame:
+    """Add ``_slice``: which of ``slices`` consecutive offset ranges of its partition a
+    record falls in. Partition bounds come from a small per-partition aggregate."""
+    bounds = df.groupBy("msg_partition").agg(F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi"))
+    joined = df.join(F.broadcast(bounds), "msg_partition")
+    pos = (F.col("msg_offset") - F.col("_lo")) * F.lit(slices) / (F.col("_hi") - F.col("_lo") + F.lit(1))
+    return joined.withColumn("_slice", F.floor(pos).cast("int")).drop("_lo", "_hi")
+
+
+def land_as_log(df: DataFrame, path: str, slices: int = 4, first: int = 0, last: int | None = None) -> None:
+    """Append a topic table to a file-backed topic folder in offset order.
+
+    The records of each partition are cut into ``slices`` consecutive offset
+    ranges, and ranges ``first`` to ``last`` are appended one after the other, so
+    a streaming reader with ``maxFilesPerTrigger`` sees them as successive
+    micro-batches in log order. Each range is written as one file per topic
+    partition.
+    """
+    staged = slice_numbers(df, slices)
+    last = slices - 1 if last is None else last
+    for i in range(first, last + 1):
+        (staged.where(F.col("_slice") == i).drop("_slice")
+         .repartition(F.col("msg_partition")).write.mode("append").parquet(path))
