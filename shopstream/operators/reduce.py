@@ -10,14 +10,17 @@
 * :func:`keyed_fold` folds each key's values in a given order into an
   accumulator of another type with a Python function. A fold is sequential by
   nature, so each key is processed by one task; the rows arrive there sorted and
-  as a stream of Arrow batches, so memory stays bounded even for a hot key.
+  as a stream of Arrow batches, so memory stays bounded even for a hot key, and
+  there is no per-group start-up cost.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +54,65 @@ def keyed_reduce(df: DataFrame, keys: list[str], value: Column,
     return cur
 
 
-def keyed_fold(df: DataFrame, keys: list[str], order_cols: list[str], fold, schema: str) -> DataFrame:
+def _key_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Cut a stream of key-sorted batches into (key, rows) chunks, in order."""
+    for batch in batches:
+        if batch.empty:
+            continue
+        ident = batch[keys]
+        change = (ident != ident.shift()).any(axis=1).to_numpy()
+        starts = change.nonzero()[0].tolist() + [len(batch)]
+        columns = [batch[k].to_numpy() for k in keys]
+        for a, b in zip(starts[:-1], starts[1:]):
+            yield tuple(c[a] for c in columns), batch.iloc[a:b]
+
+
+def keyed_fold(df: DataFrame, keys: list[str], order_cols: list[str], fold, schema: str,
+               out_batch_rows: int = 10000) -> DataFrame:
     """Fold each key's rows, in ``order_cols`` order, with ``fold(key, batches)``.
 
     ``fold`` receives the key tuple and an iterator of pandas DataFrames holding
-    the key's rows in order, and yields pandas DataFrames matching ``schema``
-    (typically one row with the final accumulator, or one row per step).
-    The rows are hash-partitioned by key and sorted within partitions by key and
-    order, which also satisfies the grouping, so Spark adds no second shuffle or sort.
+    the key's rows in order, and yields output rows matching ``schema``: pandas
+    DataFrames, or plain dicts for single rows (cheaper for one accumulator per
+    key).
+
+    Rows are hash-partitioned by key and sorted within each partition by key and
+    order; each task then walks its sorted partition as a stream of Arrow
+    batches and hands every key's consecutive rows to ``fold``. A key is folded
+    by a single task, as a sequential fold must be, but never held in memory whole.
+    Results are gathered into batches of about ``out_batch_rows`` rows.
     """
     ship_by_value(fold)
+    ship_by_value(_key_chunks)
+    key_list = list(keys)
+    out_columns = [f.split()[0] for f in schema.split(",")]
+
+    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames: list[pd.DataFrame] = []
+        records: list[dict] = []
+        rows = 0
+
+        def flush() -> pd.DataFrame:
+            parts = frames + ([pd.DataFrame.from_records(records, columns=out_columns)] if records else [])
+            return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+
+        chunks = _key_chunks(batches, key_list)
+        for key, group in itertools.groupby(chunks, key=lambda kc: kc[0]):
+            for out in fold(key, (chunk for _, chunk in group)):
+                if isinstance(out, dict):
+                    records.append(out)
+                    rows += 1
+                else:
+                    frames.append(out)
+                    rows += len(out)
+            if rows >= out_batch_rows:
+                yield flush()
+                frames, records, rows = [], [], 0
+        if rows:
+            yield flush()
+
     staged = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order_cols)
-    return staged.groupBy(*keys).applyInPandas(fold, schema)
+    return staged.mapInPandas(fold_partition, schema)
 
 
 def ship_by_value(fn) -> None:
