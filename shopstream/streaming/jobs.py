@@ -128,8 +128,11 @@ def _window_rows(value_cols: list[str], keys: list[str]):
     return shape
 
 
-def run_views_per_category(run: Run, table_path: str, checkpoint: str, lateness: str = DAY) -> None:
-    views = run.stream("interactions", INTERACTIONS).where(F.col("event") == "view")
+def run_views_per_category(run: Run, table_path: str, checkpoint: str, lateness: str = DAY,
+                           files_per_trigger: int = 4) -> None:
+    """Views per categories per 30 seconds from the run's landed interaction topic,
+    upserted into the table at ``table_path``."""
+    views = run.stream("interactions", INTERACTIONS, files_per_trigger).where(F.col("event") == "view")
     updates = windowed_updates(views, "30 seconds", ["categories"], F.count(F.lit(1)).alias("num_views"),
                                lateness)
     run_to_end(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -173,12 +176,14 @@ def stream_restart_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     return resumed
 
 
-def stream_late_views_watermark(spark: SparkSession, base_dir: str, lateness: str = "10 minutes"
-                                ) -> DataFrame:
+def stream_late_views_watermark(spark: SparkSession, base_dir: str, lateness: str = "10 minutes",
+                                slices: int = 16) -> DataFrame:
     """Views per categories per 30 seconds with a short watermark: a record arriving more
-    than ``lateness`` behind the stream's progress finds its window closed and is dropped."""
+    than ``lateness`` behind the stream's progress finds its window closed and is dropped.
+    The topic is replayed in ``slices`` micro-batches so that late records meet a
+    watermark that has moved on."""
     run = Run(spark, "stream_late_views_watermark")
-    run.land(base_dir, "interactions")
+    run.land(base_dir, "interactions", slices=slices)
     run_views_per_category(run, run.path("pageviews_categories"), run.path("checkpoint"), lateness)
     return _category_table(spark, run.path("pageviews_categories"))
 
