@@ -118,13 +118,45 @@ def print_records(df: DataFrame, payload: list[str]) -> DataFrame:
                     to_json_keep_nulls(*payload).alias("value")))
 
 
+def _after(bound: tuple) -> Column:
+    """Rows strictly after ``bound`` in log order (with a plain time filter that
+    reaches the scan)."""
+    t, p, o = bound
+    later = (F.col("rowtime") > F.lit(t)) | ((F.col("rowtime") == F.lit(t)) & (
+        (F.col("msg_partition") > F.lit(p)) | ((F.col("msg_partition") == F.lit(p)) & (F.col("msg_offset") > F.lit(o)))))
+    return (F.col("rowtime") >= F.lit(t)) & later
+
+
+def _not_after(bound: tuple) -> Column:
+    t, p, o = bound
+    earlier = (F.col("rowtime") < F.lit(t)) | ((F.col("rowtime") == F.lit(t)) & (
+        (F.col("msg_partition") < F.lit(p)) | ((F.col("msg_partition") == F.lit(p)) & (F.col("msg_offset") <= F.lit(o)))))
+    return (F.col("rowtime") <= F.lit(t)) & earlier
+
+
 def first_records(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct records in log-time order (a quick look at a topic).
 
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its own best
-    ``n`` and only those reach the final merge.
+    Deduplicating a whole topic to show a few records would shuffle all of it.
+    Instead, top-``k`` passes over the raw rows (each a ``TakeOrderedAndProject``:
+    every task keeps its own best rows, no shuffle) find the log position of the
+    ``n``-th distinct record; copies share their position, so each pass skips past
+    the positions already found. Only the rows up to that position are then
+    deduplicated and returned.
     """
-    return distinct_records(df).orderBy(*LOG_ORDER).limit(n).select(*df.columns)
+    found: set[tuple] = set()
+    bound = None
+    while len(found) < n:
+        candidates = df if bound is None else df.where(_after(bound))
+        top = candidates.select(*LOG_ORDER).orderBy(*LOG_ORDER).limit(n - len(found)).collect()
+        if not top:
+            break
+        found.update(tuple(r) for r in top)
+        bound = max(found)
+    if not found:
+        return df.limit(0)
+    upto = max(found)
+    return distinct_records(df.where(_not_after(upto))).orderBy(*LOG_ORDER).limit(n).select(*df.columns)
 
 
 def rekey(df: DataFrame, key: str | Column) -> DataFrame:

@@ -513,13 +513,13 @@ def _purchases_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
                          full_name().alias("full_name"), "email", "city", "country")
 
 
-def _run_purchase_enrichment(spark: SparkSession, base_dir: str, run: Run) -> str:
+def _run_purchase_enrichment(spark: SparkSession, base_dir: str, run: Run, enrich, out_name: str) -> str:
     run.land(base_dir, "customer_cdc")
     run.land(base_dir, "purchases")
     versions = _customer_version_log(run)
     facts = dedupe_stream(run.stream("purchases", PURCHASES), WEEK)
-    out = run.path("PURCHASE_ENRICHED")
-    _enrich_batches(run, facts, versions, _purchases_as_of, out)
+    out = run.path(out_name)
+    _enrich_batches(run, facts, versions, enrich, out)
     return out
 
 
@@ -527,18 +527,30 @@ def stream_purchase_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """PURCHASE_ENRICHED written as purchases arrive, each with the customer version in
     force at its time, never revised."""
     run = Run(spark, "stream_purchase_enrichment")
-    return spark.read.parquet(_run_purchase_enrichment(spark, base_dir, run)).drop("batch_id")
+    out = _run_purchase_enrichment(spark, base_dir, run, _purchases_as_of, "PURCHASE_ENRICHED")
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def _city_deltas(batch: DataFrame, versions: DataFrame) -> DataFrame:
+    rows = _purchases_as_of(batch, versions)
+    return (rows.groupBy(F.window("rowtime", "30 minutes").alias("w"), "city")
+            .agg(F.count(F.lit(1)).alias("purchase_count"))
+            .select(F.col("w.start").alias("window_start"), "city", "purchase_count"))
 
 
 def stream_purchases_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PURCHASE_COUNT_BY_CITY_PER_30MIN from the live enriched stream: each micro-batch's
-    counts are added to the table (each purchase record is enriched once, never revised)."""
+    """PURCHASE_COUNT_BY_CITY_PER_30MIN kept up to date from the live enriched stream.
+
+    Each purchase record is enriched once and never revised, so every micro-batch
+    upserts its own per-(window, city) counts under its batch id and the table is
+    their sum per key; a retried batch replaces its own counts.
+    """
     run = Run(spark, "stream_purchases_per_city")
-    enriched = spark.read.parquet(_run_purchase_enrichment(spark, base_dir, run))
-    counts = (enriched.groupBy(F.window("rowtime", "30 minutes").alias("w"), "city")
-              .agg(F.count(F.lit(1)).alias("purchase_count")))
-    return counts.select(F.col("w.start").alias("window_start"), utc_text("w.start").alias("window_start_text"),
-                         "city", "purchase_count")
+    deltas = _run_purchase_enrichment(spark, base_dir, run, _city_deltas, "PURCHASE_COUNT_BY_CITY_PER_30MIN")
+    counts = (spark.read.parquet(deltas).groupBy("window_start", "city")
+              .agg(F.sum("purchase_count").cast("bigint").alias("purchase_count")))
+    return counts.select("window_start", utc_text("window_start").alias("window_start_text"), "city",
+                         "purchase_count")
 
 
 def _views_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:

@@ -198,3 +198,16 @@ def test_carts_keep_order_and_repeats(spark):
     assert [(r.book_ids, r.total_amount) for r in bought] == [(["x", "x", "y"], 450)]
     open_rows = activity.open_carts_of(df).collect()
     assert [(r.book_ids, r.item_count, r.cart_total) for r in open_rows] == [(["y"], 1, 250)]
+
+
+def test_first_records_skip_copies_at_the_head(spark):
+    from shopstream.sources.topics import first_records
+    rows = [(0, "view", None, "b", "T", 1, None)] * 3 + [(1, "view", None, "b", "T", 1, None)] * 3 + \
+        [(t, "view", None, "b", "T", 1, None) for t in range(2, 6)]
+    df = interactions_df(spark, rows)
+    # Give the three copies of each of the first two records one position each.
+    df = df.withColumn("msg_offset", F.when(F.col("rowtime") == F.lit(at(0)), F.lit(100))
+                       .when(F.col("rowtime") == F.lit(at(1)), F.lit(101)).otherwise(F.col("msg_offset")))
+    df = df.withColumn("msg_key", F.concat(F.lit("k"), F.col("msg_offset").cast("string")))
+    got = first_records(df, 5).collect()
+    assert [r.msg_offset for r in got] == [100, 101, 6, 7, 8]
