@@ -84,6 +84,25 @@ def interaction_funnel_per_window(spark: SparkSession, base_dir: str) -> DataFra
     return funnel(read_table(spark, base_dir, "interactions"))
 
 
+def category_funnel_of(interactions: DataFrame) -> DataFrame:
+    """Views, cart additions and checkouts per categories string over all time.
+
+    The categories text groups as a whole (never split on commas; ``None`` and
+    null are groups of their own). Counting is one aggregate with map-side
+    partial counts, so a hot category costs no more than any other.
+    """
+    recs = distinct_records(interactions.where(F.col("event").isin(*EVENTS)), ["categories", "event"])
+
+    def n(event: str) -> Column:
+        return F.count(F.when(F.col("event") == event, F.lit(1))).alias(f"{event}s")
+    return recs.groupBy("categories").agg(n("view"), n("cart"), n("order"))
+
+
+def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shop funnel per categories string: views, cart additions and checkouts."""
+    return category_funnel_of(read_table(spark, base_dir, "interactions"))
+
+
 # ---------------------------------------------------------------- carts
 
 def cart_events(interactions: DataFrame) -> DataFrame:
@@ -328,3 +347,8 @@ SELECT msg_key, msg_topic, msg_partition, msg_offset, rowtime, customer_email, b
 FROM (SELECT DISTINCT * FROM interactions)"""
 
 FIRST_INTERACTIONS_SQL = DEDUPED_INTERACTIONS_SQL + " ORDER BY rowtime, msg_partition, msg_offset LIMIT 5"
+
+CATEGORY_FUNNEL_SQL = """
+SELECT categories, count(*) FILTER (WHERE event = 'view') AS views,
+       count(*) FILTER (WHERE event = 'cart') AS carts, count(*) FILTER (WHERE event = 'order') AS orders
+FROM (SELECT DISTINCT * FROM interactions) WHERE event IN ('view', 'cart', 'order') GROUP BY categories"""
