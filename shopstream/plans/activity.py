@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.columns import cart_total
 from shopstream.operators.asof import as_of_join, version_history
 from shopstream.operators.cdc import UPSERT_OPS
 from shopstream.operators.sequence import running_sum
@@ -121,8 +122,7 @@ def _gather(cart_rows: DataFrame, keys: list[str]) -> DataFrame:
     return (cart_rows.groupBy(*keys).agg(items.alias("_items"))
             .withColumn("book_ids", F.transform("_items", lambda x: x["book_id"]))
             .withColumn("item_count", F.size("_items").cast("bigint"))
-            .withColumn("cart_total", F.aggregate("_items", F.lit(0).cast("bigint"),
-                                                  lambda acc, x: acc + x["price"].cast("bigint")))
+            .withColumn("cart_total", cart_total(F.col("_items")["price"]))
             .drop("_items"))
 
 

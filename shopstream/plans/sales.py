@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.columns import epoch_millis, full_name
 from shopstream.operators.asof import as_of_join, version_history
+from shopstream.operators.cdc import insert_timestamp_field
 from shopstream.operators.windows import tumbling
 from shopstream.plans import reference_sql as _sql
 from shopstream.plans.tables import (
@@ -113,13 +114,14 @@ def purchases_per_city_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_documents(rows: DataFrame, id_col) -> DataFrame:
     """Search documents of PURCHASE_ENRICHED rows, stamped with their extraction time."""
+    rows = insert_timestamp_field(rows, "EXTRACT_TS")
     doc = F.to_json(F.struct(
         F.col("purchase_id").alias("PURCHASEID"), F.col("total_amount").alias("TOTALAMOUNT"),
         F.col("full_name").alias("FULL_NAME"), F.col("email").alias("EMAIL"),
         F.col("city").alias("CITY"), F.col("country").alias("COUNTRY"),
-        epoch_millis("rowtime").alias("EXTRACT_TS")), {"ignoreNullFields": "false"})
+        epoch_millis("EXTRACT_TS").alias("EXTRACT_TS")), {"ignoreNullFields": "false"})
     return rows.select(F.lit(PURCHASE_INDEX).alias("index_name"), id_col.alias("doc_id"),
-                       F.col("rowtime").alias("extract_ts"), doc.alias("doc"))
+                       F.col("EXTRACT_TS").alias("extract_ts"), doc.alias("doc"))
 
 
 def index_documents(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:

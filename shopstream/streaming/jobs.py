@@ -177,7 +177,7 @@ def stream_restart_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_late_views_watermark(spark: SparkSession, base_dir: str, lateness: str = "10 minutes",
-                                slices: int = 16) -> DataFrame:
+                                slices: int = 8) -> DataFrame:
     """Views per categories per 30 seconds with a short watermark: a record arriving more
     than ``lateness`` behind the stream's progress finds its window closed and is dropped.
     The topic is replayed in ``slices`` micro-batches so that late records meet a

@@ -211,3 +211,11 @@ def test_first_records_skip_copies_at_the_head(spark):
     df = df.withColumn("msg_key", F.concat(F.lit("k"), F.col("msg_offset").cast("string")))
     got = first_records(df, 5).collect()
     assert [r.msg_offset for r in got] == [100, 101, 6, 7, 8]
+
+
+def test_unmatched_payment_is_a_null_struct(spark, outstanding_case):
+    purchases, pays = outstanding_case
+    records = payments.purchase_payment_records(payments.payment_pairs(purchases, pays)).collect()
+    unmatched = [r for r in records if r.purchase.purchase_id == "p2"]
+    assert len(unmatched) == 1 and unmatched[0].payment is None
+    assert sum(1 for r in records if r.purchase.purchase_id == "p7") == 2
