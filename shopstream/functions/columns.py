@@ -24,6 +24,12 @@ def utc_text(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(F.to_utc_timestamp(col_(ts), F.current_timezone()), pattern)
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC wall-clock time (``'2026-03-05 00:00:00'``),
+    whatever the session time zone."""
+    return F.to_timestamp(F.lit(text.replace("T", " ").rstrip("Z") + " +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+
+
 def epoch_millis(ts: str | Column) -> Column:
     """Epoch milliseconds of a timestamp."""
     return F.unix_millis(col_(ts))

@@ -10,14 +10,16 @@ each fact meets only the versions of its own key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.sequence import next_time
 from shopstream.schemas import LOG_ORDER
 
 
 def version_history(changes: DataFrame, key: str, opens: Column, image: dict[str, Column],
-                    order: list[str] | None = None, time_col: str = "rowtime") -> DataFrame:
+                    order: list[str] | None = None, time_col: str = "rowtime",
+                    bucket_seconds: int = 86400) -> DataFrame:
     """Versions with validity intervals ``[valid_from, valid_to)``.
 
     ``changes`` holds one row per distinct change record with ``key`` and the
@@ -25,14 +27,16 @@ def version_history(changes: DataFrame, key: str, opens: Column, image: dict[str
     ``image`` maps output column names to expressions over the record.
     ``valid_to`` is the time of the key's next record in ``order`` (null for the
     last). Two records with one time give the earlier an empty interval, so a
-    lookup at that time sees the later one, as log order demands.
+    lookup at that time sees the later one, as log order demands. The next
+    record is found per (key, day) bucket (:func:`shopstream.operators.sequence.next_time`),
+    so a key with a long change history is not sorted by one task.
     """
     order = order or LOG_ORDER
-    nxt = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
     staged = changes.select(
         key, *order, opens.alias("_opens"),
         *[expr.alias(name) for name, expr in image.items()],
-    ).withColumn("valid_to", F.lead(F.col(time_col)).over(nxt))
+    )
+    staged = next_time(staged, [key], order, "valid_to", bucket_seconds)
     return (staged.where(F.col("_opens"))
             .withColumn("valid_from", F.col(time_col))
             .drop("_opens"))

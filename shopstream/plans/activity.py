@@ -127,11 +127,18 @@ def _gather(cart_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def open_carts_of(interactions: DataFrame) -> DataFrame:
-    events = cart_events(interactions)
-    checkouts = (events.groupBy("customer_email")
-                 .agg(F.sum((F.col("event") == "order").cast("bigint")).alias("_orders")))
-    carts = events.where(F.col("event") == "cart").join(checkouts, "customer_email")
-    open_rows = carts.where(F.col("segment") == F.col("_orders"))
+    """Cart additions after each visitor's last checkout, gathered in log order.
+
+    The last checkout per visitor is a ``max`` aggregate (partial per task), so
+    the hot visitor costs one row before the join.
+    """
+    recs = distinct_records(
+        interactions.where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order")),
+        ["rowtime", "customer_email", "book_id", "price", "event"])
+    last_order = (recs.where(F.col("event") == "order").groupBy("customer_email")
+                  .agg(F.max(F.struct(*LOG_ORDER)).alias("_last")))
+    carts = recs.where(F.col("event") == "cart").join(last_order, "customer_email", "left")
+    open_rows = carts.where(F.col("_last").isNull() | (F.struct(*LOG_ORDER) > F.col("_last")))
     return _gather(open_rows, ["customer_email"]).select("customer_email", "book_ids", "item_count",
                                                           "cart_total")
 

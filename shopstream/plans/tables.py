@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import json_key_field
+from shopstream.functions.columns import json_key_field, utc_instant
 from shopstream.operators.cdc import insert_static_field, insert_topic_field, is_delete_or_tombstone
 from shopstream.operators.tables import latest_per_key
 from shopstream.plans.reference_sql import BOOK_TABLE as _BOOK, CUSTOMER_TABLE as _CUST
@@ -106,7 +106,7 @@ def customer_table_upsert(spark: SparkSession, base_dir: str, cut: str = "2026-0
                           ) -> DataFrame:
     """Build the table from records before ``cut``, merge the later batch, store the new version."""
     records = customer_records(read_table(spark, base_dir, "customer_cdc"))
-    before = F.col("rowtime") < F.lit(cut).cast("timestamp")
+    before = F.col("rowtime") < utc_instant(cut)
     existing = persist(spark, customer_table_of(records.where(before)), "customer_v1")
     merged = merge_customer_batch(existing, records.where(~before))
     return persist(spark, merged, "customer_v2")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstream.functions.columns import to_json_keep_nulls, utc_text
+from shopstream.functions.columns import to_json_keep_nulls, utc_instant, utc_text
 from shopstream.schemas import ENVELOPE, LOG_ORDER, POSITION, TOPIC_SCHEMAS
 from shopstream.session import table_path
 
@@ -87,7 +87,7 @@ def committed_offsets_before(df: DataFrame, cut: str) -> DataFrame:
     This is what a consumer that read everything up to ``cut`` would have
     committed: ``1 + max(msg_offset)`` over records with ``rowtime < cut``.
     """
-    return (df.where(F.col("rowtime") < F.lit(cut).cast("timestamp"))
+    return (df.where(F.col("rowtime") < utc_instant(cut))
             .groupBy("msg_partition")
             .agg((F.max("msg_offset") + 1).alias("start_offset")))
 

@@ -194,3 +194,13 @@ def test_batch_plans_stay_in_the_jvm_and_push_filters(spark, odd):
     assert "EqualTo(event,view)" in plan.split("PushedFilters")[1].split("]")[0]
     assert "CartesianProduct" not in _plan(payments.payment_pairs(read_table(spark, odd, "purchases"),
                                                                   read_table(spark, odd, "payments")))
+
+
+def test_next_time_matches_lead(spark):
+    from shopstream.operators.sequence import next_time
+    rows = [("hot" if i % 4 else f"k{i % 9}", 1_700_000_000_000 + (i // 3) * 40_000_000, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, ms bigint, o bigint").withColumn("t", F.timestamp_millis("ms"))
+    got = next_time(df, ["k"], ["t", "o"], "nxt", bucket_seconds=3600)
+    want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "o")))
+    assert sorted(map(tuple, got.select("k", "o", "nxt").collect()), key=repr) == \
+        sorted(map(tuple, want.select("k", "o", "nxt").collect()), key=repr)
