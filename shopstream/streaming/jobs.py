@@ -20,6 +20,7 @@ return the stored result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -50,24 +51,61 @@ SLICES = 4
 # ---------------------------------------------------------------- plumbing
 
 class Run:
-    """Folders of one streaming run: landed topics, checkpoints and outputs."""
+    """One run of a streaming job: where its topics are read, where its checkpoints
+    and outputs go, and how its queries are triggered.
+
+    By default a run replays: ``land`` copies a landed table into a topic folder
+    of the run, and every query processes all available data in micro-batches
+    (``availableNow``) and stops. Given ``topics_dir`` the run reads existing topic
+    folders (``<topics_dir>/<table>``) instead of landing; given ``trigger`` (such as
+    ``"1 second"``) it runs live: queries start with that processing-time
+    trigger, keep running, and are collected in ``queries``.
+    """
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, job: str, topics_dir: str | None = None,
+                 trigger: str | None = None, root: str | None = None):
         self.spark = spark
-        self.root = run_dir(spark, job)
+        self.root = root or run_dir(spark, job)
+        self.topics_dir = topics_dir or self.path("topics")
+        self.landing = topics_dir is None
+        self.trigger = trigger
+        self.queries: list = []
+
+    @property
+    def live(self) -> bool:
+        return self.trigger is not None
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
     def land(self, base_dir: str, table: str, first: int = 0, last: int | None = None,
              slices: int = SLICES) -> str:
-        """Land a table as a file-backed topic (all of it, or offset slices first..last)."""
-        path = self.path("topics", table)
-        land_as_log(read_table(self.spark, base_dir, table), path, slices, first, last)
+        """Land a table as a file-backed topic (all of it, or offset slices first..last);
+        a run that reads existing topics lands nothing."""
+        path = os.path.join(self.topics_dir, table)
+        if self.landing:
+            land_as_log(read_table(self.spark, base_dir, table), path, slices, first, last)
         return path
 
     def stream(self, table: str, schema, files_per_trigger: int = 4) -> DataFrame:
-        return read_topic_stream(self.spark, self.path("topics", table), schema, files_per_trigger)
+        return read_topic_stream(self.spark, os.path.join(self.topics_dir, table), schema, files_per_trigger)
+
+    def start(self, writer):
+        """Start a query: live with the run's trigger, or to the end of the available data."""
+        if self.live:
+            query = writer.trigger(processingTime=self.trigger).start()
+            self.queries.append(query)
+            return query
+        run_to_end(writer)
+        return None
+
+    def result(self, build: Callable[[], DataFrame]):
+        """The job's stored result for a replay; a live run returns itself."""
+        return self if self.live else build()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 def run_to_end(writer) -> None:
@@ -135,7 +173,7 @@ def run_views_per_category(run: Run, table_path: str, checkpoint: str, lateness:
     views = run.stream("interactions", INTERACTIONS, files_per_trigger).where(F.col("event") == "view")
     updates = windowed_updates(views, "30 seconds", ["categories"], F.count(F.lit(1)).alias("num_views"),
                                lateness)
-    run_to_end(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    run.start(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                .foreachBatch(changelog_writer(table_path, _window_rows(["num_views"], ["categories"]))))
 
 
@@ -147,13 +185,14 @@ def _category_table(spark: SparkSession, path: str) -> DataFrame:
     return out.select("window_start", "window_start_text", "categories", "num_views")
 
 
-def stream_views_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_views_per_category(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Continuously updated pageviews_categories: views per categories per 30 seconds,
     late records included while within a day of the stream's progress."""
-    run = Run(spark, "stream_views_per_category")
+    run = Run(spark, "stream_views_per_category", topics_dir, trigger)
     run.land(base_dir, "interactions")
     run_views_per_category(run, run.path("pageviews_categories"), run.path("checkpoint"))
-    return _category_table(spark, run.path("pageviews_categories"))
+    return run.result(lambda: _category_table(spark, run.path("pageviews_categories")))
 
 
 def stream_restart_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,34 +216,38 @@ def stream_restart_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_late_views_watermark(spark: SparkSession, base_dir: str, lateness: str = "10 minutes",
-                                slices: int = 8) -> DataFrame:
+                                slices: int = 8,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Views per categories per 30 seconds with a short watermark: a record arriving more
     than ``lateness`` behind the stream's progress finds its window closed and is dropped.
     The topic is replayed in ``slices`` micro-batches so that late records meet a
     watermark that has moved on."""
-    run = Run(spark, "stream_late_views_watermark")
+    run = Run(spark, "stream_late_views_watermark", topics_dir, trigger)
     run.land(base_dir, "interactions", slices=slices)
     run_views_per_category(run, run.path("pageviews_categories"), run.path("checkpoint"), lateness)
-    return _category_table(spark, run.path("pageviews_categories"))
+    return run.result(lambda: _category_table(spark, run.path("pageviews_categories")))
 
 
-def stream_payments_per_5s(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_payments_per_5s(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Continuously updated TOTAL_PAYMENTS_BY_5SEC: payment sums per 5 seconds."""
-    run = Run(spark, "stream_payments_per_5s")
+    run = Run(spark, "stream_payments_per_5s", topics_dir, trigger)
     run.land(base_dir, "payments")
     updates = windowed_updates(run.stream("payments", PAYMENTS), "5 seconds", [],
                                F.sum(F.col("amount").cast("bigint")).alias("total_amount"))
     table = run.path("TOTAL_PAYMENTS_BY_5SEC")
-    run_to_end(updates.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
+    run.start(updates.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
                .foreachBatch(changelog_writer(table, _window_rows(["total_amount"], []))))
-    return last_update_per_key(spark, table, ["window_start"], ["window_start_text", "total_amount"])
+    return run.result(lambda: last_update_per_key(spark, table, ["window_start"],
+                                                  ["window_start_text", "total_amount"]))
 
 
 # ---------------------------------------------------------------- appended streams
 
-def stream_big_purchase_alerts(spark: SparkSession, base_dir: str, threshold: int = 30000) -> DataFrame:
+def stream_big_purchase_alerts(spark: SparkSession, base_dir: str, threshold: int = 30000,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """The BIG_PURCHASE stream, appended exactly once even across a stop and restart."""
-    run = Run(spark, "stream_big_purchase_alerts")
+    run = Run(spark, "stream_big_purchase_alerts", topics_dir, trigger)
     sink, checkpoint = run.path("BIG_PURCHASE"), run.path("checkpoint")
 
     def start() -> None:
@@ -212,13 +255,16 @@ def stream_big_purchase_alerts(spark: SparkSession, base_dir: str, threshold: in
                   .where(F.col("total_amount") > F.lit(threshold))
                   .select("msg_partition", "msg_offset", "rowtime", "purchase_id", "customer_id", "book_ids",
                           "packet", F.col("total_amount").cast("bigint").alias("total_amount")))
-        run_to_end(alerts.writeStream.outputMode("append").format("parquet")
+        run.start(alerts.writeStream.outputMode("append").format("parquet")
                    .option("checkpointLocation", checkpoint).option("path", sink))
-    run.land(base_dir, "purchases", 0, SLICES // 2 - 1)
-    start()
-    run.land(base_dir, "purchases", SLICES // 2, SLICES - 1)
-    start()
-    return spark.read.parquet(sink)
+    if not run.landing or run.live:
+        start()
+    else:
+        run.land(base_dir, "purchases", 0, SLICES // 2 - 1)
+        start()
+        run.land(base_dir, "purchases", SLICES // 2, SLICES - 1)
+        start()
+    return run.result(lambda: spark.read.parquet(sink))
 
 
 def shipping_pairs_stream(run: Run, lateness: str) -> DataFrame:
@@ -241,36 +287,45 @@ def shipping_pairs_stream(run: Run, lateness: str) -> DataFrame:
         F.lit(1).alias("count"))
 
 
+PAIRS_SCHEMA = ("packet string, underway_time timestamp, delivered_time timestamp, time_to_deliver bigint, "
+                "count int")
+
+
 def _run_shipping_pairs(spark: SparkSession, base_dir: str, run: Run, lateness: str) -> str:
     run.land(base_dir, "shipments")
     sink = run.path("shipping_pairs")
-    run_to_end(shipping_pairs_stream(run, lateness).writeStream.outputMode("append").format("parquet")
-               .option("checkpointLocation", run.path("checkpoint_pairs")).option("path", sink))
+    query = run.start(shipping_pairs_stream(run, lateness).writeStream.outputMode("append").format("parquet")
+                      .option("checkpointLocation", run.path("checkpoint_pairs")).option("path", sink))
+    if query is not None:
+        query.processAllAvailable()
     return sink
 
 
-def stream_shipping_pairs(spark: SparkSession, base_dir: str, lateness: str = WEEK) -> DataFrame:
+def stream_shipping_pairs(spark: SparkSession, base_dir: str, lateness: str = WEEK,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Delivered/underway pairs of each packet within five minutes, as both arrive."""
-    run = Run(spark, "stream_shipping_pairs")
-    return spark.read.parquet(_run_shipping_pairs(spark, base_dir, run, lateness))
+    run = Run(spark, "stream_shipping_pairs", topics_dir, trigger)
+    sink = _run_shipping_pairs(spark, base_dir, run, lateness)
+    return run.result(lambda: spark.read.parquet(sink))
 
 
-def stream_shipping_time_totals(spark: SparkSession, base_dir: str, lateness: str = WEEK) -> DataFrame:
+def stream_shipping_time_totals(spark: SparkSession, base_dir: str, lateness: str = WEEK,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Live ShippingTime totals: a second query sums the stored pair stream.
 
     A global aggregate cannot follow a stream-stream join in one query, so the
     pairs are persisted as a stream and aggregated by their own query; its
     updates are published to the shipping-times changelog.
     """
-    run = Run(spark, "stream_shipping_time_totals")
+    run = Run(spark, "stream_shipping_time_totals", topics_dir, trigger)
     pairs_path = _run_shipping_pairs(spark, base_dir, run, lateness)
-    pairs = spark.readStream.schema(spark.read.parquet(pairs_path).schema).parquet(pairs_path)
+    pairs = spark.readStream.schema(PAIRS_SCHEMA).parquet(pairs_path)
     totals = pairs.agg(F.sum("time_to_deliver").cast("bigint").alias("time_to_deliver"),
                        F.count(F.lit(1)).cast("bigint").alias("count"))
     topic = run.path("shipping-times")
-    run_to_end(totals.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
+    run.start(totals.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
                .foreachBatch(changelog_writer(topic)))
-    return _last_value(spark, topic, ["time_to_deliver", "count"])
+    return run.result(lambda: _last_value(spark, topic, ["time_to_deliver", "count"]))
 
 
 def _last_value(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -297,7 +352,8 @@ def _payment_stream(run: Run, lateness: str) -> DataFrame:
                     F.col("amount").cast("bigint").alias("amount"))
 
 
-def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str = WEEK) -> DataFrame:
+def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str = WEEK,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Live outstanding amount from two queries.
 
     The first joins placed purchases with payments within five minutes and
@@ -305,7 +361,7 @@ def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str
     placed record and ``-total`` for its first match (a dedup on the purchase
     position), so a purchase counts as outstanding until its first match arrives.
     """
-    run = Run(spark, "stream_outstanding_amount")
+    run = Run(spark, "stream_outstanding_amount", topics_dir, trigger)
     run.land(base_dir, "purchases")
     run.land(base_dir, "payments")
     placed = _placed_stream(run, lateness)
@@ -313,9 +369,11 @@ def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str
     matched = placed.join(pays, (placed["purchase_id"] == pays["pay_key"])
                           & within(placed["purchase_time"], pays["payment_time"], FIVE_MINUTES_MS), "inner")
     matches_path = run.path("matched")
-    run_to_end(matched.select("pp", "po", "purchase_time", "total_amount").writeStream
-               .outputMode("append").format("parquet").option("path", matches_path)
-               .option("checkpointLocation", run.path("checkpoint_join")))
+    query = run.start(matched.select("pp", "po", "purchase_time", "total_amount").writeStream
+                      .outputMode("append").format("parquet").option("path", matches_path)
+                      .option("checkpointLocation", run.path("checkpoint_join")))
+    if query is not None:
+        query.processAllAvailable()
 
     adds = _placed_stream(run, lateness).select("pp", "po", "purchase_time",
                                                 F.col("total_amount").alias("delta"), F.lit("add").alias("kind"))
@@ -326,9 +384,9 @@ def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str
     deltas = adds.unionByName(subs).dropDuplicates(["kind", "pp", "po", "purchase_time"])
     total = deltas.agg(F.sum("delta").cast("bigint").alias("amount_outstanding"))
     topic = run.path("outstanding-amount")
-    run_to_end(total.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint_sum"))
+    run.start(total.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint_sum"))
                .foreachBatch(changelog_writer(topic)))
-    return _last_value(spark, topic, ["amount_outstanding"])
+    return run.result(lambda: _last_value(spark, topic, ["amount_outstanding"]))
 
 
 DELTA_SCHEMA = ("purchase_id string, event_time timestamp, kind int, purchase_partition int, "
@@ -391,10 +449,11 @@ def _eager_deltas(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state:
             "payment_offset": [o[5] for o in out], "delta": [o[6] for o in out]})
 
 
-def stream_outstanding_changelog(spark: SparkSession, base_dir: str, lateness: str = WEEK) -> DataFrame:
+def stream_outstanding_changelog(spark: SparkSession, base_dir: str, lateness: str = WEEK,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Live eager changelog: signed deltas per purchase id from per-purchase state,
     appended to a delta log whose running sum, in time order, is the changelog."""
-    run = Run(spark, "stream_outstanding_changelog")
+    run = Run(spark, "stream_outstanding_changelog", topics_dir, trigger)
     run.land(base_dir, "purchases")
     run.land(base_dir, "payments")
     placed = (dedupe_stream(run.stream("purchases", PURCHASES), lateness).where(F.col("packet").isNull())
@@ -410,9 +469,13 @@ def stream_outstanding_changelog(spark: SparkSession, base_dir: str, lateness: s
               .applyInPandasWithState(_eager_deltas, DELTA_SCHEMA, PURCHASE_STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
     log = run.path("outstanding-deltas")
-    run_to_end(deltas.writeStream.outputMode("append").format("parquet").option("path", log)
+    run.start(deltas.writeStream.outputMode("append").format("parquet").option("path", log)
                .option("checkpointLocation", run.path("checkpoint")))
-    events = spark.read.parquet(log)
+    return run.result(lambda: changelog_of_deltas(spark.read.parquet(log)))
+
+
+def changelog_of_deltas(events: DataFrame) -> DataFrame:
+    """Number the stored deltas in time order and add the running outstanding total."""
     numbered = running_sums(events, [], ["event_time", "kind", "purchase_partition", "purchase_offset",
                                          "payment_partition", "payment_offset"],
                             {"seq": None, "amount_outstanding": F.col("delta")}, bucket_seconds=60)
@@ -427,24 +490,30 @@ def _latest_in_batch(keys: str, cols: list[str]):
     return shape
 
 
-def stream_book_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_book_table(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """The current book table kept up to date from the raw book change stream.
 
     Each micro-batch stores, per book, its latest change record (deletes and
     tombstones included) in the changelog; the table is the latest record per
     book over the changelog in log order, without deleted books.
     """
-    run = Run(spark, "stream_book_table")
+    run = Run(spark, "stream_book_table", topics_dir, trigger)
     run.land(base_dir, "catalogue_cdc")
     changes = (run.stream("catalogue_cdc", CATALOGUE_CDC)
                .withColumn("key_book_id", F.get_json_object("msg_key", "$.bookId"))
                .transform(insert_topic_field).transform(insert_static_field))
     log = run.path("book-changelog")
-    run_to_end(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
+    run.start(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
                .foreachBatch(changelog_writer(log, _latest_in_batch(
                    "key_book_id", ["op", "after", "messagetopic", "messagesource"]))))
-    stored = latest_per_key(spark.read.parquet(log), "key_book_id", LOG_ORDER,
-                            ["op", "after", "messagetopic", "messagesource", "rowtime"])
+    return run.result(lambda: book_table_of_changelog(spark.read.parquet(log)))
+
+
+def book_table_of_changelog(log: DataFrame) -> DataFrame:
+    """The stored book table: per book the latest logged change, without deleted books."""
+    stored = latest_per_key(log, "key_book_id", LOG_ORDER, ["op", "after", "messagetopic", "messagesource",
+                                                             "rowtime"])
     return (stored.where(F.col("op").isin(*UPSERT_OPS))
             .select("after.book_id", "after.title", "after.authors", "after.categories",
                     F.col("after.price").cast("bigint").alias("price"), "messagetopic", "messagesource",
@@ -460,16 +529,21 @@ def _customer_changes(stream: DataFrame) -> DataFrame:
             .withColumn("is_tombstone", tomb))
 
 
-def stream_customer_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_customer_table(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """The current customer table kept up to date from the customer change stream."""
-    run = Run(spark, "stream_customer_table")
+    run = Run(spark, "stream_customer_table", topics_dir, trigger)
     run.land(base_dir, "customer_cdc")
     log = run.path("customer-changelog")
-    run_to_end(_customer_changes(run.stream("customer_cdc", CUSTOMER_CDC)).writeStream
+    run.start(_customer_changes(run.stream("customer_cdc", CUSTOMER_CDC)).writeStream
                .option("checkpointLocation", run.path("checkpoint"))
                .foreachBatch(changelog_writer(log, _latest_in_batch("key_id", ["is_tombstone", *CUSTOMER_FIELDS[1:]]))))
-    stored = latest_per_key(spark.read.parquet(log), "key_id", LOG_ORDER,
-                            ["is_tombstone", *CUSTOMER_FIELDS[1:], "rowtime"])
+    return run.result(lambda: customer_table_of_changelog(spark.read.parquet(log)))
+
+
+def customer_table_of_changelog(log: DataFrame) -> DataFrame:
+    """The stored customer table: per id the latest logged change, without tombstoned ids."""
+    stored = latest_per_key(log, "key_id", LOG_ORDER, ["is_tombstone", *CUSTOMER_FIELDS[1:], "rowtime"])
     return (stored.where(~F.col("is_tombstone"))
             .select(F.col("key_id").alias("id"), *CUSTOMER_COLUMNS, "messagetopic", "messagesource",
                     F.col("rowtime").alias("updated_at")))
@@ -477,30 +551,71 @@ def stream_customer_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- point-in-time enrichment
 
-def _version_log(run: Run, table: str, schema, shape: Callable[[DataFrame], DataFrame]) -> str:
-    """Append the distinct change records of a dimension stream to its version log."""
+def _version_log(run: Run, table: str, schema, shape: Callable[[DataFrame], DataFrame],
+                 lateness: str = DAY) -> tuple[str, object]:
+    """Append the distinct change records of a dimension stream to its version log.
+
+    Returns the log folder and, for a live run, the running query (whose
+    watermark tells how far the dimension is complete).
+    """
     log = run.path(f"{table}-versions")
-    stream = dedupe_stream(run.stream(table, schema), WEEK).transform(shape)
-    run_to_end(stream.writeStream.outputMode("append").format("parquet").option("path", log)
-               .option("checkpointLocation", run.path(f"checkpoint_{table}")))
-    return log
+    stream = dedupe_stream(run.stream(table, schema), lateness).transform(shape)
+    query = run.start(stream.writeStream.outputMode("append").format("parquet").option("path", log)
+                      .option("checkpointLocation", run.path(f"checkpoint_{table}")))
+    return log, query
 
 
-def _customer_version_log(run: Run) -> str:
+def _customer_version_log(run: Run) -> tuple[str, object]:
     return _version_log(run, "customer_cdc", CUSTOMER_CDC, lambda s: _customer_changes(s).select(
         "key_id", *LOG_ORDER, "is_tombstone", *CUSTOMER_COLUMNS))
 
 
-def _enrich_batches(run: Run, facts: DataFrame, versions_path: str, enrich, out: str) -> None:
+def _watermark(query) -> dt.datetime | None:
+    """The event-time watermark a running query has reached, if it reported one."""
+    progress = query.lastProgress if query is not None else None
+    mark = ((progress or {}).get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    value = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    return None if value.timestamp() <= 0 else value
+
+
+def _enrich_batches(run: Run, facts: DataFrame, versions_path: str, enrich, out: str,
+                    dimension=None) -> None:
     """Run the fact stream; each micro-batch is enriched against the version log as it
-    stands (read afresh per batch) and written under its batch id."""
+    stands (read afresh per batch) and written under its batch id.
+
+    With a live ``dimension`` query, a fact is enriched only once the dimension's
+    watermark has passed the fact's time, so no fact is looked up against a
+    version history that may still change for its time. Facts not yet ready wait
+    in ``pending/batch_id=N`` and join the next batch; a retried batch re-reads the
+    previous batch's pending rows and replaces its own outputs.
+    """
     spark = run.spark
+    pending = run.path("pending")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = spark.read.parquet(versions_path)
-        enrich(batch, versions).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-    run_to_end(facts.writeStream.option("checkpointLocation", run.path("checkpoint_facts"))
-               .foreachBatch(write))
+        todo = batch
+        before = _read_if_present(spark, os.path.join(pending, f"batch_id={batch_id - 1}"))
+        if before is not None:
+            todo = todo.unionByName(before.select(*batch.columns))
+        todo = todo.persist()
+        try:
+            if dimension is not None:
+                mark = _watermark(dimension)
+                ready = F.lit(False) if mark is None else F.col("rowtime") <= F.lit(mark)
+                todo.where(~ready).write.mode("overwrite").parquet(os.path.join(pending, f"batch_id={batch_id}"))
+                todo = todo.where(ready)
+            versions = spark.read.parquet(versions_path)
+            enrich(todo, versions).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        finally:
+            todo.unpersist()
+    run.start(facts.writeStream.option("checkpointLocation", run.path("checkpoint_facts"))
+              .foreachBatch(write))
+
+
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_changelog(spark, path)
 
 
 def _purchases_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
@@ -516,19 +631,20 @@ def _purchases_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
 def _run_purchase_enrichment(spark: SparkSession, base_dir: str, run: Run, enrich, out_name: str) -> str:
     run.land(base_dir, "customer_cdc")
     run.land(base_dir, "purchases")
-    versions = _customer_version_log(run)
+    versions, dimension = _customer_version_log(run)
     facts = dedupe_stream(run.stream("purchases", PURCHASES), WEEK)
     out = run.path(out_name)
-    _enrich_batches(run, facts, versions, enrich, out)
+    _enrich_batches(run, facts, versions, enrich, out, dimension)
     return out
 
 
-def stream_purchase_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_purchase_enrichment(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """PURCHASE_ENRICHED written as purchases arrive, each with the customer version in
     force at its time, never revised."""
-    run = Run(spark, "stream_purchase_enrichment")
+    run = Run(spark, "stream_purchase_enrichment", topics_dir, trigger)
     out = _run_purchase_enrichment(spark, base_dir, run, _purchases_as_of, "PURCHASE_ENRICHED")
-    return spark.read.parquet(out).drop("batch_id")
+    return run.result(lambda: spark.read.parquet(out).drop("batch_id"))
 
 
 def _city_deltas(batch: DataFrame, versions: DataFrame) -> DataFrame:
@@ -538,16 +654,22 @@ def _city_deltas(batch: DataFrame, versions: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "city", "purchase_count"))
 
 
-def stream_purchases_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_purchases_per_city(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """PURCHASE_COUNT_BY_CITY_PER_30MIN kept up to date from the live enriched stream.
 
     Each purchase record is enriched once and never revised, so every micro-batch
     upserts its own per-(window, city) counts under its batch id and the table is
     their sum per key; a retried batch replaces its own counts.
     """
-    run = Run(spark, "stream_purchases_per_city")
+    run = Run(spark, "stream_purchases_per_city", topics_dir, trigger)
     deltas = _run_purchase_enrichment(spark, base_dir, run, _city_deltas, "PURCHASE_COUNT_BY_CITY_PER_30MIN")
-    counts = (spark.read.parquet(deltas).groupBy("window_start", "city")
+    return run.result(lambda: city_table_of_deltas(spark.read.parquet(deltas)))
+
+
+def city_table_of_deltas(deltas: DataFrame) -> DataFrame:
+    """The stored per-city table: the per-batch counts summed per (window, city)."""
+    counts = (deltas.groupBy("window_start", "city")
               .agg(F.sum("purchase_count").cast("bigint").alias("purchase_count")))
     return counts.select("window_start", utc_text("window_start").alias("window_start_text"), "city",
                          "purchase_count")
@@ -560,20 +682,21 @@ def _views_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
     return joined.groupBy(F.col("cat_title").alias("title")).agg(F.count(F.lit(1)).alias("num_views"))
 
 
-def stream_views_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_views_per_title(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Running view counts per catalogue title, each view taking the title of its book's
     version in force at the view time; per-batch counts are summed into the table."""
-    run = Run(spark, "stream_views_per_title")
+    run = Run(spark, "stream_views_per_title", topics_dir, trigger)
     run.land(base_dir, "catalogue_cdc")
     run.land(base_dir, "interactions")
-    versions = _version_log(run, "catalogue_cdc", CATALOGUE_CDC, lambda s: s.select(
+    versions, dimension = _version_log(run, "catalogue_cdc", CATALOGUE_CDC, lambda s: s.select(
         F.get_json_object("msg_key", "$.bookId").alias("key_book_id"), *LOG_ORDER, "op", "after"))
     views = (dedupe_stream(run.stream("interactions", INTERACTIONS), WEEK)
              .where(F.col("event") == "view").select(*LOG_ORDER, "book_id"))
     out = run.path("views-per-title-deltas")
-    _enrich_batches(run, views, versions, _views_as_of, out)
-    return (spark.read.parquet(out).groupBy("title")
-            .agg(F.sum("num_views").cast("bigint").alias("num_views")))
+    _enrich_batches(run, views, versions, _views_as_of, out, dimension)
+    return run.result(lambda: spark.read.parquet(out).groupBy("title")
+                      .agg(F.sum("num_views").cast("bigint").alias("num_views")))
 
 
 # ---------------------------------------------------------------- carts as state
@@ -610,10 +733,11 @@ def _carts(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupSt
             "total_amount": [o[6] for o in out], "packet": [None] * len(out)})
 
 
-def stream_checkout_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_checkout_purchases(spark: SparkSession, base_dir: str,
+                 topics_dir: str | None = None, trigger: str | None = None):
     """Purchases built live from cart and checkout events, with each visitor's open
     cart kept as streaming state."""
-    run = Run(spark, "stream_checkout_purchases")
+    run = Run(spark, "stream_checkout_purchases", topics_dir, trigger)
     run.land(base_dir, "interactions")
     events = (dedupe_stream(run.stream("interactions", INTERACTIONS), DAY)
               .where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order"))
@@ -623,6 +747,6 @@ def stream_checkout_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     purchases = events.groupBy("customer_email").applyInPandasWithState(
         _carts, CHECKOUT_SCHEMA, CART_STATE, "append", GroupStateTimeout.NoTimeout)
     sink = run.path("checkout-purchases")
-    run_to_end(purchases.writeStream.outputMode("append").format("parquet").option("path", sink)
+    run.start(purchases.writeStream.outputMode("append").format("parquet").option("path", sink)
                .option("checkpointLocation", run.path("checkpoint")))
-    return spark.read.parquet(sink)
+    return run.result(lambda: spark.read.parquet(sink))

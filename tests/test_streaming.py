@@ -67,3 +67,36 @@ def test_late_record_counts_unless_the_watermark_closed_its_window(spark):
 
     assert counts("1 day") == [2, 1, 1]
     assert counts("10 seconds") == [1, 1, 1]
+
+
+def test_live_enrichment_waits_for_the_customer_stream(spark, odd, tables_dir):
+    from shopstream.sources.topics import land_as_log, read_table
+    topics = os.path.join(tables_dir, "topics")
+
+    def land(first: int, last: int) -> None:
+        for table in ("customer_cdc", "purchases"):
+            land_as_log(read_table(spark, odd, table), os.path.join(topics, table), 4, first, last)
+
+    land(0, 1)
+    run = jobs.stream_purchase_enrichment(spark, odd, topics_dir=topics, trigger="1 second")
+    try:
+        dimension, facts = run.queries
+        for _ in range(2):
+            dimension.processAllAvailable()
+            facts.processAllAvailable()
+        land(2, 3)
+        for _ in range(3):
+            dimension.processAllAvailable()
+            facts.processAllAvailable()
+    finally:
+        run.stop()
+    released = spark.read.parquet(run.path("PURCHASE_ENRICHED")).drop("batch_id")
+    last_pending = max(int(d.split("=")[1]) for d in os.listdir(run.path("pending")) if d.startswith("batch_id="))
+    held = spark.read.parquet(run.path("pending", f"batch_id={last_pending}"))
+    batch = sales.purchases_with_customer_as_of(spark, odd)
+    want = {(r.msg_partition, r.msg_offset): (r.email, r.city) for r in batch.collect()}
+    got = {(r.msg_partition, r.msg_offset): (r.email, r.city) for r in released.collect()}
+    assert all(want[k] == v for k, v in got.items())
+    waiting = {(r.msg_partition, r.msg_offset) for r in held.collect()}
+    assert len(got) > 0 and not (set(got) & waiting)
+    assert set(got) | waiting == set(want)
