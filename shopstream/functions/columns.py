@@ -35,10 +35,6 @@ def epoch_millis(ts: str | Column) -> Column:
     return F.unix_millis(col_(ts))
 
 
-def millis_to_timestamp(ms: str | Column) -> Column:
-    return F.timestamp_millis(col_(ms))
-
-
 def join_strings(arr: str | Column, sep: str = ", ") -> Column:
     """Join a string array; a missing array stays null, an empty one gives ''."""
     return F.array_join(col_(arr), sep)
@@ -69,14 +65,6 @@ def cart_total(prices: str | Column) -> Column:
     return F.aggregate(col_(prices), F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
 
 
-def null_safe_equal_all(left: list[Column], right: list[Column]) -> Column:
-    """True when every pair of columns is equal, two nulls counting as equal."""
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & a.eqNullSafe(b)
-    return cond
-
-
 def to_json_keep_nulls(*cols: Column | str) -> Column:
     """A JSON object of the given columns, nulls written as JSON null."""
     return F.to_json(F.struct(*[col_(c) for c in cols]), {"ignoreNullFields": "false"})

@@ -63,8 +63,7 @@ def regex_route(df: DataFrame, pattern: str, replacement: str, topic: str = "msg
     return df.withColumn(topic, F.when(F.col(topic).rlike(anchored), renamed).otherwise(F.col(topic)))
 
 
-def snapshot_diff(older: DataFrame, newer: DataFrame, key: str, columns: list[str],
-                  image_type=None) -> DataFrame:
+def snapshot_diff(older: DataFrame, newer: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Change events that turn snapshot ``older`` into ``newer``.
 
     One row per key that differs: ``c`` only in the newer, ``d`` only in the older,

@@ -8,7 +8,7 @@ a ``row_number`` window would do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.schemas import LOG_ORDER
@@ -29,21 +29,3 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str] | None
     latest = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_latest"))
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in columns])
 
-
-def live_rows(df: DataFrame, deleted: Column) -> DataFrame:
-    """Drop keys whose latest record is a delete or tombstone."""
-    return df.where(~deleted)
-
-
-def upsert(existing: DataFrame, changes: DataFrame, key: str | list[str], order: list[str],
-           deleted: Column | None = None) -> DataFrame:
-    """Merge keyed ``changes`` into ``existing``: per key the later row by ``order`` wins.
-
-    Both inputs have the same columns. A winning change flagged by ``deleted``
-    removes the key. Applying the same changes twice gives the same table, because
-    the merge is a ``latest`` over the union.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    unioned = existing.unionByName(changes, allowMissingColumns=True)
-    merged = latest_per_key(unioned, keys, order)
-    return merged if deleted is None else merged.where(~deleted)

@@ -131,6 +131,7 @@ def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None =
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows stored under ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except Exception as exc:
@@ -177,9 +178,6 @@ def run_views_per_category(run: Run, table_path: str, checkpoint: str, lateness:
                .foreachBatch(changelog_writer(table_path, _window_rows(["num_views"], ["categories"]))))
 
 
-CATEGORY_COLUMNS = ["window_start", "categories", "window_start_text", "num_views"]
-
-
 def _category_table(spark: SparkSession, path: str) -> DataFrame:
     out = last_update_per_key(spark, path, ["window_start", "categories"], ["window_start_text", "num_views"])
     return out.select("window_start", "window_start_text", "categories", "num_views")
@@ -596,7 +594,7 @@ def _enrich_batches(run: Run, facts: DataFrame, versions_path: str, enrich, out:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         todo = batch
-        before = _read_if_present(spark, os.path.join(pending, f"batch_id={batch_id - 1}"))
+        before = read_changelog(spark, os.path.join(pending, f"batch_id={batch_id - 1}"))
         if before is not None:
             todo = todo.unionByName(before.select(*batch.columns))
         todo = todo.persist()
@@ -614,10 +612,6 @@ def _enrich_batches(run: Run, facts: DataFrame, versions_path: str, enrich, out:
               .foreachBatch(write))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_changelog(spark, path)
-
-
 def _purchases_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
     hist = version_history(versions, "key_id", ~F.col("is_tombstone"),
                            {c: F.col(c) for c in ["first_name", "last_name", "email", "city", "country"]})
