@@ -90,6 +90,23 @@ class Run:
     def stream(self, table: str, schema, files_per_trigger: int = 4) -> DataFrame:
         return read_topic_stream(self.spark, os.path.join(self.topics_dir, table), schema, files_per_trigger)
 
+    def replay(self, base_dir: str, tables: list[str], wire: Callable[[bool], None]) -> None:
+        """Run the job's queries, set up by ``wire(final)``, over its topics.
+
+        A run that lands its topics lands them in two halves of their offsets and
+        calls ``wire`` after each half, so every job is stopped midway and resumed
+        from its checkpoints; ``final`` is true for the last half. Live runs and
+        runs over existing topics call ``wire(True)`` once.
+        """
+        if not self.landing or self.live:
+            wire(True)
+            return
+        half = SLICES // 2
+        for first, last, final in ((0, half - 1, False), (half, SLICES - 1, True)):
+            for table in tables:
+                self.land(base_dir, table, first, last)
+            wire(final)
+
     def start(self, writer):
         """Start a query: live with the run's trigger, or to the end of the available data."""
         if self.live:
@@ -184,13 +201,13 @@ def _category_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_views_per_category(spark: SparkSession, base_dir: str,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                              topics_dir: str | None = None, trigger: str | None = None):
     """Continuously updated pageviews_categories: views per categories per 30 seconds,
     late records included while within a day of the stream's progress."""
     run = Run(spark, "stream_views_per_category", topics_dir, trigger)
-    run.land(base_dir, "interactions")
-    run_views_per_category(run, run.path("pageviews_categories"), run.path("checkpoint"))
-    return run.result(lambda: _category_table(spark, run.path("pageviews_categories")))
+    table = run.path("pageviews_categories")
+    run.replay(base_dir, ["interactions"], lambda final: run_views_per_category(run, table, run.path("checkpoint")))
+    return run.result(lambda: _category_table(spark, table))
 
 
 def stream_restart_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,15 +244,17 @@ def stream_late_views_watermark(spark: SparkSession, base_dir: str, lateness: st
 
 
 def stream_payments_per_5s(spark: SparkSession, base_dir: str,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                           topics_dir: str | None = None, trigger: str | None = None):
     """Continuously updated TOTAL_PAYMENTS_BY_5SEC: payment sums per 5 seconds."""
     run = Run(spark, "stream_payments_per_5s", topics_dir, trigger)
-    run.land(base_dir, "payments")
-    updates = windowed_updates(run.stream("payments", PAYMENTS), "5 seconds", [],
-                               F.sum(F.col("amount").cast("bigint")).alias("total_amount"))
     table = run.path("TOTAL_PAYMENTS_BY_5SEC")
-    run.start(updates.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
-               .foreachBatch(changelog_writer(table, _window_rows(["total_amount"], []))))
+
+    def wire(final: bool) -> None:
+        updates = windowed_updates(run.stream("payments", PAYMENTS), "5 seconds", [],
+                                   F.sum(F.col("amount").cast("bigint")).alias("total_amount"))
+        run.start(updates.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
+                  .foreachBatch(changelog_writer(table, _window_rows(["total_amount"], []))))
+    run.replay(base_dir, ["payments"], wire)
     return run.result(lambda: last_update_per_key(spark, table, ["window_start"],
                                                   ["window_start_text", "total_amount"]))
 
@@ -243,25 +262,19 @@ def stream_payments_per_5s(spark: SparkSession, base_dir: str,
 # ---------------------------------------------------------------- appended streams
 
 def stream_big_purchase_alerts(spark: SparkSession, base_dir: str, threshold: int = 30000,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                               topics_dir: str | None = None, trigger: str | None = None):
     """The BIG_PURCHASE stream, appended exactly once even across a stop and restart."""
     run = Run(spark, "stream_big_purchase_alerts", topics_dir, trigger)
-    sink, checkpoint = run.path("BIG_PURCHASE"), run.path("checkpoint")
+    sink = run.path("BIG_PURCHASE")
 
-    def start() -> None:
+    def wire(final: bool) -> None:
         alerts = (dedupe_stream(run.stream("purchases", PURCHASES), DAY)
                   .where(F.col("total_amount") > F.lit(threshold))
                   .select("msg_partition", "msg_offset", "rowtime", "purchase_id", "customer_id", "book_ids",
                           "packet", F.col("total_amount").cast("bigint").alias("total_amount")))
         run.start(alerts.writeStream.outputMode("append").format("parquet")
-                   .option("checkpointLocation", checkpoint).option("path", sink))
-    if not run.landing or run.live:
-        start()
-    else:
-        run.land(base_dir, "purchases", 0, SLICES // 2 - 1)
-        start()
-        run.land(base_dir, "purchases", SLICES // 2, SLICES - 1)
-        start()
+                  .option("checkpointLocation", run.path("checkpoint")).option("path", sink))
+    run.replay(base_dir, ["purchases"], wire)
     return run.result(lambda: spark.read.parquet(sink))
 
 
@@ -289,8 +302,7 @@ PAIRS_SCHEMA = ("packet string, underway_time timestamp, delivered_time timestam
                 "count int")
 
 
-def _run_shipping_pairs(spark: SparkSession, base_dir: str, run: Run, lateness: str) -> str:
-    run.land(base_dir, "shipments")
+def _start_shipping_pairs(run: Run, lateness: str) -> str:
     sink = run.path("shipping_pairs")
     query = run.start(shipping_pairs_stream(run, lateness).writeStream.outputMode("append").format("parquet")
                       .option("checkpointLocation", run.path("checkpoint_pairs")).option("path", sink))
@@ -300,15 +312,15 @@ def _run_shipping_pairs(spark: SparkSession, base_dir: str, run: Run, lateness:
 
 
 def stream_shipping_pairs(spark: SparkSession, base_dir: str, lateness: str = WEEK,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                          topics_dir: str | None = None, trigger: str | None = None):
     """Delivered/underway pairs of each packet within five minutes, as both arrive."""
     run = Run(spark, "stream_shipping_pairs", topics_dir, trigger)
-    sink = _run_shipping_pairs(spark, base_dir, run, lateness)
-    return run.result(lambda: spark.read.parquet(sink))
+    run.replay(base_dir, ["shipments"], lambda final: _start_shipping_pairs(run, lateness))
+    return run.result(lambda: spark.read.parquet(run.path("shipping_pairs")))
 
 
 def stream_shipping_time_totals(spark: SparkSession, base_dir: str, lateness: str = WEEK,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                                topics_dir: str | None = None, trigger: str | None = None):
     """Live ShippingTime totals: a second query sums the stored pair stream.
 
     A global aggregate cannot follow a stream-stream join in one query, so the
@@ -316,13 +328,15 @@ def stream_shipping_time_totals(spark: SparkSession, base_dir: str, lateness: st
     updates are published to the shipping-times changelog.
     """
     run = Run(spark, "stream_shipping_time_totals", topics_dir, trigger)
-    pairs_path = _run_shipping_pairs(spark, base_dir, run, lateness)
-    pairs = spark.readStream.schema(PAIRS_SCHEMA).parquet(pairs_path)
-    totals = pairs.agg(F.sum("time_to_deliver").cast("bigint").alias("time_to_deliver"),
-                       F.count(F.lit(1)).cast("bigint").alias("count"))
     topic = run.path("shipping-times")
-    run.start(totals.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
-               .foreachBatch(changelog_writer(topic)))
+
+    def wire(final: bool) -> None:
+        pairs = spark.readStream.schema(PAIRS_SCHEMA).parquet(_start_shipping_pairs(run, lateness))
+        totals = pairs.agg(F.sum("time_to_deliver").cast("bigint").alias("time_to_deliver"),
+                           F.count(F.lit(1)).cast("bigint").alias("count"))
+        run.start(totals.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
+                  .foreachBatch(changelog_writer(topic)))
+    run.replay(base_dir, ["shipments"], wire)
     return run.result(lambda: _last_value(spark, topic, ["time_to_deliver", "count"]))
 
 
@@ -351,7 +365,7 @@ def _payment_stream(run: Run, lateness: str) -> DataFrame:
 
 
 def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str = WEEK,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                              topics_dir: str | None = None, trigger: str | None = None):
     """Live outstanding amount from two queries.
 
     The first joins placed purchases with payments within five minutes and
@@ -360,30 +374,29 @@ def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str
     position), so a purchase counts as outstanding until its first match arrives.
     """
     run = Run(spark, "stream_outstanding_amount", topics_dir, trigger)
-    run.land(base_dir, "purchases")
-    run.land(base_dir, "payments")
-    placed = _placed_stream(run, lateness)
-    pays = _payment_stream(run, lateness)
-    matched = placed.join(pays, (placed["purchase_id"] == pays["pay_key"])
-                          & within(placed["purchase_time"], pays["payment_time"], FIVE_MINUTES_MS), "inner")
-    matches_path = run.path("matched")
-    query = run.start(matched.select("pp", "po", "purchase_time", "total_amount").writeStream
-                      .outputMode("append").format("parquet").option("path", matches_path)
-                      .option("checkpointLocation", run.path("checkpoint_join")))
-    if query is not None:
-        query.processAllAvailable()
-
-    adds = _placed_stream(run, lateness).select("pp", "po", "purchase_time",
-                                                F.col("total_amount").alias("delta"), F.lit("add").alias("kind"))
-    schema = "pp int, po bigint, purchase_time timestamp, total_amount bigint"
-    subs = (spark.readStream.schema(schema).parquet(matches_path).withWatermark("purchase_time", lateness)
-            .select("pp", "po", "purchase_time", (-F.col("total_amount")).alias("delta"),
-                    F.lit("match").alias("kind")))
-    deltas = adds.unionByName(subs).dropDuplicates(["kind", "pp", "po", "purchase_time"])
-    total = deltas.agg(F.sum("delta").cast("bigint").alias("amount_outstanding"))
-    topic = run.path("outstanding-amount")
-    run.start(total.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint_sum"))
-               .foreachBatch(changelog_writer(topic)))
+    matches_path, topic = run.path("matched"), run.path("outstanding-amount")
+
+    def wire(final: bool) -> None:
+        placed = _placed_stream(run, lateness)
+        pays = _payment_stream(run, lateness)
+        matched = placed.join(pays, (placed["purchase_id"] == pays["pay_key"])
+                              & within(placed["purchase_time"], pays["payment_time"], FIVE_MINUTES_MS), "inner")
+        query = run.start(matched.select("pp", "po", "purchase_time", "total_amount").writeStream
+                          .outputMode("append").format("parquet").option("path", matches_path)
+                          .option("checkpointLocation", run.path("checkpoint_join")))
+        if query is not None:
+            query.processAllAvailable()
+        adds = _placed_stream(run, lateness).select("pp", "po", "purchase_time",
+                                                    F.col("total_amount").alias("delta"), F.lit("add").alias("kind"))
+        schema = "pp int, po bigint, purchase_time timestamp, total_amount bigint"
+        subs = (spark.readStream.schema(schema).parquet(matches_path).withWatermark("purchase_time", lateness)
+                .select("pp", "po", "purchase_time", (-F.col("total_amount")).alias("delta"),
+                        F.lit("match").alias("kind")))
+        deltas = adds.unionByName(subs).dropDuplicates(["kind", "pp", "po", "purchase_time"])
+        total = deltas.agg(F.sum("delta").cast("bigint").alias("amount_outstanding"))
+        run.start(total.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint_sum"))
+                  .foreachBatch(changelog_writer(topic)))
+    run.replay(base_dir, ["purchases", "payments"], wire)
     return run.result(lambda: _last_value(spark, topic, ["amount_outstanding"]))
 
 
@@ -448,27 +461,28 @@ def _eager_deltas(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state:
 
 
 def stream_outstanding_changelog(spark: SparkSession, base_dir: str, lateness: str = WEEK,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                                 topics_dir: str | None = None, trigger: str | None = None):
     """Live eager changelog: signed deltas per purchase id from per-purchase state,
     appended to a delta log whose running sum, in time order, is the changelog."""
     run = Run(spark, "stream_outstanding_changelog", topics_dir, trigger)
-    run.land(base_dir, "purchases")
-    run.land(base_dir, "payments")
-    placed = (dedupe_stream(run.stream("purchases", PURCHASES), lateness).where(F.col("packet").isNull())
-              .select("purchase_id", F.unix_millis("rowtime").alias("t"), F.lit(0).alias("kind"),
-                      F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
-                      F.col("total_amount").cast("bigint").alias("amount"), "rowtime"))
-    pays = (dedupe_stream(run.stream("payments", PAYMENTS), lateness)
-            .select(F.col("reference_number").alias("purchase_id"), F.unix_millis("rowtime").alias("t"),
-                    F.lit(1).alias("kind"), F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
-                    F.col("amount").cast("bigint").alias("amount"), "rowtime"))
-    ship_by_value(_eager_deltas)
-    deltas = (placed.unionByName(pays).groupBy("purchase_id")
-              .applyInPandasWithState(_eager_deltas, DELTA_SCHEMA, PURCHASE_STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
     log = run.path("outstanding-deltas")
-    run.start(deltas.writeStream.outputMode("append").format("parquet").option("path", log)
-               .option("checkpointLocation", run.path("checkpoint")))
+
+    def wire(final: bool) -> None:
+        placed = (dedupe_stream(run.stream("purchases", PURCHASES), lateness).where(F.col("packet").isNull())
+                  .select("purchase_id", F.unix_millis("rowtime").alias("t"), F.lit(0).alias("kind"),
+                          F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
+                          F.col("total_amount").cast("bigint").alias("amount"), "rowtime"))
+        pays = (dedupe_stream(run.stream("payments", PAYMENTS), lateness)
+                .select(F.col("reference_number").alias("purchase_id"), F.unix_millis("rowtime").alias("t"),
+                        F.lit(1).alias("kind"), F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
+                        F.col("amount").cast("bigint").alias("amount"), "rowtime"))
+        ship_by_value(_eager_deltas)
+        deltas = (placed.unionByName(pays).groupBy("purchase_id")
+                  .applyInPandasWithState(_eager_deltas, DELTA_SCHEMA, PURCHASE_STATE, "append",
+                                          GroupStateTimeout.EventTimeTimeout))
+        run.start(deltas.writeStream.outputMode("append").format("parquet").option("path", log)
+                  .option("checkpointLocation", run.path("checkpoint")))
+    run.replay(base_dir, ["purchases", "payments"], wire)
     return run.result(lambda: changelog_of_deltas(spark.read.parquet(log)))
 
 
@@ -489,7 +503,7 @@ def _latest_in_batch(keys: str, cols: list[str]):
 
 
 def stream_book_table(spark: SparkSession, base_dir: str,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                      topics_dir: str | None = None, trigger: str | None = None):
     """The current book table kept up to date from the raw book change stream.
 
     Each micro-batch stores, per book, its latest change record (deletes and
@@ -497,14 +511,16 @@ def stream_book_table(spark: SparkSession, base_dir: str,
     book over the changelog in log order, without deleted books.
     """
     run = Run(spark, "stream_book_table", topics_dir, trigger)
-    run.land(base_dir, "catalogue_cdc")
-    changes = (run.stream("catalogue_cdc", CATALOGUE_CDC)
-               .withColumn("key_book_id", F.get_json_object("msg_key", "$.bookId"))
-               .transform(insert_topic_field).transform(insert_static_field))
     log = run.path("book-changelog")
-    run.start(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
-               .foreachBatch(changelog_writer(log, _latest_in_batch(
-                   "key_book_id", ["op", "after", "messagetopic", "messagesource"]))))
+
+    def wire(final: bool) -> None:
+        changes = (run.stream("catalogue_cdc", CATALOGUE_CDC)
+                   .withColumn("key_book_id", F.get_json_object("msg_key", "$.bookId"))
+                   .transform(insert_topic_field).transform(insert_static_field))
+        run.start(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
+                  .foreachBatch(changelog_writer(log, _latest_in_batch(
+                      "key_book_id", ["op", "after", "messagetopic", "messagesource"]))))
+    run.replay(base_dir, ["catalogue_cdc"], wire)
     return run.result(lambda: book_table_of_changelog(spark.read.parquet(log)))
 
 
@@ -528,14 +544,17 @@ def _customer_changes(stream: DataFrame) -> DataFrame:
 
 
 def stream_customer_table(spark: SparkSession, base_dir: str,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                          topics_dir: str | None = None, trigger: str | None = None):
     """The current customer table kept up to date from the customer change stream."""
     run = Run(spark, "stream_customer_table", topics_dir, trigger)
-    run.land(base_dir, "customer_cdc")
     log = run.path("customer-changelog")
-    run.start(_customer_changes(run.stream("customer_cdc", CUSTOMER_CDC)).writeStream
-               .option("checkpointLocation", run.path("checkpoint"))
-               .foreachBatch(changelog_writer(log, _latest_in_batch("key_id", ["is_tombstone", *CUSTOMER_FIELDS[1:]]))))
+
+    def wire(final: bool) -> None:
+        changes = _customer_changes(run.stream("customer_cdc", CUSTOMER_CDC))
+        run.start(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
+                  .foreachBatch(changelog_writer(log, _latest_in_batch(
+                      "key_id", ["is_tombstone", *CUSTOMER_FIELDS[1:]]))))
+    run.replay(base_dir, ["customer_cdc"], wire)
     return run.result(lambda: customer_table_of_changelog(spark.read.parquet(log)))
 
 
@@ -622,22 +641,44 @@ def _purchases_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
                          full_name().alias("full_name"), "email", "city", "country")
 
 
-def _run_purchase_enrichment(spark: SparkSession, base_dir: str, run: Run, enrich, out_name: str) -> str:
-    run.land(base_dir, "customer_cdc")
-    run.land(base_dir, "purchases")
-    versions, dimension = _customer_version_log(run)
-    facts = dedupe_stream(run.stream("purchases", PURCHASES), WEEK)
+def _run_purchase_enrichment(base_dir: str, run: Run, enrich, out_name: str) -> str:
+    """Keep the customer version log from its stream and enrich purchases against it."""
     out = run.path(out_name)
-    _enrich_batches(run, facts, versions, enrich, out, dimension)
+    _run_enrichment(run, base_dir, "customer_cdc", _customer_version_log, "purchases",
+                    lambda: dedupe_stream(run.stream("purchases", PURCHASES), WEEK), enrich, out)
     return out
 
 
+def _run_enrichment(run: Run, base_dir: str, dimension_table: str, start_versions, fact_table: str,
+                    facts, enrich, out: str) -> None:
+    """Wire a dimension version log and a fact stream enriched against it.
+
+    Live, both queries run side by side and facts wait for the dimension's
+    watermark. A replay runs the dimension stream over its whole log first (in
+    two parts, resuming from its checkpoint), then the fact stream (also in two
+    parts): a watermark bounds lateness but does not prove that a log cut by
+    offsets holds every earlier change, so the replay only enriches against a
+    complete dimension.
+    """
+    if run.live or not run.landing:
+        versions, dimension = start_versions(run)
+        _enrich_batches(run, facts(), versions, enrich, out, dimension if run.live else None)
+        return
+    logs = {}
+
+    def wire_dimension(final: bool) -> None:
+        logs["versions"], _ = start_versions(run)
+    run.replay(base_dir, [dimension_table], wire_dimension)
+    run.replay(base_dir, [fact_table],
+               lambda final: _enrich_batches(run, facts(), logs["versions"], enrich, out, None))
+
+
 def stream_purchase_enrichment(spark: SparkSession, base_dir: str,
                  topics_dir: str | None = None, trigger: str | None = None):
     """PURCHASE_ENRICHED written as purchases arrive, each with the customer version in
     force at its time, never revised."""
     run = Run(spark, "stream_purchase_enrichment", topics_dir, trigger)
-    out = _run_purchase_enrichment(spark, base_dir, run, _purchases_as_of, "PURCHASE_ENRICHED")
+    out = _run_purchase_enrichment(base_dir, run, _purchases_as_of, "PURCHASE_ENRICHED")
     return run.result(lambda: spark.read.parquet(out).drop("batch_id"))
 
 
@@ -657,7 +698,7 @@ def stream_purchases_per_city(spark: SparkSession, base_dir: str,
     their sum per key; a retried batch replaces its own counts.
     """
     run = Run(spark, "stream_purchases_per_city", topics_dir, trigger)
-    deltas = _run_purchase_enrichment(spark, base_dir, run, _city_deltas, "PURCHASE_COUNT_BY_CITY_PER_30MIN")
+    deltas = _run_purchase_enrichment(base_dir, run, _city_deltas, "PURCHASE_COUNT_BY_CITY_PER_30MIN")
     return run.result(lambda: city_table_of_deltas(spark.read.parquet(deltas)))
 
 
@@ -677,18 +718,20 @@ def _views_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def stream_views_per_title(spark: SparkSession, base_dir: str,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                           topics_dir: str | None = None, trigger: str | None = None):
     """Running view counts per catalogue title, each view taking the title of its book's
     version in force at the view time; per-batch counts are summed into the table."""
     run = Run(spark, "stream_views_per_title", topics_dir, trigger)
-    run.land(base_dir, "catalogue_cdc")
-    run.land(base_dir, "interactions")
-    versions, dimension = _version_log(run, "catalogue_cdc", CATALOGUE_CDC, lambda s: s.select(
-        F.get_json_object("msg_key", "$.bookId").alias("key_book_id"), *LOG_ORDER, "op", "after"))
-    views = (dedupe_stream(run.stream("interactions", INTERACTIONS), WEEK)
-             .where(F.col("event") == "view").select(*LOG_ORDER, "book_id"))
     out = run.path("views-per-title-deltas")
-    _enrich_batches(run, views, versions, _views_as_of, out, dimension)
+
+    def book_versions(r: Run):
+        return _version_log(r, "catalogue_cdc", CATALOGUE_CDC, lambda s: s.select(
+            F.get_json_object("msg_key", "$.bookId").alias("key_book_id"), *LOG_ORDER, "op", "after"))
+
+    def views() -> DataFrame:
+        return (dedupe_stream(run.stream("interactions", INTERACTIONS), WEEK)
+                .where(F.col("event") == "view").select(*LOG_ORDER, "book_id"))
+    _run_enrichment(run, base_dir, "catalogue_cdc", book_versions, "interactions", views, _views_as_of, out)
     return run.result(lambda: spark.read.parquet(out).groupBy("title")
                       .agg(F.sum("num_views").cast("bigint").alias("num_views")))
 
@@ -728,19 +771,23 @@ def _carts(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupSt
 
 
 def stream_checkout_purchases(spark: SparkSession, base_dir: str,
-                 topics_dir: str | None = None, trigger: str | None = None):
+                              topics_dir: str | None = None, trigger: str | None = None):
     """Purchases built live from cart and checkout events, with each visitor's open
     cart kept as streaming state."""
     run = Run(spark, "stream_checkout_purchases", topics_dir, trigger)
-    run.land(base_dir, "interactions")
-    events = (dedupe_stream(run.stream("interactions", INTERACTIONS), DAY)
-              .where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order"))
-              .select("customer_email", "msg_key", "msg_partition", "msg_offset", "rowtime", "event", "book_id",
-                      F.col("price").cast("bigint").alias("price")))
-    ship_by_value(_carts)
-    purchases = events.groupBy("customer_email").applyInPandasWithState(
-        _carts, CHECKOUT_SCHEMA, CART_STATE, "append", GroupStateTimeout.NoTimeout)
     sink = run.path("checkout-purchases")
-    run.start(purchases.writeStream.outputMode("append").format("parquet").option("path", sink)
-               .option("checkpointLocation", run.path("checkpoint")))
+
+    def wire(final: bool) -> None:
+        events = (dedupe_stream(run.stream("interactions", INTERACTIONS), DAY)
+                  .where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order"))
+                  .select("customer_email", "msg_key", "msg_partition", "msg_offset", "rowtime", "event",
+                          "book_id", F.col("price").cast("bigint").alias("price")))
+        ship_by_value(_carts)
+        purchases = events.groupBy("customer_email").applyInPandasWithState(
+            _carts, CHECKOUT_SCHEMA, CART_STATE, "append", GroupStateTimeout.NoTimeout)
+        run.start(purchases.writeStream.outputMode("append").format("parquet").option("path", sink)
+                  .option("checkpointLocation", run.path("checkpoint")))
+    run.replay(base_dir, ["interactions"], wire)
     return run.result(lambda: spark.read.parquet(sink))
+
+
