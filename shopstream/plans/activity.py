@@ -16,7 +16,7 @@ from shopstream.operators.asof import as_of_join, version_history
 from shopstream.operators.cdc import UPSERT_OPS
 from shopstream.operators.sequence import running_sum
 from shopstream.operators.windows import tumbling
-from shopstream.plans import reference_sql as _sql
+from shopstream.plans import result_sql as _sql
 from shopstream.plans.tables import book_records, book_table
 from shopstream.schemas import INTERACTIONS, LOG_ORDER, POSITION
 from shopstream.sources.sinks import persist
@@ -262,7 +262,7 @@ def first_interactions(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 VIEWS_PER_CATEGORY_SQL = f"""
 SELECT window_start, {_sql.utc_text('window_start')} AS window_start_text, categories, num_views

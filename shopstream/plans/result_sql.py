@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in plain DuckDB SQL over the landed
+"""Shared pieces of the result SQL that states, in plain DuckDB SQL over the landed
 tables, what each job returns. The statements themselves sit beside their jobs;
 ``tests/`` runs them and compares them with the Spark results.
 

@@ -16,7 +16,7 @@ from shopstream.functions.columns import epoch_millis, full_name
 from shopstream.operators.asof import as_of_join, version_history
 from shopstream.operators.cdc import insert_timestamp_field
 from shopstream.operators.windows import tumbling
-from shopstream.plans import reference_sql as _sql
+from shopstream.plans import result_sql as _sql
 from shopstream.plans.tables import (
     book_table, customer_records, customer_table, purchase_table_of, shipment_status_of,
 )
@@ -219,7 +219,7 @@ def denormalized_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _ENRICHED = f"""WITH {_sql.CUSTOMER_TABLE},
 enriched AS (

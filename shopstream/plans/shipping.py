@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.intervals import FIVE_MINUTES_MS, interval_join
 from shopstream.operators.reduce import keyed_reduce
-from shopstream.plans import reference_sql as _sql
+from shopstream.plans import result_sql as _sql
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import distinct_records, read_table
 
@@ -103,7 +103,7 @@ def keyed_reduce_packets(spark: SparkSession, base_dir: str) -> DataFrame:
     return packet_summary(read_table(spark, base_dir, "shipments"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 SHIPPING_PAIRS_SQL = f"WITH {_sql.SHIPPING_PAIRS} SELECT * FROM shipping_pairs"
 

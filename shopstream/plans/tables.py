@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.columns import json_key_field, utc_instant
 from shopstream.operators.cdc import insert_static_field, insert_topic_field, is_delete_or_tombstone
 from shopstream.operators.tables import latest_per_key
-from shopstream.plans.reference_sql import BOOK_TABLE as _BOOK, CUSTOMER_TABLE as _CUST
+from shopstream.plans.result_sql import BOOK_TABLE as _BOOK, CUSTOMER_TABLE as _CUST
 from shopstream.schemas import CUSTOMER_COLUMNS, LOG_ORDER
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import distinct_records, read_table
@@ -145,7 +145,7 @@ def shipment_status_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 # Plain-SQL statements of what the jobs above return, over the landed tables.
 
 BOOK_TABLE_SQL = f"WITH {_BOOK} SELECT * FROM book_table"

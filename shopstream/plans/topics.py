@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.cdc import insert_static_field, insert_topic_field, regex_route, unwrap
 from shopstream.operators.sequence import running_sum
-from shopstream.plans import reference_sql as _sql
+from shopstream.plans import result_sql as _sql
 from shopstream.schemas import CATALOGUE_CDC
 from shopstream.session import run_dir
 from shopstream.sources.files import read_avro, write_avro
@@ -141,7 +141,7 @@ def cdc_raw_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 TOPIC_SUMMARY_SQL = "SELECT msg_topic AS topic, count(*) AS records, count(DISTINCT msg_key) AS distinct_keys, " \
     "count(DISTINCT msg_partition) AS partitions, min(rowtime) AS first_time, max(rowtime) AS last_time, " \

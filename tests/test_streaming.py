@@ -1,4 +1,4 @@
-"""Streaming jobs end in the same state as their batch reference SQL, also when the
+"""Streaming jobs end in the same state as their batch result SQL, also when the
 input arrives in several micro-batches and a job is stopped and resumed."""
 
 from __future__ import annotations
