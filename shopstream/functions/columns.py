@@ -41,7 +41,7 @@ def join_strings(arr: str | Column, sep: str = ", ") -> Column:
 
 
 def price_to_cents(amount: str | Column) -> Column:
-    """Price in cents the way a 32-bit float pipeline computes it.
+    """Price in cents as 32-bit float arithmetic computes it.
 
     The amount is read as a 32-bit float, multiplied by 100 in 32-bit float and
     rounded half up: 19.99 gives 1999, 1.005 gives 101, 0.285 gives 29.
