@@ -149,6 +149,28 @@ def purchase_index_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
                            "purchase_index_keyed")
 
 
+def title_sales_of(purchases: DataFrame, books: DataFrame) -> DataFrame:
+    """Units sold and revenue at current catalogue prices per title, from placed carts.
+
+    Every cart entry counts (repeats included). Entries are counted per book id
+    before the catalogue join, so a best-selling book is one row in the join and
+    the final aggregate; books absent from the catalogue fall in the null title.
+    """
+    placed = distinct_records(purchases.where(F.col("packet").isNull()), ["book_ids"])
+    per_book = (placed.select(F.explode("book_ids").alias("book_id"))
+                .groupBy("book_id").agg(F.count(F.lit(1)).alias("units")))
+    b = books.select(F.col("book_id").alias("_bid"), "title", "price")
+    joined = per_book.join(b, per_book["book_id"] == b["_bid"], "left")
+    return joined.groupBy("title").agg(F.sum("units").cast("bigint").alias("units"),
+                                       F.sum(F.col("units") * F.col("price")).cast("bigint").alias("revenue"))
+
+
+def title_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold and revenue per catalogue title over all placed purchase records."""
+    return title_sales_of(read_table(spark, base_dir, "purchases"),
+                          book_table(read_table(spark, base_dir, "catalogue_cdc")))
+
+
 # ---------------------------------------------------------------- purchase versions
 
 def stamp_packets_of(purchases: DataFrame, packets: DataFrame) -> DataFrame:
@@ -306,3 +328,10 @@ SELECT l.purchase_id, CAST(l.total_amount AS BIGINT) AS total_amount, l.packet,
             THEN {{'packet': s.packet, 'timestamp_ms': s.timestamp_ms, 'status': s.status}} END AS shipment
 FROM latest l LEFT JOIN carts c ON l.purchase_id = c.purchase_id
 LEFT JOIN status s ON l.packet = s.packet"""
+
+TITLE_SALES_SQL = f"""WITH {_sql.BOOK_TABLE},
+items AS (SELECT unnest(book_ids) AS book_id
+          FROM (SELECT DISTINCT * FROM purchases) WHERE packet IS NULL)
+SELECT b.title, count(*) AS units, CAST(sum(b.price) AS BIGINT) AS revenue
+FROM items i LEFT JOIN book_table b ON i.book_id = b.book_id
+GROUP BY b.title"""

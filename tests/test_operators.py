@@ -204,3 +204,16 @@ def test_next_time_matches_lead(spark):
     want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "o")))
     assert sorted(map(tuple, got.select("k", "o", "nxt").collect()), key=repr) == \
         sorted(map(tuple, want.select("k", "o", "nxt").collect()), key=repr)
+
+
+def test_payment_delay_quantiles_within_rank_error(spark, odd):
+    delays = payments.payment_delays(read_table(spark, odd, "purchases"), read_table(spark, odd, "payments"))
+    rows = delays.collect()
+    values = sorted(r.delay_ms for r in rows if r.delay_ms is not None)
+    q = payments.delay_quantiles_of(delays).first()
+    assert q.paid == len(values) and q.unpaid == len(rows) - len(values)
+    n = len(values)
+    for frac, v in ((0.5, q.p50_ms), (0.9, q.p90_ms), (0.99, q.p99_ms)):
+        assert v in values
+        assert sum(x < v for x in values) <= frac * n + 0.01 * n
+        assert sum(x <= v for x in values) >= frac * n - 0.01 * n
