@@ -106,14 +106,34 @@ def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- carts
 
+CART_COLUMNS = ["msg_key", "rowtime", "customer_email", "book_id", "price", "event"]
+
+
+def cart_records(interactions: DataFrame) -> DataFrame:
+    """Distinct cart and checkout records of identified visitors."""
+    return distinct_records(
+        interactions.where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order")),
+        CART_COLUMNS)
+
+
+def with_segments(records: DataFrame) -> DataFrame:
+    """Add ``segment``: the number of the visitor's checkouts strictly before each record."""
+    is_order = (F.col("event") == "order").cast("bigint")
+    return running_sum(records, ["customer_email"], LOG_ORDER, is_order, "segment", inclusive=False)
+
+
 def cart_events(interactions: DataFrame) -> DataFrame:
     """Distinct cart and checkout records of identified visitors, with the number of
     the visitor's checkouts strictly before each record (its cart segment)."""
-    recs = distinct_records(
-        interactions.where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order")),
-        ["msg_key", "rowtime", "customer_email", "book_id", "price", "event"])
-    is_order = (F.col("event") == "order").cast("bigint")
-    return running_sum(recs, ["customer_email"], LOG_ORDER, is_order, "segment", inclusive=False)
+    return with_segments(cart_records(interactions))
+
+
+def open_items(events: DataFrame) -> DataFrame:
+    """The cart records after each visitor's last checkout, from segmented events."""
+    orders = (events.groupBy("customer_email")
+              .agg(F.sum((F.col("event") == "order").cast("bigint")).alias("_orders")))
+    carts = events.where(F.col("event") == "cart").join(orders, "customer_email")
+    return carts.where(F.col("segment") == F.col("_orders")).drop("_orders", "segment")
 
 
 def _gather(cart_rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -148,8 +168,8 @@ def open_carts(spark: SparkSession, base_dir: str) -> DataFrame:
     return open_carts_of(read_table(spark, base_dir, "interactions"))
 
 
-def checkouts_of(interactions: DataFrame) -> DataFrame:
-    events = cart_events(interactions)
+def checkouts_from(events: DataFrame) -> DataFrame:
+    """Purchases from segmented events: each checkout with the cart records of its segment."""
     carts = _gather(events.where(F.col("event") == "cart"), ["customer_email", "segment"])
     orders = events.where(F.col("event") == "order").select(
         F.col("msg_key").alias("order_key"), F.col("msg_partition").alias("order_partition"),
@@ -161,6 +181,10 @@ def checkouts_of(interactions: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("packet")))
 
 
+def checkouts_of(interactions: DataFrame) -> DataFrame:
+    return checkouts_from(cart_events(interactions))
+
+
 def checkout_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases rebuilt from the interaction stream: each checkout turns the cart since
     the visitor's previous checkout into a purchase. Empty carts give none."""

@@ -189,11 +189,14 @@ def land_as_log(df: DataFrame, path: str, slices: int = 4, first: int = 0, last:
     micro-batches in log order. Each range is written as one file per topic
     partition.
     """
-    staged = slice_numbers(df, slices).cache()
+    staged = slice_numbers(df, slices)
     last = slices - 1 if last is None else last
+    if last > first:
+        staged = staged.cache()
     try:
         for i in range(first, last + 1):
             (staged.where(F.col("_slice") == i).drop("_slice")
              .repartition(F.col("msg_partition")).write.mode("append").parquet(path))
     finally:
-        staged.unpersist()
+        if last > first:
+            staged.unpersist()

@@ -25,6 +25,7 @@ import os
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ from shopstream.sources.topics import land_as_log, read_table, read_topic_stream
 
 DAY = "1 day"
 WEEK = "7 days"
-SLICES = 4
+SLICES = 2
 
 
 # ---------------------------------------------------------------- plumbing
@@ -744,30 +745,45 @@ CHECKOUT_SCHEMA = ("order_key string, order_partition int, order_offset bigint,
 
 
 def _carts(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one visitor's open cart; a checkout turns a non-empty cart into a purchase."""
-    books, prices = ([], [])
+    """Keep one visitor's open cart; a checkout turns a non-empty cart into a purchase.
+
+    The visitor's new records are taken in time order; plain arrays are walked,
+    so the per-visitor cost stays small.
+    """
+    books, prices = [], []
     if state.exists:
-        b, p = state.get
-        books, prices = list(b or []), list(p or [])
-    new = pd.concat(list(batches), ignore_index=True).sort_values(["rowtime", "msg_partition", "msg_offset"])
-    out = []
-    for row in new.itertuples(index=False):
-        if row.event == "cart":
-            books.append(row.book_id)
-            prices.append(int(row.price))
-        elif books:
-            out.append((row.msg_key, int(row.msg_partition), int(row.msg_offset), key[0], row.rowtime,
-                        list(books), int(sum(prices))))
-            books, prices = [], []
+        stored_books, stored_prices = state.get
+        books, prices = list(stored_books or []), list(stored_prices or [])
+    frames = list(batches)
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort((new["msg_offset"].to_numpy(), new["msg_partition"].to_numpy(), new["rowtime"].to_numpy()))
+    events, book_ids = new["event"].to_numpy()[order], new["book_id"].to_numpy()[order]
+    item_prices = new["price"].to_numpy()[order]
+    out: dict[str, list] = {c: [] for c in ("order_key", "order_partition", "order_offset", "order_time",
+                                            "book_ids", "total_amount")}
+    keys, parts, offsets = new["msg_key"].to_numpy()[order], new["msg_partition"].to_numpy()[order], \
+        new["msg_offset"].to_numpy()[order]
+    times = new["rowtime"].to_numpy()[order]
+    for i, event in enumerate(events):
+        if event == "cart":
+            books.append(book_ids[i])
+            prices.append(int(item_prices[i]))
         else:
+            if books:
+                out["order_key"].append(keys[i])
+                out["order_partition"].append(int(parts[i]))
+                out["order_offset"].append(int(offsets[i]))
+                out["order_time"].append(times[i])
+                out["book_ids"].append(list(books))
+                out["total_amount"].append(int(sum(prices)))
             books, prices = [], []
     state.update((books, prices))
-    if out:
-        yield pd.DataFrame({
-            "order_key": [o[0] for o in out], "order_partition": [o[1] for o in out],
-            "order_offset": [o[2] for o in out], "customer_email": [o[3] for o in out],
-            "order_time": [o[4] for o in out], "book_ids": [o[5] for o in out],
-            "total_amount": [o[6] for o in out], "packet": [None] * len(out)})
+    if out["order_key"]:
+        frame = pd.DataFrame(out)
+        frame["customer_email"] = key[0]
+        frame["packet"] = None
+        yield frame[["order_key", "order_partition", "order_offset", "customer_email", "order_time", "book_ids",
+                     "total_amount", "packet"]]
 
 
 def stream_checkout_purchases(spark: SparkSession, base_dir: str,
