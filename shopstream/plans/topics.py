@@ -75,8 +75,9 @@ def topic_publish_payments_by_purchase(spark: SparkSession, base_dir: str, parti
                                        ) -> DataFrame:
     """Payments re-keyed by purchase reference, published to topic payment-by-purchase.
 
-    The topic folder is written whole with overwrite and partitioned by topic
-    partition, so a retried publish replaces its output instead of duplicating it.
+    The topic folder is written whole, partitioned by topic partition, as one
+    job: a failed write leaves no committed output, so retrying it cannot
+    duplicate records, and offsets are a function of the input alone.
     """
     payments = distinct_records(read_table(spark, base_dir, "payments"))
     out = publish_by_key(payments, "reference_number", "payment-by-purchase", partitions,

@@ -22,25 +22,26 @@ def json_array_items(files: DataFrame, body: str, item_schema: StructType,
     return parsed.select(*keep, F.posexplode("_items").alias("item_pos", "item"))
 
 
-def _avro_format(spark: SparkSession) -> str:
+def _with_avro(action):
+    """Run ``action(format_name)`` with the first Avro format name Spark can resolve."""
     for fmt in AVRO_FORMATS:
         try:
-            spark.read.format(fmt).schema("x int").load(spark.conf.get("spark.sql.warehouse.dir"))
-            return fmt
+            return action(fmt)
         except Exception as exc:
-            if "Failed to find data source" in str(exc) or "ClassNotFound" in str(exc):
+            if "Failed to find data source" in str(exc) or "DATA_SOURCE_NOT_FOUND" in str(exc):
                 continue
-            return fmt
+            raise
     raise RuntimeError("no Avro data source on the classpath")
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).format(_avro_format(df.sparkSession)).save(path)
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Avro files to ``path``; an existing path is an error unless ``mode`` says otherwise."""
+    _with_avro(lambda fmt: df.write.mode(mode).format(fmt).save(path))
 
 
 def read_avro(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Avro files with a declared schema (names, types and nesting as declared)."""
-    return spark.read.format(_avro_format(spark)).schema(schema).load(path)
+    return _with_avro(lambda fmt: spark.read.format(fmt).schema(schema).load(path))
 
 
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,

@@ -1,8 +1,8 @@
 """Writing results: tables, append-only topic folders and search documents.
 
-Every writer targets a folder that is either new for this run or owned by one
-micro-batch id, so a retried write replaces its own output instead of adding to
-it.
+Writers refuse an existing path unless told otherwise. The jobs write into
+folders that are new for their run, or owned by one micro-batch id of the run,
+so a retried batch replaces only its own earlier output.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstream.session import run_dir
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
                 ) -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -42,6 +42,6 @@ def bulk_index_lines(docs: DataFrame, index_col: str = "index_name", id_col: str
     return docs.select(F.concat_ws("\n", action, F.col(doc_col)).alias("value"))
 
 
-def write_bulk_index(docs: DataFrame, path: str) -> None:
-    """Write documents as newline-delimited bulk index files (overwriting ``path``)."""
-    bulk_index_lines(docs).write.mode("overwrite").text(path)
+def write_bulk_index(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write documents as newline-delimited bulk index files."""
+    bulk_index_lines(docs).write.mode(mode).text(path)

@@ -403,8 +403,8 @@ def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str
 
 DELTA_SCHEMA = ("purchase_id string, event_time timestamp, kind int, purchase_partition int, "
                 "purchase_offset bigint, payment_partition int, payment_offset bigint, delta bigint")
-PURCHASE_STATE = ("placed array<struct<t:bigint,p:int,o:bigint,total:bigint,added:boolean>>, "
-                  "payments array<struct<t:bigint,p:int,o:bigint,amount:bigint>>")
+PURCHASE_STATE = ("placed_t array<bigint>, placed_p array<int>, placed_o array<bigint>, "
+                  "pay_t array<bigint>, pay_p array<int>, pay_o array<bigint>, pay_amount array<bigint>")
 
 
 def _eager_deltas(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState
@@ -414,51 +414,47 @@ def _eager_deltas(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state:
     A placed record adds its total unless an already-known matching payment is
     strictly earlier; each new matching (placed, payment) pair subtracts the
     payment at the later of the two times. State holds the purchase's records
-    seen so far and is dropped once the watermark passes them.
+    seen so far, as flat arrays, and is dropped once the watermark passes them.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    placed, pays = [], []
-    if state.exists:
-        old_placed, old_pays = state.get
-        placed = [dict(r.asDict()) if hasattr(r, "asDict") else dict(r) for r in (old_placed or [])]
-        pays = [dict(r.asDict()) if hasattr(r, "asDict") else dict(r) for r in (old_pays or [])]
-    new = pd.concat(list(batches), ignore_index=True)
-    new = new.sort_values(["t", "kind", "p", "o"])
+    placed_t, placed_p, placed_o, pay_t, pay_p, pay_o, pay_amount = (
+        [list(a or []) for a in state.get] if state.exists else [[] for _ in range(7)])
+    placed_seen = set(zip(placed_p, placed_o))
+    pay_seen = set(zip(pay_p, pay_o))
+    frames = list(batches)
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    t, kind, p, o, amount = (new[c].to_numpy() for c in ("t", "kind", "p", "o", "amount"))
+    order = np.lexsort((o, p, kind, t))
     window = FIVE_MINUTES_MS
-    out = []
-    for row in new.itertuples(index=False):
-        rec = {"t": int(row.t), "p": int(row.p), "o": int(row.o)}
-        if row.kind == 0:
-            if any(x["p"] == rec["p"] and x["o"] == rec["o"] for x in placed):
+    out: list[tuple] = []
+    for i in order:
+        ti, pi, oi, ai = int(t[i]), int(p[i]), int(o[i]), int(amount[i])
+        if kind[i] == 0:
+            if (pi, oi) in placed_seen:
                 continue
-            rec["total"] = int(row.amount)
-            partners = [y for y in pays if abs(y["t"] - rec["t"]) <= window]
-            rec["added"] = not any(y["t"] < rec["t"] for y in partners)
-            if rec["added"]:
-                out.append((rec["t"], 0, rec["p"], rec["o"], -1, -1, rec["total"]))
-            for y in partners:
-                out.append((max(y["t"], rec["t"]), 1, rec["p"], rec["o"], y["p"], y["o"], -y["amount"]))
-            placed.append(rec)
+            partners = [j for j in range(len(pay_t)) if abs(pay_t[j] - ti) <= window]
+            if not any(pay_t[j] < ti for j in partners):
+                out.append((ti, 0, pi, oi, -1, -1, ai))
+            out.extend((max(pay_t[j], ti), 1, pi, oi, pay_p[j], pay_o[j], -pay_amount[j]) for j in partners)
+            placed_seen.add((pi, oi))
+            placed_t.append(ti), placed_p.append(pi), placed_o.append(oi)
         else:
-            if any(y["p"] == rec["p"] and y["o"] == rec["o"] for y in pays):
+            if (pi, oi) in pay_seen:
                 continue
-            rec["amount"] = int(row.amount)
-            for x in placed:
-                if abs(x["t"] - rec["t"]) <= window:
-                    out.append((max(x["t"], rec["t"]), 1, x["p"], x["o"], rec["p"], rec["o"], -rec["amount"]))
-            pays.append(rec)
-    state.update((placed, pays))
-    newest = max([x["t"] for x in placed] + [y["t"] for y in pays])
-    state.setTimeoutTimestamp(newest + 8 * 24 * 3600 * 1000)
+            out.extend((max(placed_t[j], ti), 1, placed_p[j], placed_o[j], pi, oi, -ai)
+                       for j in range(len(placed_t)) if abs(placed_t[j] - ti) <= window)
+            pay_seen.add((pi, oi))
+            pay_t.append(ti), pay_p.append(pi), pay_o.append(oi), pay_amount.append(ai)
+    state.update((placed_t, placed_p, placed_o, pay_t, pay_p, pay_o, pay_amount))
+    state.setTimeoutTimestamp(max(placed_t + pay_t) + 8 * 24 * 3600 * 1000)
     if out:
+        cols = list(zip(*out))
         yield pd.DataFrame({
-            "purchase_id": key[0],
-            "event_time": pd.to_datetime([o[0] for o in out], unit="ms", utc=True),
-            "kind": [o[1] for o in out], "purchase_partition": [o[2] for o in out],
-            "purchase_offset": [o[3] for o in out], "payment_partition": [o[4] for o in out],
-            "payment_offset": [o[5] for o in out], "delta": [o[6] for o in out]})
+            "purchase_id": key[0], "event_time": pd.to_datetime(list(cols[0]), unit="ms", utc=True),
+            "kind": cols[1], "purchase_partition": cols[2], "purchase_offset": cols[3],
+            "payment_partition": cols[4], "payment_offset": cols[5], "delta": cols[6]})
 
 
 def stream_outstanding_changelog(spark: SparkSession, base_dir: str, lateness: str = WEEK,
