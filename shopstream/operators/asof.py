@@ -3,9 +3,10 @@
 A change feed becomes a version history: each upsert opens a version that is
 valid from its log time until the key's next change record of any kind, so a
 delete (or tombstone) closes the version without opening one. Versions of a key
-never overlap, and the lookup is an equi-join on the key with a range condition
-on time. Facts of a hot key are split across tasks by AQE's skew handling, and
-each fact meets only the versions of its own key.
+never overlap, and the lookup is an equi-join on the key and a time bucket with
+a range condition on time. Facts of a hot key are split across tasks by AQE's
+skew handling, and each fact meets only the versions of its own key that
+overlap its bucket.
 """
 
 from __future__ import annotations
@@ -42,16 +43,38 @@ def version_history(changes: DataFrame, key: str, opens: Column, image: dict[str
             .drop("_opens"))
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, version_key: str,
-               fact_time: str, columns: list[str]) -> DataFrame:
+               fact_time: str, columns: list[str], bucket_micros: int = DAY_MICROS) -> DataFrame:
     """Attach to each fact the version of its key in force at ``fact_time``.
 
     Left join: facts without a version in force (none yet, or deleted) keep their
     row with the version columns null. ``versions`` comes from
     :func:`version_history`.
+
+    The join key is (key, time bucket), not the key alone, so a fact meets only
+    the versions that overlap its bucket rather than every version of its key.
+    A closed version is repeated for each bucket its interval touches; the open
+    version of a key (at most one) only up to the key's last fact bucket, taken
+    from a per-key aggregate of the facts.
     """
+    def bucket(col):
+        return F.floor(F.unix_micros(col) / F.lit(bucket_micros)).cast("bigint")
+
+    f = facts.withColumn("_fb", bucket(F.col(fact_time)))
+    last_bucket = f.groupBy(F.col(fact_key).alias("_vk")).agg(F.max("_fb").alias("_last"))
     v = versions.select(F.col(version_key).alias("_vk"), F.col("valid_from").alias("_vf"),
                         F.col("valid_to").alias("_vt"), *columns)
-    cond = ((facts[fact_key] == v["_vk"]) & (facts[fact_time] >= v["_vf"])
-            & (v["_vt"].isNull() | (facts[fact_time] < v["_vt"])))
-    return facts.join(v, cond, "left").drop("_vk", "_vf", "_vt")
+    closed = (v.where(F.col("_vt").isNotNull() & (F.col("_vt") > F.col("_vf")))
+              .withColumn("_hi", bucket(F.col("_vt") - F.expr("INTERVAL 1 MICROSECOND"))))
+    open_ = (v.where(F.col("_vt").isNull()).join(last_bucket, "_vk")
+             .withColumnRenamed("_last", "_hi"))
+    spans = closed.unionByName(open_).withColumn("_lo", bucket(F.col("_vf")))
+    exploded = (spans.where(F.col("_hi") >= F.col("_lo"))
+                .withColumn("_vb", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+                .drop("_lo", "_hi"))
+    cond = ((f[fact_key] == exploded["_vk"]) & (f["_fb"] == exploded["_vb"])
+            & (f[fact_time] >= exploded["_vf"]) & (exploded["_vt"].isNull() | (f[fact_time] < exploded["_vt"])))
+    return f.join(exploded, cond, "left").drop("_vk", "_vf", "_vt", "_vb", "_fb")

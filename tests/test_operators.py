@@ -217,3 +217,19 @@ def test_payment_delay_quantiles_within_rank_error(spark, odd):
         assert v in values
         assert sum(x < v for x in values) <= frac * n + 0.01 * n
         assert sum(x <= v for x in values) >= frac * n - 0.01 * n
+
+
+def test_as_of_join_is_the_same_for_any_bucket_size(spark, odd):
+    from shopstream.operators.asof import as_of_join
+    from shopstream.plans import sales
+    from shopstream.sources.topics import distinct_records
+    facts = distinct_records(read_table(spark, odd, "purchases"), ["rowtime", "purchase_id", "customer_id"])
+    versions = sales.customer_versions(read_table(spark, odd, "customer_cdc"))
+    results = []
+    for micros in (86_400_000_000, 3_600_000_000, 60_000_000):
+        joined = as_of_join(facts, versions, "customer_id", "key_id", "rowtime", ["city", "email"],
+                            bucket_micros=micros)
+        results.append(sorted(map(tuple, joined.select("msg_partition", "msg_offset", "city", "email").collect()),
+                              key=repr))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == facts.count()
