@@ -44,6 +44,17 @@ def read_avro(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _with_avro(lambda fmt: spark.read.format(fmt).schema(schema).load(path))
 
 
+def read_avro_stream(spark: SparkSession, path: str, schema: StructType,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of Avro files as a stream with a declared schema."""
+    def load(fmt: str) -> DataFrame:
+        reader = spark.readStream.format(fmt).schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.load(path)
+    return _with_avro(load)
+
+
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
                      partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
     """Read a database table in ``partitions`` parallel ranges of a numeric column."""

@@ -109,6 +109,12 @@ def topic_summary(*topics: DataFrame) -> DataFrame:
                  F.max("msg_offset").alias("max_offset")))
 
 
+def describe(df: DataFrame) -> DataFrame:
+    """A topic's declared columns as rows (name, type, nullable), like describing a stream."""
+    fields = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(fields, "column string, type string, nullable boolean")
+
+
 def print_records(df: DataFrame, payload: list[str]) -> DataFrame:
     """Render records as log time, key and a JSON value that keeps nulls."""
     return (distinct_records(df, ["rowtime", "msg_key", *payload])

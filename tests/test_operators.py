@@ -233,3 +233,23 @@ def test_as_of_join_is_the_same_for_any_bucket_size(spark, odd):
                               key=repr))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == facts.count()
+
+
+def test_avro_stream_reads_what_batch_wrote(spark, odd, tables_dir):
+    from shopstream.sources.files import read_avro_stream
+    df = read_table(spark, odd, "catalogue_cdc", CATALOGUE_CDC)
+    src, out = os.path.join(tables_dir, "avro"), os.path.join(tables_dir, "out")
+    write_avro(df, src)
+    query = (read_avro_stream(spark, src, CATALOGUE_CDC, 1).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", os.path.join(tables_dir, "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    back = spark.read.schema(CATALOGUE_CDC).parquet(out)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_describe_lists_declared_columns(spark, odd):
+    from shopstream.sources.topics import describe
+    rows = describe(read_table(spark, odd, "payments")).collect()
+    assert [r.column for r in rows][:3] == ["transaction_id", "msg_topic", "msg_partition"]
+    assert {r.column: r.type for r in rows}["amount"] == "int"
