@@ -206,3 +206,33 @@ def land_as_log(df: DataFrame, path: str, slices: int = 4, first: int = 0, last:
     finally:
         if last > first:
             staged.unpersist()
+
+
+def kafka_starting_offsets(topic: str, start: str | Mapping[int, int] = "earliest") -> str:
+    """The ``startingOffsets`` option for a Kafka reader: ``earliest``/``latest`` or,
+    for a partition-to-offset map, its JSON form (``{"topic": {"0": 23}}``)."""
+    if isinstance(start, str):
+        return start
+    import json
+    return json.dumps({topic: {str(int(p)): int(o) for p, o in sorted(start.items())}})
+
+
+def read_kafka_topic(spark: SparkSession, servers: str, topic: str, schema: StructType,
+                     start: str | Mapping[int, int] = "earliest", stream: bool = True) -> DataFrame:
+    """Read a Kafka topic whose values are JSON records into the landed-topic layout.
+
+    The record's topic, partition, offset, key and timestamp become the envelope
+    columns and the value's fields, parsed with ``schema`` (envelope fields in it
+    are ignored), become the payload. Needs Spark's Kafka connector on the
+    classpath; file-backed topic folders are read with :func:`read_topic_stream`.
+    """
+    payload = StructType([f for f in schema.fields if f.name not in ENVELOPE])
+    reader = (spark.readStream if stream else spark.read).format("kafka")
+    raw = (reader.option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+           .option("startingOffsets", kafka_starting_offsets(topic, start)).load())
+    return raw.select(
+        F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
+        F.col("timestamp").alias("rowtime"),
+        F.from_json(F.col("value").cast("string"), payload).alias("_v"),
+    ).select(*ENVELOPE, "_v.*")

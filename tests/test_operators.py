@@ -253,3 +253,9 @@ def test_describe_lists_declared_columns(spark, odd):
     rows = describe(read_table(spark, odd, "payments")).collect()
     assert [r.column for r in rows][:3] == ["transaction_id", "msg_topic", "msg_partition"]
     assert {r.column: r.type for r in rows}["amount"] == "int"
+
+
+def test_kafka_starting_offsets():
+    from shopstream.sources.topics import kafka_starting_offsets
+    assert kafka_starting_offsets("payment", "earliest") == "earliest"
+    assert kafka_starting_offsets("payment", {1: 40, 0: 23}) == '{"payment": {"0": 23, "1": 40}}'
