@@ -9,6 +9,7 @@ count once. Records at different positions are distinct even when they look alik
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -213,7 +214,6 @@ def kafka_starting_offsets(topic: str, start: str | Mapping[int, int] = "earlies
     for a partition-to-offset map, its JSON form (``{"topic": {"0": 23}}``)."""
     if isinstance(start, str):
         return start
-    import json
     return json.dumps({topic: {str(int(p)): int(o) for p, o in sorted(start.items())}})
 
 
