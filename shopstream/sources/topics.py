@@ -40,6 +40,9 @@ def read_topic_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+UNIQUE_POSITIONS_SETTING = "shopstream.topics.uniquePositions"
+
+
 def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per log position.
 
@@ -47,10 +50,17 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     columns (which must include the position) removes them. It plans as a hash
     aggregate with map-side partial deduplication; positions are unique keys, so
     the shuffle is never skewed.
+
+    When the topics were cleaned once upstream (for instance written by the
+    replay-deduplication job), setting ``shopstream.topics.uniquePositions`` to
+    ``true`` on the session declares every position unique and skips this
+    shuffle in every job.
     """
     if columns is not None:
         missing = [c for c in POSITION if c not in columns]
         df = df.select(*missing, *columns)
+    if df.sparkSession.conf.get(UNIQUE_POSITIONS_SETTING, "false").lower() == "true":
+        return df
     return df.distinct()
 
 

@@ -259,3 +259,19 @@ def test_kafka_starting_offsets():
     from shopstream.sources.topics import kafka_starting_offsets
     assert kafka_starting_offsets("payment", "earliest") == "earliest"
     assert kafka_starting_offsets("payment", {1: 40, 0: 23}) == '{"payment": {"0": 23, "1": 40}}'
+
+
+def test_declared_unique_positions_skip_the_dedup_shuffle(spark, odd, tables_dir):
+    from shopstream.sources.topics import UNIQUE_POSITIONS_SETTING, distinct_records
+    clean = os.path.join(tables_dir, "interactions.parquet")
+    activity.dedupe_replayed_records(spark, odd).write.parquet(clean)
+    counts = {}
+    try:
+        spark.conf.set(UNIQUE_POSITIONS_SETTING, "true")
+        df = distinct_records(spark.read.parquet(clean), ["rowtime"])
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        counts["declared"] = activity.views_per_category(spark, tables_dir).count()
+    finally:
+        spark.conf.set(UNIQUE_POSITIONS_SETTING, "false")
+    counts["deduplicated"] = activity.views_per_category(spark, odd).count()
+    assert counts["declared"] == counts["deduplicated"]
