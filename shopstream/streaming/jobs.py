@@ -38,6 +38,8 @@ from shopstream.operators.intervals import FIVE_MINUTES_MS, within
 from shopstream.operators.reduce import ship_by_value
 from shopstream.operators.sequence import running_sums
 from shopstream.operators.tables import latest_per_key
+from shopstream.plans.sales import enrich_purchases
+from shopstream.plans.tables import customer_table
 from shopstream.schemas import (
     CATALOGUE_CDC, CUSTOMER_CDC, CUSTOMER_COLUMNS, INTERACTIONS, LOG_ORDER, PAYMENTS, PURCHASES, SHIPMENTS,
 )
@@ -71,6 +73,7 @@ class Run:
         self.landing = topics_dir is None
         self.trigger = trigger
         self.queries: list = []
+        self.finished: list = []
 
     @property
     def live(self) -> bool:
@@ -114,7 +117,7 @@ class Run:
             query = writer.trigger(processingTime=self.trigger).start()
             self.queries.append(query)
             return query
-        run_to_end(writer)
+        self.finished.append(run_to_end(writer))
         return None
 
     def result(self, build: Callable[[], DataFrame]):
@@ -126,7 +129,7 @@ class Run:
             query.stop()
 
 
-def run_to_end(writer) -> None:
+def run_to_end(writer):
     """Start a query on all data available now, wait for it and stop it cleanly."""
     query = writer.trigger(availableNow=True).start()
     try:
@@ -135,6 +138,7 @@ def run_to_end(writer) -> None:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
@@ -491,6 +495,83 @@ def changelog_of_deltas(events: DataFrame) -> DataFrame:
     return numbered.select("seq", "event_time", "purchase_id", "delta", "amount_outstanding")
 
 
+def enriched_purchase_stream(run: Run, customers: DataFrame, placed_only: bool = False) -> DataFrame:
+    """Purchase records read as a stream, each joined as it arrives with a static
+    current customer table (a stream-static left join; the table is not revised)."""
+    purchases = dedupe_stream(run.stream("purchases", PURCHASES), WEEK)
+    if placed_only:
+        purchases = purchases.where(F.col("packet").isNull())
+    return enrich_purchases(purchases.withColumn("total_amount", F.col("total_amount").cast("bigint")), customers)
+
+
+def purchase_enrichment_stream(spark: SparkSession, base_dir: str, placed_only: bool = False,
+                               topics_dir: str | None = None, trigger: str | None = None):
+    """PURCHASE_ENRICHED from the purchase stream and the current customer table.
+
+    The customer table is rebuilt from its change feed when the job starts; every
+    arriving purchase record (placed and shipped versions alike, unless
+    ``placed_only``) is left-joined to it and appended to the PURCHASE_ENRICHED
+    topic folder through the file sink, exactly once across restarts.
+    """
+    run = Run(spark, "purchase_enrichment", topics_dir, trigger)
+    customers = customer_table(read_table(spark, base_dir, "customer_cdc"))
+    sink = run.path("PURCHASE_ENRICHED")
+
+    def wire(final: bool) -> None:
+        run.start(enriched_purchase_stream(run, customers, placed_only).writeStream.format("parquet")
+                  .option("path", sink).option("checkpointLocation", run.path("checkpoint")))
+    run.replay(base_dir, ["purchases"], wire)
+    return run.result(lambda: spark.read.parquet(sink))
+
+
+FLOW_METRICS = "payment_flow"
+FLOW_SCHEMA = "batch_id bigint, records bigint, amount_sum bigint, first_ms bigint, last_ms bigint"
+
+
+def _flow_metrics(queries) -> list[tuple]:
+    """Per micro-batch metrics observed on the payment stream, from query progress."""
+    rows = []
+    for query in queries:
+        for progress in query.recentProgress:
+            observed = (progress["observedMetrics"] or {}).get(FLOW_METRICS)
+            if observed is not None and int(observed["records"] or 0):
+                rows.append((int(progress["batchId"]), int(observed["records"]), int(observed["amount_sum"]),
+                             int(observed["first_ms"]), int(observed["last_ms"])))
+    return rows
+
+
+def payment_flow_metrics_stream(spark: SparkSession, base_dir: str,
+                                topics_dir: str | None = None, trigger: str | None = None):
+    """Watch the payment stream without changing it and publish its metrics per micro-batch.
+
+    The deduplicated records are written on unchanged to the next topic folder;
+    ``observe`` computes count, amount sum and time range of every micro-batch as
+    it is written, with no extra pass. The per-batch metrics are published as a
+    table and combined into one row over all records.
+    """
+    run = Run(spark, "payment_flow_metrics", topics_dir, trigger)
+    passed = run.path("payments")
+
+    def wire(final: bool) -> None:
+        records = dedupe_stream(run.stream("payments", PAYMENTS), WEEK)
+        watched = records.observe(FLOW_METRICS, F.count(F.lit(1)).alias("records"),
+                                  F.sum(F.col("amount").cast("bigint")).alias("amount_sum"),
+                                  F.min(F.unix_millis("rowtime")).alias("first_ms"),
+                                  F.max(F.unix_millis("rowtime")).alias("last_ms"))
+        run.start(watched.writeStream.format("parquet").option("path", passed)
+                  .option("checkpointLocation", run.path("checkpoint")))
+    run.replay(base_dir, ["payments"], wire)
+    if run.live:
+        return run
+    per_batch = spark.createDataFrame(_flow_metrics(run.finished), FLOW_SCHEMA)
+    per_batch.write.parquet(run.path("payment-flow-metrics"))
+    stored = spark.read.schema(FLOW_SCHEMA).parquet(run.path("payment-flow-metrics"))
+    return stored.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
+                      F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("bigint").alias("amount_sum"),
+                      F.timestamp_millis(F.min("first_ms")).alias("first_time"),
+                      F.timestamp_millis(F.max("last_ms")).alias("last_time"))
+
+
 # ---------------------------------------------------------------- current-state tables
 
 def _latest_in_batch(keys: str, cols: list[str]):

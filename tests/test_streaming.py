@@ -7,11 +7,13 @@ import os
 
 import pytest
 
-from shopstream.plans import activity, payments, sales, shipping, tables
+from shopstream.plans import activity, payments, sales, shipping, tables, topics
 from shopstream.streaming import jobs
 from tests.compare import assert_same, duck
 
 CASES = {
+    "purchase_enrichment_stream": (jobs.purchase_enrichment_stream, sales.PURCHASE_ENRICHED_SQL),
+    "payment_flow_metrics_stream": (jobs.payment_flow_metrics_stream, topics.PAYMENT_FLOW_METRICS_SQL),
     "stream_views_per_category": (jobs.stream_views_per_category, activity.VIEWS_PER_CATEGORY_SQL),
     "stream_restart_resume": (jobs.stream_restart_resume, activity.VIEWS_PER_CATEGORY_SQL),
     "stream_payments_per_5s": (jobs.stream_payments_per_5s, activity.PAYMENTS_PER_5S_SQL),
