@@ -10,12 +10,17 @@ retried micro-batch replaces its own output:
 * current-state tables (books, customers) store each batch's latest record per
   key in the changelog and are read as the latest record per key in log order,
   so a late, older record never overrides a newer one;
-* appended streams (alerts, pairs) use the file sink, whose commit log makes the
-  output exactly-once across restarts.
-
-The registered ``stream_*`` functions replay a landed table as a file-backed
-topic in several micro-batches (``availableNow``), run the job to the end and
-return the stored result.
+* appended streams (alerts, pairs, enriched purchases) use the file sink, whose
+  commit log makes the output exactly-once across restarts;
+* point-in-time enrichment keeps a version log of the dimension stream and
+  enriches each fact micro-batch against it; live, facts wait for the
+  dimension's watermark.
+
+By default a job replays: it lands its tables as file-backed topics in two
+halves of their offsets, runs its queries to the end of the first half
+(``availableNow``), stops, resumes from the checkpoints over the second half and
+returns the stored result. Given existing topic folders and a processing-time
+trigger, the same job runs live (see :class:`Run`).
 """
 
 from __future__ import annotations
