@@ -102,3 +102,17 @@ def test_live_enrichment_waits_for_the_customer_stream(spark, odd, tables_dir):
     waiting = {(r.msg_partition, r.msg_offset) for r in held.collect()}
     assert len(got) > 0 and not (set(got) & waiting)
     assert set(got) | waiting == set(want)
+
+
+def test_live_windowed_counts_match_batch_after_draining(spark, odd, tables_dir):
+    from shopstream.sources.topics import land_as_log, read_table
+    topics = os.path.join(tables_dir, "live-topics")
+    land_as_log(read_table(spark, odd, "interactions"), os.path.join(topics, "interactions"), 2)
+    run = jobs.stream_views_per_category(spark, odd, topics_dir=topics, trigger="1 second")
+    try:
+        for query in run.queries:
+            query.processAllAvailable()
+    finally:
+        run.stop()
+    assert_same(jobs._category_table(spark, run.path("pageviews_categories")), duck(odd),
+                activity.VIEWS_PER_CATEGORY_SQL)
