@@ -11,6 +11,7 @@ CDC_SOURCE_TEXT = "CDC from the shop database"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -31,6 +31,7 @@ def views(interactions: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def category_counts(view_rows: DataFrame) -> DataFrame:
+    """Views per (30-second window, categories string) from distinct view records."""
     return tumbling(view_rows, "30 seconds", ["categories"], [F.count(F.lit(1)).alias("num_views")])
 
 
@@ -63,6 +64,7 @@ def views_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payment_sums(payments: DataFrame) -> DataFrame:
+    """Sum of payment amounts per 5-second window of record time."""
     recs = distinct_records(payments, ["rowtime", "amount"])
     return tumbling(recs, "5 seconds", [], [F.sum(F.col("amount").cast("bigint")).alias("total_amount")])
 
@@ -73,6 +75,7 @@ def payments_per_5s(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def funnel(interactions: DataFrame, size: str = "30 minutes") -> DataFrame:
+    """Views, cart additions and checkouts side by side per tumbling window."""
     recs = distinct_records(interactions.where(F.col("event").isin(*EVENTS)), ["rowtime", "event"])
 
     def n(event: str) -> Column:
@@ -182,6 +185,7 @@ def checkouts_from(events: DataFrame) -> DataFrame:
 
 
 def checkouts_of(interactions: DataFrame) -> DataFrame:
+    """Purchases rebuilt from the checkouts of an interaction table."""
     return checkouts_from(cart_events(interactions))
 
 
@@ -232,6 +236,7 @@ def book_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_book_as_of(interactions: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Each distinct interaction with its book's catalogue version in force at its time."""
     facts = distinct_records(interactions, ["rowtime", "book_id", "event"])
     versions = book_versions(cdc).select(
         "key_book_id", "valid_from", "valid_to", F.col("title").alias("cat_title"),
@@ -260,6 +265,7 @@ def validation_reason() -> Column:
 
 
 def validate(interactions: DataFrame) -> DataFrame:
+    """Distinct interaction records with ``reason`` (first broken rule) and ``is_valid``."""
     recs = distinct_records(interactions).withColumn("reason", validation_reason())
     return recs.withColumn("is_valid", F.col("reason").isNull())
 

@@ -20,6 +20,7 @@ def window_start(size_ms: int, col: str = "rowtime") -> str:
 
 
 def utc_text(col: str, fmt: str = "%Y-%m-%d %H:%M:%S") -> str:
+    """DuckDB text of a timestamp as UTC wall-clock time."""
     return f"strftime({col} AT TIME ZONE 'UTC', '{fmt}')"
 
 

@@ -50,6 +50,7 @@ def enrich_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def enriched(spark: SparkSession, base_dir: str, placed_only: bool = False) -> DataFrame:
+    """PURCHASE_ENRICHED rows from the landed purchase and customer change tables."""
     purchases = purchase_records(read_table(spark, base_dir, "purchases"), placed_only)
     return enrich_purchases(purchases, customer_table(read_table(spark, base_dir, "customer_cdc")))
 
@@ -60,6 +61,7 @@ def purchase_enrichment(spark: SparkSession, base_dir: str, placed_only: bool =
 
 
 def per_city_counts(rows: DataFrame) -> DataFrame:
+    """Records per (30-minute window, city)."""
     return tumbling(rows, "30 minutes", ["city"], [F.count(F.lit(1)).alias("purchase_count")])
 
 
@@ -94,6 +96,7 @@ def customer_versions(cdc: DataFrame) -> DataFrame:
 
 
 def purchases_with_customer(purchases: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Each distinct purchase record with the customer version in force at its time."""
     facts = distinct_records(purchases, ["rowtime", "purchase_id", "customer_id"])
     cols = ["first_name", "last_name", "email", "city", "country"]
     joined = as_of_join(facts, customer_versions(cdc), "customer_id", "key_id", "rowtime", cols)

@@ -21,12 +21,14 @@ SHIPPING_TOPIC = "shipping-times"
 
 
 def status_records(shipments: DataFrame, status: str, prefix: str) -> DataFrame:
+    """Distinct records of one status, with columns prefixed for the self-join."""
     recs = distinct_records(shipments.where(F.col("status") == status), ["packet", "rowtime", "timestamp_ms"])
     return recs.select(F.col("packet").alias(f"{prefix}_packet"), F.col("rowtime").alias(f"{prefix}_time"),
                        F.col("timestamp_ms").alias(f"{prefix}_ms"))
 
 
 def pairs_of(underway: DataFrame, delivered: DataFrame, window_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+    """Delivered records paired with underway records of their packet within the window."""
     joined = interval_join(delivered, underway, "delivered_packet", "underway_packet", "delivered_time",
                            "underway_time", window_ms)
     return joined.select(F.col("delivered_packet").alias("packet"), "underway_time", "delivered_time",

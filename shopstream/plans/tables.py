@@ -75,6 +75,7 @@ def customer_table_of(records: DataFrame) -> DataFrame:
 
 
 def customer_table(cdc: DataFrame) -> DataFrame:
+    """The current customer table of a customer change feed."""
     return customer_table_of(customer_records(cdc))
 
 
@@ -115,6 +116,7 @@ def customer_table_upsert(spark: SparkSession, base_dir: str, cut: str = "2026-0
 # ---------------------------------------------------------------- activity topics as tables
 
 def purchase_table_of(purchases: DataFrame) -> DataFrame:
+    """The latest version of every purchase."""
     latest = latest_per_key(distinct_records(purchases), "purchase_id", LOG_ORDER,
                             columns=["customer_id", "book_ids", "packet", "total_amount", "rowtime"])
     return latest.withColumn("total_amount", F.col("total_amount").cast("bigint"))
@@ -134,6 +136,7 @@ def payment_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shipment_status_of(shipments: DataFrame) -> DataFrame:
+    """The latest status record of every packet."""
     latest = latest_per_key(distinct_records(shipments), "packet", LOG_ORDER,
                             columns=["status", "timestamp_ms", "rowtime"])
     return latest.select("packet", "status", F.col("timestamp_ms").alias("status_ms"), "rowtime")

@@ -130,6 +130,7 @@ def book_changes_flattened(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_mirror(cdc: DataFrame, pattern: str = "(.*)", replacement: str = "$1-raw") -> DataFrame:
+    """Distinct nested change events with the topic renamed by the routing pattern."""
     recs = distinct_records(cdc)
     routed = regex_route(recs, pattern, replacement)
     return routed.select("msg_topic", "msg_partition", "msg_offset", "msg_key", "rowtime", "op", "ts_ms",

@@ -17,6 +17,7 @@ from shopstream.session import run_dir
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
                 ) -> None:
+    """Write a Parquet table; an existing path is an error unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -183,6 +183,7 @@ def dedupe_stream(stream: DataFrame, lateness: str) -> DataFrame:
 # ---------------------------------------------------------------- windowed counts
 
 def windowed_updates(stream: DataFrame, size: str, keys: list[str], agg, lateness: str = DAY) -> DataFrame:
+    """Deduplicated stream aggregated per (tumbling window, keys), for update mode."""
     deduped = dedupe_stream(stream, lateness)
     return deduped.groupBy(F.window("rowtime", size).alias("w"), *keys).agg(agg)
 
