@@ -32,7 +32,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -78,7 +78,6 @@ class Run:
         self.landing = topics_dir is None
         self.trigger = trigger
         self.queries: list = []
-        self.finished: list = []
 
     @property
     def live(self) -> bool:
@@ -122,7 +121,7 @@ class Run:
             query = writer.trigger(processingTime=self.trigger).start()
             self.queries.append(query)
             return query
-        self.finished.append(run_to_end(writer))
+        run_to_end(writer)
         return None
 
     def result(self, build: Callable[[], DataFrame]):
@@ -530,52 +529,44 @@ def purchase_enrichment_stream(spark: SparkSession, base_dir: str, placed_only:
     return run.result(lambda: spark.read.parquet(sink))
 
 
-FLOW_METRICS = "payment_flow"
-FLOW_SCHEMA = "batch_id bigint, records bigint, amount_sum bigint, first_ms bigint, last_ms bigint"
-
-
-def _flow_metrics(queries) -> list[tuple]:
-    """Per micro-batch metrics observed on the payment stream, from query progress."""
-    rows = []
-    for query in queries:
-        for progress in query.recentProgress:
-            observed = (progress["observedMetrics"] or {}).get(FLOW_METRICS)
-            if observed is not None and int(observed["records"] or 0):
-                rows.append((int(progress["batchId"]), int(observed["records"]), int(observed["amount_sum"]),
-                             int(observed["first_ms"]), int(observed["last_ms"])))
-    return rows
+FLOW_SCHEMA = "records bigint, amount_sum bigint, first_time timestamp, last_time timestamp"
 
 
 def payment_flow_metrics_stream(spark: SparkSession, base_dir: str,
                                 topics_dir: str | None = None, trigger: str | None = None):
     """Watch the payment stream without changing it and publish its metrics per micro-batch.
 
-    The deduplicated records are written on unchanged to the next topic folder;
-    ``observe`` computes count, amount sum and time range of every micro-batch as
-    it is written, with no extra pass. The per-batch metrics are published as a
-    table and combined into one row over all records.
+    Each micro-batch writes its deduplicated records on unchanged and, through
+    ``DataFrame.observe`` on that same write, its count, amount sum and time
+    range, both under the batch id (a retried batch replaces its own output).
+    The result combines the published per-batch metrics into one row.
     """
     run = Run(spark, "payment_flow_metrics", topics_dir, trigger)
-    passed = run.path("payments")
+    passed, metrics = run.path("payments"), run.path("payment-flow-metrics")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        watch = Observation(f"payment_flow_{batch_id}")
+        batch.observe(watch, F.count(F.lit(1)).alias("records"),
+                      F.sum(F.col("amount").cast("bigint")).alias("amount_sum"),
+                      F.min("rowtime").alias("first_time"), F.max("rowtime").alias("last_time")
+                      ).write.mode("overwrite").parquet(os.path.join(passed, f"batch_id={batch_id}"))
+        m = watch.get
+        row = (m["records"], m["amount_sum"] or 0, m["first_time"], m["last_time"])
+        spark.createDataFrame([row], FLOW_SCHEMA).write.mode("overwrite").parquet(
+            os.path.join(metrics, f"batch_id={batch_id}"))
 
     def wire(final: bool) -> None:
         records = dedupe_stream(run.stream("payments", PAYMENTS), WEEK)
-        watched = records.observe(FLOW_METRICS, F.count(F.lit(1)).alias("records"),
-                                  F.sum(F.col("amount").cast("bigint")).alias("amount_sum"),
-                                  F.min(F.unix_millis("rowtime")).alias("first_ms"),
-                                  F.max(F.unix_millis("rowtime")).alias("last_ms"))
-        run.start(watched.writeStream.format("parquet").option("path", passed)
-                  .option("checkpointLocation", run.path("checkpoint")))
+        run.start(records.writeStream.option("checkpointLocation", run.path("checkpoint")).foreachBatch(step))
     run.replay(base_dir, ["payments"], wire)
-    if run.live:
-        return run
-    per_batch = spark.createDataFrame(_flow_metrics(run.finished), FLOW_SCHEMA)
-    per_batch.write.parquet(run.path("payment-flow-metrics"))
-    stored = spark.read.schema(FLOW_SCHEMA).parquet(run.path("payment-flow-metrics"))
-    return stored.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
-                      F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("bigint").alias("amount_sum"),
-                      F.timestamp_millis(F.min("first_ms")).alias("first_time"),
-                      F.timestamp_millis(F.max("last_ms")).alias("last_time"))
+    return run.result(lambda: combined_flow_metrics(spark.read.parquet(metrics)))
+
+
+def combined_flow_metrics(per_batch: DataFrame) -> DataFrame:
+    """One row of payment-flow metrics over all published micro-batches."""
+    return per_batch.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
+                         F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("bigint").alias("amount_sum"),
+                         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
 
 
 # ---------------------------------------------------------------- current-state tables
