@@ -49,6 +49,7 @@ from shopstream.schemas import (
     CATALOGUE_CDC, CUSTOMER_CDC, CUSTOMER_COLUMNS, INTERACTIONS, LOG_ORDER, PAYMENTS, PURCHASES, SHIPMENTS,
 )
 from shopstream.session import run_dir
+from shopstream.sources.sinks import persist
 from shopstream.sources.topics import land_as_log, read_table, read_topic_stream
 
 DAY = "1 day"
@@ -583,7 +584,8 @@ def stream_book_table(spark: SparkSession, base_dir: str,
 
     Each micro-batch stores, per book, its latest change record (deletes and
     tombstones included) in the changelog; the table is the latest record per
-    book over the changelog in log order, without deleted books.
+    book over the changelog in log order, without deleted books, and a replay
+    ends by writing it compacted as a table version.
     """
     run = Run(spark, "stream_book_table", topics_dir, trigger)
     log = run.path("book-changelog")
@@ -596,7 +598,7 @@ def stream_book_table(spark: SparkSession, base_dir: str,
                   .foreachBatch(changelog_writer(log, _latest_in_batch(
                       "key_book_id", ["op", "after", "messagetopic", "messagesource"]))))
     run.replay(base_dir, ["catalogue_cdc"], wire)
-    return run.result(lambda: book_table_of_changelog(spark.read.parquet(log)))
+    return run.result(lambda: persist(spark, book_table_of_changelog(spark.read.parquet(log)), "book"))
 
 
 def book_table_of_changelog(log: DataFrame) -> DataFrame:
@@ -630,7 +632,7 @@ def stream_customer_table(spark: SparkSession, base_dir: str,
                   .foreachBatch(changelog_writer(log, _latest_in_batch(
                       "key_id", ["is_tombstone", *CUSTOMER_FIELDS[1:]]))))
     run.replay(base_dir, ["customer_cdc"], wire)
-    return run.result(lambda: customer_table_of_changelog(spark.read.parquet(log)))
+    return run.result(lambda: persist(spark, customer_table_of_changelog(spark.read.parquet(log)), "customer"))
 
 
 def customer_table_of_changelog(log: DataFrame) -> DataFrame:
