@@ -275,3 +275,38 @@ def test_declared_unique_positions_skip_the_dedup_shuffle(spark, odd, tables_dir
         spark.conf.set(UNIQUE_POSITIONS_SETTING, "false")
     counts["deduplicated"] = activity.views_per_category(spark, odd).count()
     assert counts["declared"] == counts["deduplicated"]
+
+
+def test_outstanding_index_documents_cover_values_and_unpaid(spark, odd):
+    docs = payments.outstanding_index_documents(spark, odd).collect()
+    log = payments.changelog(read_table(spark, odd, "purchases"), read_table(spark, odd, "payments"))
+    unpaid = payments.outstanding_purchases(spark, odd)
+    values = [d for d in docs if d.index_name == "outstanding_amount"]
+    listed = [d for d in docs if d.index_name == "outstanding_purchases"]
+    assert len(values) == log.count() and len(listed) == unpaid.count()
+    assert len({(d.index_name, d.doc_id) for d in docs}) == len(docs)
+    last = max(values, key=lambda d: int(d.doc_id))
+    assert json.loads(last.doc)["AMOUNTOUTSTANDING"] == log.orderBy(F.desc("seq")).first().amount_outstanding
+    assert sum(json.loads(d.doc)["TOTALAMOUNT"] for d in listed) == \
+        payments.outstanding_total(unpaid).first().amount_outstanding
+
+
+def test_stamped_versions_read_back_as_shipped_purchases(spark, odd):
+    from shopstream.plans import sales
+    versions = sales.stamp_packets(spark, odd)
+    shipped = versions.where("version = 'shipped'").collect()
+    truth = (read_table(spark, odd, "purchases").where("packet is not null")
+             .select("purchase_id", "packet").distinct().collect())
+    assert sorted((r.purchase_id, r.packet) for r in shipped) == sorted((r.purchase_id, r.packet) for r in truth)
+    placed = read_table(spark, odd, "purchases").where("packet is null").dropDuplicates(["msg_partition", "msg_offset"])
+    assert versions.where("version = 'placed'").count() == placed.count()
+
+
+def test_snapshot_events_are_one_read_per_row(spark, odd):
+    events = loads.jdbc_snapshot_events(spark, odd)
+    books = tables.book_table(read_table(spark, odd, "catalogue_cdc")).count()
+    customers = tables.customer_table(read_table(spark, odd, "customer_cdc")).count()
+    rows = events.collect()
+    assert len(rows) == books + customers and {r.op for r in rows} == {"r"}
+    keys = [json.loads(r.msg_key) for r in rows]
+    assert sum("bookId" in k for k in keys) == books and sum("id" in k for k in keys) == customers
