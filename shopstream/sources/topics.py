@@ -139,15 +139,21 @@ def _after(bound: tuple) -> Column:
     """Rows strictly after ``bound`` in log order (with a plain time filter that
     reaches the scan)."""
     t, p, o = bound
-    later = (F.col("rowtime") > F.lit(t)) | ((F.col("rowtime") == F.lit(t)) & (
-        (F.col("msg_partition") > F.lit(p)) | ((F.col("msg_partition") == F.lit(p)) & (F.col("msg_offset") > F.lit(o)))))
+    same_time = F.col("rowtime") == F.lit(t)
+    same_partition = F.col("msg_partition") == F.lit(p)
+    later = (F.col("rowtime") > F.lit(t)) | (same_time & (
+        (F.col("msg_partition") > F.lit(p)) | (same_partition & (F.col("msg_offset") > F.lit(o)))))
     return (F.col("rowtime") >= F.lit(t)) & later
 
 
 def _not_after(bound: tuple) -> Column:
+    """Rows at or before ``bound`` in log order (with a plain time filter that
+    reaches the scan)."""
     t, p, o = bound
-    earlier = (F.col("rowtime") < F.lit(t)) | ((F.col("rowtime") == F.lit(t)) & (
-        (F.col("msg_partition") < F.lit(p)) | ((F.col("msg_partition") == F.lit(p)) & (F.col("msg_offset") <= F.lit(o)))))
+    same_time = F.col("rowtime") == F.lit(t)
+    same_partition = F.col("msg_partition") == F.lit(p)
+    earlier = (F.col("rowtime") < F.lit(t)) | (same_time & (
+        (F.col("msg_partition") < F.lit(p)) | (same_partition & (F.col("msg_offset") <= F.lit(o)))))
     return (F.col("rowtime") <= F.lit(t)) & earlier
 
 
