@@ -219,3 +219,15 @@ def test_unmatched_payment_is_a_null_struct(spark, outstanding_case):
     unmatched = [r for r in records if r.purchase.purchase_id == "p2"]
     assert len(unmatched) == 1 and unmatched[0].payment is None
     assert sum(1 for r in records if r.purchase.purchase_id == "p7") == 2
+
+
+def test_time_helpers_ignore_the_session_time_zone(spark):
+    from shopstream.functions.columns import utc_instant, utc_text
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(F.unix_millis(utc_instant("2026-03-05 00:00:00")).alias("ms"),
+                                    utc_text(F.timestamp_millis(F.lit(1772668800000))).alias("text")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.ms == 1772668800000 and row.text == "2026-03-05 00:00:00"
