@@ -117,7 +117,10 @@ def measure(docs: DataFrame) -> DataFrame:
         F.when(F.col("n_words") >= MIN_COMMON_WORDS, F.least(*common)).alias("word_distance"))
     far = (F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False))
            | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)))
-    return rows.withColumn("kept", ~F.col("base_failed") & ~far).drop("_length", "_words", "_spaced", "_marks", "_frequent", "_classes", "_common")
+    rows = rows.withColumn("kept", ~F.col("base_failed") & ~far)
+    # A generator of one row: a filter on the verdict stays above it. Moved below, as the optimizer
+    # would, it would repeat all the work once for every use of a count.
+    return rows.select(*(rows[name] for name in docs.columns if name not in added), F.inline(F.array(F.struct(*added))))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
