@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ from shopstream.session import table_path
 WINDOW = 13
 PHRASE = 5
 
-_FOUND = "key long, doc_id long, sure boolean, apart boolean"
+_FOUND = "key long, doc_id long, state byte"
+# What a batch knows of a (key, document) row: nothing yet; repeated, but other batches must meet it; repeated.
+_OPEN, _SURE, _APART = 0, 1, 2
 
 
 def _least_phrases(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -45,24 +48,20 @@ def _least_phrases(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.nd
 
 
 def _combined(keys: np.ndarray, docs: np.ndarray, any_other: bool) -> pa.RecordBatch:
-    """One row for each (key, document) of a batch; what the batch itself settles is marked sure.
+    """One row for each (key, document) of a batch, with what the batch itself settles.
 
-    A sure row needs no partner from elsewhere, so its key is replaced by a spread one; only the
-    key's smallest document stays under the key, for other batches to meet.
+    Only a key's smallest document must meet the rows of other batches.
     """
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     fresh = np.ones(len(keys), bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
     keys, docs = keys[fresh], docs[fresh]
-    first = np.ones(len(keys), bool)
-    first[1:] = keys[1:] != keys[:-1]
-    sure = ~first
+    state = np.full(len(keys), _OPEN, np.int8)
+    state[1:][keys[1:] == keys[:-1]] = _APART
     if any_other:
-        sure[:-1] |= first[:-1] & ~first[1:]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(docs), pa.array(sure), pa.array(~first)],
-        ["key", "doc_id", "sure", "apart"])
+        state[:-1][(state[:-1] == _OPEN) & (state[1:] == _APART)] = _SURE
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs), pa.array(state)], ["key", "doc_id", "state"])
 
 
 def _hashed(column: pa.Array, window: int) -> Iterator[tuple]:
@@ -109,7 +108,8 @@ def _among(values: np.ndarray, text: np.ndarray, keys: np.ndarray, offsets: np.n
 def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pc.is_valid(batch.column("keys")))
+            ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
             phrases, offsets = _listed(batch, "keys")
             keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for block, first, text, hashes, least in _hashed(batch.column("text"), window):
@@ -155,13 +155,14 @@ def _cut(window: int):
 
 def _per_document(rows: DataFrame, repeated: Callable[[Column, Column], Column]) -> DataFrame:
     """The keys of each document that are repeated, by ``repeated(first document, last document)``."""
-    # Sure rows are dealt by document as well, so that a key of very many documents spreads.
-    spread = F.when(F.col("apart"), F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
+    # Rows that need not meet others are dealt by document as well, so that a key of very many
+    # documents spreads. The same exclusive-or gives the key back, so only one number is shuffled.
+    spread = lambda value: F.when(F.col("state") == _APART, value.bitwiseXOR(F.xxhash64("doc_id"))).otherwise(value)
     alike = Window.partitionBy("place")
-    return (rows.withColumn("place", spread)
-            .select("key", "doc_id", "sure", F.min("doc_id").over(alike).alias("first"), F.max("doc_id").over(alike).alias("last"))
-            .where(F.col("sure") | repeated(F.col("first"), F.col("last")))
-            .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+    return (rows.select(spread(F.col("key")).alias("place"), "doc_id", "state")
+            .select("place", "doc_id", "state", F.min("doc_id").over(alike).alias("first"), F.max("doc_id").over(alike).alias("last"))
+            .where((F.col("state") != _OPEN) | repeated(F.col("first"), F.col("last")))
+            .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(spread(F.col("place"))).alias("keys")))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -174,16 +175,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     equal ids never shorten one another; a row with a null id stays whole and shortens none.
     Texts of fewer than ``window`` words stay whole.
     """
-    docs = docs.drop("n_words", "n_removed", "keys")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = texts.where("doc_id is not null")
+    docs = docs.drop("n_words", "n_removed", "keys").withColumn("text", F.col("text").cast("string"))
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     phrases = _per_document(known.mapInArrow(_phrases(window), _FOUND), lambda first, last: first < last)
-    candidates = known.join(phrases, "doc_id").mapInArrow(_windows(window), _FOUND)
+    # Both joins read the same shuffled texts, which are written once: same columns, same kind of join.
+    with_keys = lambda keys: docs.join(keys, docs["doc_id"] == F.col("_doc"), "left").drop("_doc")
+    candidates = with_keys(phrases).mapInArrow(_windows(window), _FOUND)
     found = _per_document(candidates, lambda first, last: first < F.col("doc_id"))
-    others = [c for c in docs.columns if c != "text"]
-    joined = docs.join(found.withColumnRenamed("doc_id", "_doc"), docs["doc_id"] == F.col("_doc"), "left").drop("_doc")
-    schema = docs.select(*others, F.col("text").cast("string")).schema.add("n_words", "long").add("n_removed", "long")
-    return joined.mapInArrow(_cut(window), schema).select(*docs.columns, "n_words", "n_removed")
+    schema = docs.select(*(c for c in docs.columns if c != "text"), "text").schema.add("n_words", "long").add("n_removed", "long")
+    return with_keys(found).mapInArrow(_cut(window), schema).select(*docs.columns, "n_words", "n_removed")
 
 
 def repeated_passages_report(spark: SparkSession, sf_dir: str) -> DataFrame:
