@@ -39,19 +39,16 @@ def topic_print(spark: SparkSession, base_dir: str) -> DataFrame:
     return print_records(read_table(spark, base_dir, "payments"), PAYMENT_PAYLOAD)
 
 
-def topic_replay_from_offsets(spark: SparkSession, base_dir: str, start="committed",
-                              cut: str = "2026-03-05 00:00:00") -> DataFrame:
-    """Payments a consumer reads from ``start``.
-
-    ``'earliest'`` replays everything; a partition-to-offset mapping starts each
-    listed partition there. The default ``'committed'`` uses the positions a
-    consumer would have committed after reading every record logged before
-    ``cut``.
-    """
-    payments = read_table(spark, base_dir, "payments")
-    if start == "committed":
-        start = committed_offsets_before(payments, cut)
-    return replay_from_offsets(payments, start)
+def topic_replay_from_offsets(spark: SparkSession, base_dir: str, start="earliest") -> DataFrame:
+    """Payments a consumer reads from ``start``: ``'earliest'`` replays everything, a
+    partition-to-offset mapping starts each listed partition there."""
+    return replay_from_offsets(read_table(spark, base_dir, "payments"), start)
+
+
+def payments_after_commit(spark: SparkSession, base_dir: str, cut: str = "2026-03-05 00:00:00") -> DataFrame:
+    """Payments left for a consumer that committed after reading every record logged before ``cut``."""
+    committed = committed_offsets_before(read_table(spark, base_dir, "payments"), cut)
+    return topic_replay_from_offsets(spark, base_dir, committed)
 
 
 def publish_by_key(records: DataFrame, key: str, topic: str, partitions: int,

@@ -52,13 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables, topics and checkpoints written by jobs.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset, a fresh
-    temporary folder is created and registered as the checkpoint folder, which is
-    only suitable for single-machine runs.
+    temporary folder is created and registered as the checkpoint folder; on a cluster,
+    whose machines wouldn't share it, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="shopstream-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

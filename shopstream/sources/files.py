@@ -22,6 +22,11 @@ def json_array_items(files: DataFrame, body: str, item_schema: StructType,
     return parsed.select(*keep, F.posexplode("_items").alias("item_pos", "item"))
 
 
+def damaged_files(files: DataFrame, body: str, item_schema: StructType, keep: list[str]) -> DataFrame:
+    """The files whose body is not a valid JSON array, each once, with its ``keep`` columns."""
+    return files.where(F.from_json(F.col(body), ArrayType(item_schema)).isNull()).select(*keep)
+
+
 def _with_avro(action):
     """Run ``action(format_name)`` with the first Avro format name Spark can resolve."""
     for fmt in AVRO_FORMATS:

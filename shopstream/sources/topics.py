@@ -73,11 +73,10 @@ def replay_from_offsets(df: DataFrame, start: str | Mapping[int, int] | DataFram
     partition's start; partitions missing from it start at their lowest offset.
     The start table has one row per topic partition, so it is broadcast.
     """
-    records = distinct_records(df)
     if isinstance(start, str):
         if start != "earliest":
             raise ValueError("start must be 'earliest' or a partition-to-offset map")
-        return records
+        return distinct_records(df)
     if isinstance(start, DataFrame):
         starts = start.select("msg_partition", "start_offset")
     else:
@@ -85,11 +84,10 @@ def replay_from_offsets(df: DataFrame, start: str | Mapping[int, int] | DataFram
         starts = spark.createDataFrame(
             [(int(p), int(o)) for p, o in start.items()],
             "msg_partition int, start_offset bigint")
-    joined = records.join(F.broadcast(starts), "msg_partition", "left")
-    return (joined
-            .where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
-            .drop("start_offset")
-            .select(*df.columns))
+    joined = df.join(F.broadcast(starts), "msg_partition", "left")
+    return distinct_records(joined
+                            .where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
+                            .select(*df.columns))
 
 
 def committed_offsets_before(df: DataFrame, cut: str) -> DataFrame:
@@ -203,26 +201,25 @@ def slice_numbers(df: DataFrame, slices: int) -> DataFrame:
     return joined.withColumn("_slice", F.floor(pos).cast("int")).drop("_lo", "_hi")
 
 
-def land_as_log(df: DataFrame, path: str, slices: int = 4, first: int = 0, last: int | None = None) -> None:
+FILE_RECORDS = 1_000_000
+
+
+def land_as_log(df: DataFrame, path: str, slices: int = 4, first: int = 0, last: int | None = None,
+                file_records: int = FILE_RECORDS) -> None:
     """Append a topic table to a file-backed topic folder in offset order.
 
     The records of each partition are cut into ``slices`` consecutive offset
     ranges, and ranges ``first`` to ``last`` are appended one after the other, so
     a streaming reader with ``maxFilesPerTrigger`` sees them as successive
-    micro-batches in log order. Each range is written as one file per topic
-    partition.
+    micro-batches in log order. Tasks share a range out by topic partition and by
+    runs of ``file_records`` offsets, so a long log gives many files.
     """
     staged = slice_numbers(df, slices)
     last = slices - 1 if last is None else last
-    if last > first:
-        staged = staged.cache()
-    try:
-        for i in range(first, last + 1):
-            (staged.where(F.col("_slice") == i).drop("_slice")
-             .repartition(F.col("msg_partition")).write.mode("append").parquet(path))
-    finally:
-        if last > first:
-            staged.unpersist()
+    run_of_offsets = F.floor(F.col("msg_offset") / F.lit(file_records))
+    for i in range(first, last + 1):
+        (staged.where(F.col("_slice") == i).drop("_slice")
+         .repartition(F.col("msg_partition"), run_of_offsets).write.mode("append").parquet(path))
 
 
 def kafka_starting_offsets(topic: str, start: str | Mapping[int, int] = "earliest") -> str:

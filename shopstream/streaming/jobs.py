@@ -96,7 +96,9 @@ class Run:
             land_as_log(read_table(self.spark, base_dir, table), path, slices, first, last)
         return path
 
-    def stream(self, table: str, schema, files_per_trigger: int = 4) -> DataFrame:
+    def stream(self, table: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+        """A topic of the run as a stream. Each step reads all that has landed: a limit on files would
+        let some partitions run ahead of others and make their records late."""
         return read_topic_stream(self.spark, os.path.join(self.topics_dir, table), schema, files_per_trigger)
 
     def replay(self, base_dir: str, tables: list[str], wire: Callable[[bool], None]) -> None:
@@ -180,6 +182,14 @@ def dedupe_stream(stream: DataFrame, lateness: str) -> DataFrame:
             .dropDuplicates(["msg_partition", "msg_offset", "rowtime"]))
 
 
+def distinct_stream(stream: DataFrame) -> DataFrame:
+    """Drop copies of a record (same position), however late they come; none is dropped as late.
+
+    The state holds every position, so filter first.
+    """
+    return stream.dropDuplicates(["msg_partition", "msg_offset"])
+
+
 # ---------------------------------------------------------------- windowed counts
 
 def windowed_updates(stream: DataFrame, size: str, keys: list[str], agg, lateness: str = DAY) -> DataFrame:
@@ -196,7 +206,7 @@ def _window_rows(value_cols: list[str], keys: list[str]):
 
 
 def run_views_per_category(run: Run, table_path: str, checkpoint: str, lateness: str = DAY,
-                           files_per_trigger: int = 4) -> None:
+                           files_per_trigger: int | None = None) -> None:
     """Views per categories per 30 seconds from the run's landed interaction topic,
     upserted into the table at ``table_path``."""
     views = run.stream("interactions", INTERACTIONS, files_per_trigger).where(F.col("event") == "view")
@@ -250,7 +260,8 @@ def stream_late_views_watermark(spark: SparkSession, base_dir: str, lateness: st
     watermark that has moved on."""
     run = Run(spark, "stream_late_views_watermark", topics_dir, trigger)
     run.land(base_dir, "interactions", slices=slices)
-    run_views_per_category(run, run.path("pageviews_categories"), run.path("checkpoint"), lateness)
+    run_views_per_category(run, run.path("pageviews_categories"), run.path("checkpoint"), lateness,
+                           files_per_trigger=4 if run.landing else None)
     return run.result(lambda: _category_table(spark, run.path("pageviews_categories")))
 
 
@@ -279,8 +290,7 @@ def stream_big_purchase_alerts(spark: SparkSession, base_dir: str, threshold: in
     sink = run.path("BIG_PURCHASE")
 
     def wire(final: bool) -> None:
-        alerts = (dedupe_stream(run.stream("purchases", PURCHASES), DAY)
-                  .where(F.col("total_amount") > F.lit(threshold))
+        alerts = (distinct_stream(run.stream("purchases", PURCHASES).where(F.col("total_amount") > F.lit(threshold)))
                   .select("msg_partition", "msg_offset", "rowtime", "purchase_id", "customer_id", "book_ids",
                           "packet", F.col("total_amount").cast("bigint").alias("total_amount")))
         run.start(alerts.writeStream.outputMode("append").format("parquet")
@@ -297,7 +307,7 @@ def shipping_pairs_stream(run: Run, lateness: str) -> DataFrame:
     once the watermark passes a record's band.
     """
     def side(status: str, prefix: str) -> DataFrame:
-        s = dedupe_stream(run.stream("shipments", SHIPMENTS), lateness).where(F.col("status") == status)
+        s = dedupe_stream(run.stream("shipments", SHIPMENTS).where(F.col("status") == status), lateness)
         return s.select(F.col("packet").alias(f"{prefix}_packet"), F.col("rowtime").alias(f"{prefix}_time"),
                         F.col("timestamp_ms").alias(f"{prefix}_ms"))
     u, d = side("underway", "underway"), side("delivered", "delivered")
@@ -363,7 +373,7 @@ def _last_value(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 # ---------------------------------------------------------------- outstanding payments
 
 def _placed_stream(run: Run, lateness: str) -> DataFrame:
-    s = dedupe_stream(run.stream("purchases", PURCHASES), lateness).where(F.col("packet").isNull())
+    s = dedupe_stream(run.stream("purchases", PURCHASES).where(F.col("packet").isNull()), lateness)
     return s.select(F.col("msg_partition").alias("pp"), F.col("msg_offset").alias("po"),
                     F.col("purchase_id"), F.col("rowtime").alias("purchase_time"),
                     F.col("total_amount").cast("bigint").alias("total_amount"))
@@ -475,7 +485,7 @@ def stream_outstanding_changelog(spark: SparkSession, base_dir: str, lateness: s
     log = run.path("outstanding-deltas")
 
     def wire(final: bool) -> None:
-        placed = (dedupe_stream(run.stream("purchases", PURCHASES), lateness).where(F.col("packet").isNull())
+        placed = (dedupe_stream(run.stream("purchases", PURCHASES).where(F.col("packet").isNull()), lateness)
                   .select("purchase_id", F.unix_millis("rowtime").alias("t"), F.lit(0).alias("kind"),
                           F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o"),
                           F.col("total_amount").cast("bigint").alias("amount"), "rowtime"))
@@ -504,9 +514,10 @@ def changelog_of_deltas(events: DataFrame) -> DataFrame:
 def enriched_purchase_stream(run: Run, customers: DataFrame, placed_only: bool = False) -> DataFrame:
     """Purchase records read as a stream, each joined as it arrives with a static
     current customer table (a stream-static left join; the table is not revised)."""
-    purchases = dedupe_stream(run.stream("purchases", PURCHASES), WEEK)
+    purchases = run.stream("purchases", PURCHASES)
     if placed_only:
         purchases = purchases.where(F.col("packet").isNull())
+    purchases = distinct_stream(purchases)
     return enrich_purchases(purchases.withColumn("total_amount", F.col("total_amount").cast("bigint")), customers)
 
 
@@ -557,7 +568,7 @@ def payment_flow_metrics_stream(spark: SparkSession, base_dir: str,
             os.path.join(metrics, f"batch_id={batch_id}"))
 
     def wire(final: bool) -> None:
-        records = dedupe_stream(run.stream("payments", PAYMENTS), WEEK)
+        records = distinct_stream(run.stream("payments", PAYMENTS))
         run.start(records.writeStream.option("checkpointLocation", run.path("checkpoint")).foreachBatch(step))
     run.replay(base_dir, ["payments"], wire)
     return run.result(lambda: combined_flow_metrics(spark.read.parquet(metrics)))
@@ -647,13 +658,13 @@ def customer_table_of_changelog(log: DataFrame) -> DataFrame:
 
 def _version_log(run: Run, table: str, schema, shape: Callable[[DataFrame], DataFrame],
                  lateness: str = DAY) -> tuple[str, object]:
-    """Append the distinct change records of a dimension stream to its version log.
+    """Append the change records of a dimension stream to its version log, copies included.
 
     Returns the log folder and, for a live run, the running query (whose
     watermark tells how far the dimension is complete).
     """
     log = run.path(f"{table}-versions")
-    stream = dedupe_stream(run.stream(table, schema), lateness).transform(shape)
+    stream = run.stream(table, schema).withWatermark("rowtime", lateness).transform(shape)
     query = run.start(stream.writeStream.outputMode("append").format("parquet").option("path", log)
                       .option("checkpointLocation", run.path(f"checkpoint_{table}")))
     return log, query
@@ -700,7 +711,7 @@ def _enrich_batches(run: Run, facts: DataFrame, versions_path: str, enrich, out:
                 ready = F.lit(False) if mark is None else F.col("rowtime") <= F.lit(mark)
                 todo.where(~ready).write.mode("overwrite").parquet(os.path.join(pending, f"batch_id={batch_id}"))
                 todo = todo.where(ready)
-            versions = spark.read.parquet(versions_path)
+            versions = spark.read.parquet(versions_path).dropDuplicates(["msg_partition", "msg_offset"])
             enrich(todo, versions).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
         finally:
             todo.unpersist()
@@ -722,7 +733,7 @@ def _run_purchase_enrichment(base_dir: str, run: Run, enrich, out_name: str) ->
     """Keep the customer version log from its stream and enrich purchases against it."""
     out = run.path(out_name)
     _run_enrichment(run, base_dir, "customer_cdc", _customer_version_log, "purchases",
-                    lambda: dedupe_stream(run.stream("purchases", PURCHASES), WEEK), enrich, out)
+                    lambda: distinct_stream(run.stream("purchases", PURCHASES)), enrich, out)
     return out
 
 
@@ -806,8 +817,8 @@ def stream_views_per_title(spark: SparkSession, base_dir: str,
             F.get_json_object("msg_key", "$.bookId").alias("key_book_id"), *LOG_ORDER, "op", "after"))
 
     def views() -> DataFrame:
-        return (dedupe_stream(run.stream("interactions", INTERACTIONS), WEEK)
-                .where(F.col("event") == "view").select(*LOG_ORDER, "book_id"))
+        return distinct_stream(run.stream("interactions", INTERACTIONS).where(F.col("event") == "view")
+                               .select(*LOG_ORDER, "book_id"))
     _run_enrichment(run, base_dir, "catalogue_cdc", book_versions, "interactions", views, _views_as_of, out)
     return run.result(lambda: spark.read.parquet(out).groupBy("title")
                       .agg(F.sum("num_views").cast("bigint").alias("num_views")))
@@ -870,8 +881,8 @@ def stream_checkout_purchases(spark: SparkSession, base_dir: str,
     sink = run.path("checkout-purchases")
 
     def wire(final: bool) -> None:
-        events = (dedupe_stream(run.stream("interactions", INTERACTIONS), DAY)
-                  .where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order"))
+        events = (distinct_stream(run.stream("interactions", INTERACTIONS)
+                                  .where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order")))
                   .select("customer_email", "msg_key", "msg_partition", "msg_offset", "rowtime", "event",
                           "book_id", F.col("price").cast("bigint").alias("price")))
         ship_by_value(_carts)

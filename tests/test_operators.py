@@ -310,3 +310,14 @@ def test_snapshot_events_are_one_read_per_row(spark, odd):
     assert len(rows) == books + customers and {r.op for r in rows} == {"r"}
     keys = [json.loads(r.msg_key) for r in rows]
     assert sum("bookId" in k for k in keys) == books and sum("id" in k for k in keys) == customers
+
+
+def test_damaged_export_file_is_rejected_once(spark):
+    # Both files are made up; the second is cut short.
+    item = '{"id": "a", "volumeInfo": {"title": "T"}}'
+    exports = spark.createDataFrame([("books", "good.json", f"[{item}]"), ("books", "cut.json", f"[{item}, {item[:9]}")],
+                                    "kind string, file_name string, body string")
+    from shopstream.plans import loads
+    books, rejects = loads.catalogue_load(exports)
+    assert [row.file_name for row in books.collect()] == ["good.json"]
+    assert [tuple(row) for row in rejects.collect()] == [("cut.json", None, None)]

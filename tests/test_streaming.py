@@ -116,3 +116,24 @@ def test_live_windowed_counts_match_batch_after_draining(spark, odd, tables_dir)
         run.stop()
     assert_same(jobs._category_table(spark, run.path("pageviews_categories")), duck(odd),
                 activity.VIEWS_PER_CATEGORY_SQL)
+
+
+def test_no_record_is_lost_on_many_partitions_and_files(spark, odd, tables_dir, monkeypatch, request):
+    """Records spread over 16 partitions and many small files, read in two steps with a restart between."""
+    from pyspark.sql import functions as F
+    from shopstream.sources.topics import land_as_log, read_table
+    for table in ("purchases", "customer_cdc"):
+        rows = read_table(spark, odd, table)
+        (rows.withColumn("msg_partition", (F.col("msg_partition") * 4 + F.pmod("msg_offset", F.lit(4))).cast("int"))
+         .write.parquet(os.path.join(tables_dir, f"{table}.parquet")))
+    monkeypatch.setattr(jobs, "land_as_log", lambda *args: land_as_log(*args, file_records=50))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+    landed = os.path.join(tables_dir, "log")
+    land_as_log(read_table(spark, tables_dir, "purchases"), landed, 1, file_records=20)
+    assert len(spark.read.parquet(landed).inputFiles()) > 4
+    for live, batch in ((jobs.stream_big_purchase_alerts, sales.big_purchase_alerts),
+                        (jobs.stream_purchases_per_city, sales.purchases_per_city_as_of)):
+        got, expected = live(spark, tables_dir), batch(spark, tables_dir)
+        assert got.count() > 0
+        assert sorted(map(str, got.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
