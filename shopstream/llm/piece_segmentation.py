@@ -31,7 +31,7 @@ VOCABULARY = "piece_bpe_32k.model"
 N_BEST = 2
 BLANK = "▁"
 _CHAINED = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n+")
-_BLOCK_CHARS = 1 << 23
+_BLOCK_BYTES = 1 << 22
 
 
 class PieceVocabulary:
@@ -51,7 +51,7 @@ class PieceVocabulary:
                 self.text.append(piece.replace(BLANK, " ").encode())
                 for end in range(1, len(piece)):
                     self.fitting.setdefault(piece[:end], None)
-                self.fitting[piece] = (i, model.get_score(i))
+                self.fitting[piece] = ((i,), model.get_score(i))
         if len(self.bytes) < 256 or any("\n" in piece or BLANK in piece.lstrip(BLANK) for piece in self.fitting):
             raise ValueError(f"{path}: needs byte pieces, and blanks at the start of pieces only")
         # A character without a piece is spelled in bytes, which costs more than any piece.
@@ -70,7 +70,7 @@ class PieceVocabulary:
             for end in range(start + 1, size + 1):
                 hit = fitting.get(word[start:end], 0)
                 if hit:
-                    edge = (start, (hit[0],), hit[1])
+                    edge = (start, *hit)
                 elif hit == 0:
                     if found or end > start + 1:
                         break
@@ -92,12 +92,15 @@ class PieceVocabulary:
             priority, _, at, behind, pieces = heappop(heap)
             while at:
                 chosen = back[at]
-                if len(results) + 1 < n:
+                wanted = n - len(results) - 1
+                if wanted > 0:
                     for edge in into[at]:
-                        if edge is not chosen:
+                        score = behind + edge[2]
+                        cost = -(best[edge[0]] + score)
+                        # With one more result wanted, only what beats the next one in line can be it.
+                        if edge is not chosen and (wanted > 1 or not heap or cost < heap[0][0]):
                             made += 1
-                            score = behind + edge[2]
-                            heappush(heap, (-(best[edge[0]] + score), made, edge[0], score, edge[1] + pieces))
+                            heappush(heap, (cost, made, edge[0], score, edge[1] + pieces))
                 at, behind, pieces = chosen[0], behind + chosen[2], chosen[1] + pieces
             results.append((-priority, pieces))
         return results
@@ -128,13 +131,19 @@ def _others(gaps: list[tuple[float, int, int]], n: int) -> list[tuple[float, lis
     return ways[1:]
 
 
-def _encoded(texts: list[str], model: PieceVocabulary, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
-    """Ids of all texts, each text's bounds, score and other segmentations, and the decoded texts."""
+def _encoded(texts: list[str], model: PieceVocabulary, n: int, known: dict | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
+    """Ids of all texts, each text's bounds, score and other segmentations, and the decoded texts.
+
+    ``known`` keeps the segmentations of this block's repeated words for the next block.
+    """
     chains = [_CHAINED.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
     bounds = np.concatenate([[0], np.cumsum([len(chain) for chain in chains])])
     words = pa.array([word for chain in chains for word in chain], pa.string()).dictionary_encode()
-    found = [model.n_best(word, n) for word in words.dictionary.to_pylist()]
-    index = words.indices.to_numpy(zero_copy_only=False)
+    distinct, index = words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False)
+    known = {} if known is None else known
+    found = [known.get(word) or model.n_best(word, n) for word in distinct]
+    known.clear()
+    known.update((distinct[i], found[i]) for i in np.flatnonzero(np.bincount(index, minlength=len(distinct)) > 1))
     sizes = np.array([len(ways[0][1]) for ways in found], np.int64)
     flat = np.array([i for ways in found for i in ways[0][1]], np.int32)
     places = np.concatenate([[0], np.cumsum(sizes[index])]) if len(index) else np.zeros(1, np.int64)
@@ -166,14 +175,14 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n
     mark for a blank itself (U+2581) isn't given back exactly.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        model, known = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name)), {}
         for batch in batches:
             column = pc.fill_null(batch.column("text"), "")
             size, first = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)), 0
             while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + _BLOCK_CHARS, "right")))
+                last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + _BLOCK_BYTES, "right")))
                 texts = column[first:last].to_pylist()
-                ids, bounds, scores, others, decoded = _encoded(texts, model, n)
+                ids, bounds, scores, others, decoded = _encoded(texts, model, n, known)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[first:last], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
                     pa.array(np.diff(bounds).astype(np.int32)), pa.array(scores), pa.array([a == b for a, b in zip(texts, decoded)], pa.bool_()),
