@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import text_arrays as ta
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 EDITS = 0.2
@@ -204,6 +205,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits: float = EDIT
     fewer than five words, or null, are never matched: single phrases prove nothing. A null
     text quotes nothing. Repeated documents each give their rows; equal items give a row each.
     """
+    ship_package(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, distance int, start int, end int, passage string"
     found = docs.sparkSession.createDataFrame([], schema)
@@ -228,6 +230,7 @@ def remove_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits: float =
 
     What counts as quoted is said at ``benchmark_matches``. Other texts stay as they are, nulls included.
     """
+    ship_package(docs)
     schema = docs.withColumn("text", F.col("text").cast("string")).schema
     for shared in _item_tables(benchmark, edits, recall):
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import text_arrays as ta
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 UNKNOWN = "und"
@@ -166,6 +167,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     leaves 2 when divided by 4. Predictions depend on the text alone. A null text, or one without a letter,
     is ``und`` with score 0, and so is every text if there is nothing to learn from.
     """
+    ship_package(docs)
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"),
                        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 _MARKUP = re.compile(
@@ -199,6 +200,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined by line feeds. A null or empty page has an empty text. Broken markup is read as far as it goes.
     Input columns named ``text`` or ``n_chars`` are replaced.
     """
+    ship_package(pages)
     rows = pages.drop("text", "n_chars").withColumn("html", F.col("html").cast("string"))
     others = [name for name in rows.columns if name != "html"]
 

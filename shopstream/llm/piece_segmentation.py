@@ -25,6 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -174,6 +175,7 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n
     it is what ``TOKENIZER_DIR`` names there. A null or empty text has no pieces. Only a text that holds the
     mark for a blank itself (U+2581) isn't given back exactly.
     """
+    ship_package(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name)), {}
         for batch in batches:
@@ -199,6 +201,7 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n
 
 def decode(rows: DataFrame, folder: str | None = None, name: str = VOCABULARY) -> DataFrame:
     """``doc_id`` and the ``text`` that its ``ids`` spell; null or no ids give an empty text."""
+    ship_package(rows)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         for batch in batches:

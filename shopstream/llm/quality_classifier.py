@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import text_arrays as ta
 from shopstream.llm.components import stored
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 SHRINKAGE = 0.1
@@ -100,6 +101,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     documents of both labels every score is the share of label 1, or 0.5 if there are none. A document with several
     labels counts for each; a null label doesn't count.
     """
+    ship_package(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row.tobytes() for row in statistics(batch.column("text"))]

@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -117,6 +118,7 @@ def count_tokens(docs: DataFrame, folder: str | None = None, name: str = VOCABUL
     names there. Counts are those of the ``tokenizers`` library without added begin and end tokens;
     special tokens written out in a text count as one. A null text counts as empty.
     """
+    ship_package(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         for batch in batches:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import text_arrays as ta
 from shopstream.llm.components import connected_components, stored
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 SHINGLE = 4
@@ -126,6 +127,7 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     ``prints`` holds each ``fingerprint`` (long) once, with the ``node`` that stands for it. Groups of
     close fingerprints give a tree of links, not all their pairs.
     """
+    ship_package(prints)
     edges = [64 * k // (radius + 1) for k in range(radius + 2)]
     bands = F.array(*(F.struct(F.lit(k).alias("band"), F.shiftrightunsigned("fingerprint", low)
                                .bitwiseAND((1 << (high - low)) - 1).alias("value"))
@@ -153,6 +155,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     zero, which links like any other. Rows with equal ids share a component if any of their texts
     link; a row with a null id has a null component unless other documents have its fingerprint or link to it.
     """
+    ship_package(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = fingerprints(batch.column("text"), shingle).view(np.int64)

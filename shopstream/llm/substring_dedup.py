@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm import text_arrays as ta
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 WINDOW = 13
@@ -175,6 +176,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     equal ids never shorten one another; a row with a null id stays whole and shortens none.
     Texts of fewer than ``window`` words stay whole.
     """
+    ship_package(docs)
     docs = docs.drop("n_words", "n_removed", "keys").withColumn("text", F.col("text").cast("string"))
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     phrases = _per_document(known.mapInArrow(_phrases(window), _FOUND), lambda first, last: first < last)

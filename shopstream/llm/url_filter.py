@@ -21,6 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 ALLOW, BLOCK = "allow", "block"
@@ -111,6 +112,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str])
     is the URL's or a parent domain, and whose path starts the URL's, gives the verdict. Where no rule
     fits, ``rule`` is null and a URL is blocked if an entry of ``blocked`` fits, else allowed.
     """
+    ship_package(pages)
     spark = pages.sparkSession
     rule_file, blocked_file = _shared(spark, rules), _shared(spark, blocked)
 
