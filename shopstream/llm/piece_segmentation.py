@@ -6,8 +6,9 @@ back from the end, so it yields complete segmentations in order of their score a
 expands one that it doesn't need.
 
 No piece reaches across a word start (the mark for a blank only begins pieces) or a line feed, so a
-text's lattice is a chain of small ones. Each distinct word of a block of texts is searched once,
-and the text's own best segmentations are put together from those of its words.
+text's lattice is a chain of small ones. Each distinct word of a block of texts is searched once, all
+of them side by side in numpy arrays, and the text's own best segmentations are put together from
+those of its words.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +38,47 @@ _CHAINED = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n+")
 _BLOCK_BYTES = 1 << 22
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of every span, one span after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+@dataclass
+class Lattice:
+    """The pieces that fit into each of many words: edges between nodes, one node before each character and one at the end.
+
+    ``into`` bounds every node's incoming edges, which lie together.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    start: np.ndarray
+    piece: np.ndarray
+    score: np.ndarray
+    into: tuple[np.ndarray, np.ndarray]
+    best: np.ndarray
+    back: np.ndarray
+
+
+@dataclass
+class Segmentations:
+    """By rank, from the best on: each word's score (minus infinity if there are no more) and its piece ids."""
+
+    scores: np.ndarray
+    ids: list[np.ndarray]
+    bounds: list[np.ndarray]
+
+    def pieces(self, word: int, rank: int = 0) -> list[int]:
+        return self.ids[rank][self.bounds[rank][word]: self.bounds[rank][word + 1]].tolist()
+
+
 class PieceVocabulary:
     """Pieces with their scores as stored in a SentencePiece model with byte fallback."""
 
     def __init__(self, path: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.bytes, self.text, self.fitting = {}, [], {}
+        self.bytes, self.text, fitting = {}, [], {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -51,66 +89,148 @@ class PieceVocabulary:
             else:
                 self.text.append(piece.replace(BLANK, " ").encode())
                 for end in range(1, len(piece)):
-                    self.fitting.setdefault(piece[:end], None)
-                self.fitting[piece] = ((i,), model.get_score(i))
-        if len(self.bytes) < 256 or any("\n" in piece or BLANK in piece.lstrip(BLANK) for piece in self.fitting):
+                    fitting.setdefault(piece[:end], (-1, 0.0))
+                fitting[piece] = (i, model.get_score(i))
+        if len(self.bytes) < 256 or any("\n" in piece or BLANK in piece.lstrip(BLANK) for piece in fitting):
             raise ValueError(f"{path}: needs byte pieces, and blanks at the start of pieces only")
         # A character without a piece is spelled in bytes, which costs more than any piece.
-        self.unknown = min(hit[1] for hit in self.fitting.values() if hit and hit[1] > -1e8) - 10
+        self.unknown = min(score for i, score in fitting.values() if i >= 0 and score > -1e8) - 10
+        # Pieces and their beginnings form a tree; a key is a node of it and the character that comes next.
+        node = {"": 0} | {text: i for i, text in enumerate(fitting, 1)}
+        keys = np.array([node[text[:-1]] << 21 | ord(text[-1]) for text in fitting])
+        order = np.argsort(keys)
+        self.keys, self.nodes = keys[order], order + 1
+        self.piece_at = np.array([-1, *(i for i, _ in fitting.values())])
+        self.score_at = np.array([0.0, *(score for _, score in fitting.values())])
         self.sizes = np.array([len(text) for text in self.text])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(self.text), np.uint8)
 
-    def n_best(self, word: str, n: int = N_BEST) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations (fewer if there are no more) as score and piece ids."""
-        size, fitting = len(word), self.fitting
-        best, back = [0.0] + [-1e300] * size, [None] * (size + 1)
-        into: list[list[tuple]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            so_far, found = best[start], False
-            for end in range(start + 1, size + 1):
-                hit = fitting.get(word[start:end], 0)
-                if hit:
-                    edge = (start, *hit)
-                elif hit == 0:
-                    if found or end > start + 1:
-                        break
-                    edge = (start, tuple(self.bytes[b] for b in word[start].encode()), self.unknown)
-                else:
-                    continue
-                found = found or end == start + 1
-                into[end].append(edge)
-                if so_far + edge[2] > best[end]:
-                    best[end], back[end] = so_far + edge[2], edge
-            if not found and not any(edge[0] == start for edge in into[start + 1]):
-                edge = (start, tuple(self.bytes[b] for b in word[start].encode()), self.unknown)
-                into[start + 1].append(edge)
-                if so_far + edge[2] > best[start + 1]:
-                    best[start + 1], back[start + 1] = so_far + edge[2], edge
-        # Entries: priority (negative), tie-break, position, score of the pieces from there on, the pieces.
-        results, heap, made = [], [(-best[size], 0, size, 0.0, ())], 0
-        while heap and len(results) < n:
-            priority, _, at, behind, pieces = heappop(heap)
-            while at:
-                chosen = back[at]
-                wanted = n - len(results) - 1
-                if wanted > 0:
-                    for edge in into[at]:
-                        score = behind + edge[2]
-                        cost = -(best[edge[0]] + score)
-                        # With one more result wanted, only what beats the next one in line can be it.
-                        if edge is not chosen and (wanted > 1 or not heap or cost < heap[0][0]):
-                            made += 1
-                            heappush(heap, (cost, made, edge[0], score, edge[1] + pieces))
-                at, behind, pieces = chosen[0], behind + chosen[2], chosen[1] + pieces
-            results.append((-priority, pieces))
-        return results
+    def _fitting(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First character, length, piece and score of every piece that fits, the longest first.
+
+        ``left`` counts the characters from each one to the end of its word. Piece -1 is a character spelled in bytes.
+        """
+        at, node, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
+        spelled = np.ones(len(chars), bool)
+        while len(at):
+            keys = node << 21 | chars[at + length]
+            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[place] == keys
+            at, node, length = at[known], self.nodes[place[known]], length + 1
+            whole = self.piece_at[node] >= 0
+            found.append((at[whole], np.full(whole.sum(), length), self.piece_at[node[whole]], self.score_at[node[whole]]))
+            if length == 1:
+                spelled[at[whole]] = False
+            more = left[at] > length
+            at, node = at[more], node[more]
+        spelled = np.flatnonzero(spelled)
+        found.insert(0, (spelled, np.ones(len(spelled), np.int64), np.full(len(spelled), -1), np.full(len(spelled), self.unknown)))
+        return tuple(np.concatenate(column) for column in zip(*found[::-1]))
+
+    def _lattice(self, chars: np.ndarray, sizes: np.ndarray) -> Lattice:
+        """All words' lattices with the best score up to every node (Viterbi), one character further at each step."""
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        last = np.cumsum(sizes + 1) - 1
+        first = last - sizes
+        at, length, piece, score = self._fitting(chars, last[word] - word - np.arange(len(chars)))
+        start = at + word[at]
+        end, depth = start + length, start + length - first[word[at]]
+        order = np.argsort(depth * (len(chars) + len(sizes) + 1) + end, kind="stable")
+        start, end, depth, piece, score = start[order], end[order], depth[order], piece[order], score[order]
+        groups = np.flatnonzero(np.diff(end, prepend=-1))
+        edges = np.append(groups, len(end))
+        low, high = np.zeros((2, len(chars) + len(sizes)), np.int64)
+        low[end[groups]], high[end[groups]] = groups, edges[1:]
+        best, back = np.zeros(len(low)), np.zeros(len(low), np.int64)
+        steps = np.searchsorted(depth[groups], np.arange(1, sizes.max(initial=0) + 2)).tolist()
+        for a, b in zip(steps, steps[1:]):
+            here = slice(edges[a], edges[b])
+            scores = best[start[here]] + score[here]
+            top = np.maximum.reduceat(scores, groups[a:b] - edges[a])
+            best[end[groups[a:b]]] = top
+            # Of equal scores the longest last piece counts: it comes first, so it is written last.
+            equal = np.flatnonzero(scores == np.repeat(top, np.diff(edges[a:b + 1])))[::-1] + edges[a]
+            back[end[equal]] = equal
+        return Lattice(first, last, start, piece, score, (low, high), best, back)
+
+    def n_best(self, words: list[str], n: int = N_BEST) -> Segmentations:
+        """The ``n`` best segmentations of each word, fewer if there are no more.
+
+        All words are searched at once: in each round, every word takes its best open entry and follows the
+        best way back to its start. Each piece passed over on that way opens an entry.
+        """
+        chars, sizes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64), np.array([len(w) for w in words], np.int64)
+        net = self._lattice(chars, sizes)
+        scores, heads = np.full((n, len(words)), -np.inf), np.full((n, len(words)), -1)
+        # Pieces taken, each with the number of the one that follows it in its word (-1: none).
+        taken, following, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        # Open entries: score of the whole word, word, piece, the one that follows it, score from the piece on.
+        entries = [np.zeros(0), *np.zeros((3, 0), np.int64), np.zeros(0)]
+        word, at, after, behind = np.arange(len(words)), net.last, np.full(len(words), -1), np.zeros(len(words))
+        scores[:1] = net.best[net.last]
+        for rank in range(n):
+            opened = [entries]
+            while True:
+                done = at == net.first[word]
+                heads[rank, word[done]] = after[done]
+                word, at, after, behind = (column[~done] for column in (word, at, after, behind))
+                if not len(word):
+                    break
+                chosen = net.back[at]
+                if rank + 1 < n:
+                    low, size = net.into[0][at], (net.into[1] - net.into[0])[at]
+                    edge, owner = _spans(low, size), np.repeat(np.arange(len(at)), size)
+                    other = edge != chosen[owner]
+                    edge, owner = edge[other], owner[other]
+                    score = behind[owner] + net.score[edge]
+                    opened.append([net.best[net.start[edge]] + score, word[owner], edge, after[owner], score])
+                taken.append(chosen)
+                following.append(after)
+                after, count = count + np.arange(len(chosen)), count + len(chosen)
+                at, behind = net.start[chosen], behind + net.score[chosen]
+            if rank + 1 < n:
+                entries = [np.concatenate(column) for column in zip(*opened)]
+                order = np.lexsort((-entries[0], entries[1]))
+                entries = [column[order] for column in entries]
+                leading = np.diff(entries[1], prepend=-1) > 0
+                score, word, edge, after, behind = (column[leading] for column in entries)
+                entries = [column[~leading] for column in entries]
+                scores[rank + 1, word] = score
+                taken.append(edge)
+                following.append(after)
+                after, count, at = count + np.arange(len(edge)), count + len(edge), net.start[edge]
+        taken, following = np.concatenate(taken), np.concatenate(following)
+        ids, bounds = zip(*(self._spelled(net, chars, taken, following, head) for head in heads))
+        return Segmentations(scores, list(ids), list(bounds))
+
+    def _spelled(self, net: Lattice, chars: np.ndarray, taken: np.ndarray, following: np.ndarray,
+                 head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word's pieces from ``head`` on, and each word's bounds in them."""
+        word = np.flatnonzero(head >= 0)
+        at, words, edges = head[word], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        while len(word):
+            words.append(word)
+            edges.append(taken[at])
+            at = following[at]
+            word, at = word[at >= 0], at[at >= 0]
+        words, edges = np.concatenate(words), np.concatenate(edges)
+        order = np.argsort(words, kind="stable")
+        words, edges = words[order], edges[order]
+        ids, sizes = net.piece[edges], np.ones(len(edges), np.int64)
+        in_bytes = np.flatnonzero(ids < 0)
+        if len(in_bytes):
+            spelled = [[self.bytes[b] for b in chr(c).encode()] for c in chars[net.start[edges[in_bytes]] - words[in_bytes]].tolist()]
+            sizes[in_bytes] = [len(s) for s in spelled]
+            ids = np.repeat(ids, sizes)
+            ids[ids < 0] = [i for s in spelled for i in s]
+        return ids, np.concatenate([[0], np.cumsum(np.bincount(words, sizes, len(head)).astype(np.int64))])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of consecutive runs of ids: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
         sizes = self.sizes[ids]
         places = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.data[np.repeat(self.starts[ids] - places[:-1], sizes) + np.arange(places[-1])].tobytes()
+        data = self.data[_spans(self.starts[ids], sizes)].tobytes()
         edges = places[bounds].tolist()
         return [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(edges, edges[1:])]
 
@@ -132,34 +252,28 @@ def _others(gaps: list[tuple[float, int, int]], n: int) -> list[tuple[float, lis
     return ways[1:]
 
 
-def _encoded(texts: list[str], model: PieceVocabulary, n: int, known: dict | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
-    """Ids of all texts, each text's bounds, score and other segmentations, and the decoded texts.
-
-    ``known`` keeps the segmentations of this block's repeated words for the next block.
-    """
+def _encoded(texts: list[str], model: PieceVocabulary, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
+    """Ids of all texts, each text's bounds, score and other segmentations, and the decoded texts."""
     chains = [_CHAINED.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
-    bounds = np.concatenate([[0], np.cumsum([len(chain) for chain in chains])])
-    words = pa.array([word for chain in chains for word in chain], pa.string()).dictionary_encode()
-    distinct, index = words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False)
-    known = {} if known is None else known
-    found = [known.get(word) or model.n_best(word, n) for word in distinct]
-    known.clear()
-    known.update((distinct[i], found[i]) for i in np.flatnonzero(np.bincount(index, minlength=len(distinct)) > 1))
-    sizes = np.array([len(ways[0][1]) for ways in found], np.int64)
-    flat = np.array([i for ways in found for i in ways[0][1]], np.int32)
-    places = np.concatenate([[0], np.cumsum(sizes[index])]) if len(index) else np.zeros(1, np.int64)
-    ids = flat[np.repeat((np.cumsum(sizes) - sizes)[index] - places[:-1], sizes[index]) + np.arange(places[-1])] if len(index) else flat
-    scores = np.concatenate([[0.0], np.cumsum(np.array([ways[0][0] for ways in found])[index])]) if len(index) else np.zeros(1)
-    gap = np.array([ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf for ways in found])
+    bounds = np.cumsum([0, *map(len, chains)])
+    words = pa.array(chain.from_iterable(chains), pa.string()).dictionary_encode()
+    index, found = words.indices.to_numpy(zero_copy_only=False), model.n_best(words.dictionary.to_pylist(), n)
+    sizes = np.diff(found.bounds[0])[index]
+    places = np.concatenate([[0], np.cumsum(sizes)])
+    ids = found.ids[0][_spans(found.bounds[0][index], sizes)]
+    scores = np.concatenate([[0.0], np.cumsum(found.scores[0][index])])
+    # How much each other choice for a word loses; infinite if there is none.
+    lost = found.scores[0] - found.scores[1:]
     others = []
-    for low, high in zip(bounds, bounds[1:]):
-        losses = gap[index[low:high]]
-        near = np.argpartition(losses, n - 2)[: n - 1] if 1 < n <= len(losses) else np.arange(len(losses) if n > 1 else 0)
-        gaps = [(found[index[low + w]][0][0] - way[0], int(w), choice) for w in near
-                for choice, way in enumerate(found[index[low + w]]) if choice]
+    for low, high in zip(bounds.tolist(), bounds[1:].tolist()):
+        near = range(0)
+        if n > 1:
+            losses = lost[0][index[low:high]]
+            near = np.argpartition(losses, n - 2)[: n - 1].tolist() if n <= len(losses) else range(len(losses))
+        gaps = [(loss, w, choice) for w in near for choice, loss in enumerate(lost[:, index[low + w]].tolist(), 1) if loss < np.inf]
         others.append([
             {"loss": loss, "changes": [
-                {"at": int(places[low + w] - places[low]), "n_replaced": int(sizes[index[low + w]]), "ids": found[index[low + w]][c][1]}
+                {"at": int(places[low + w] - places[low]), "n_replaced": int(sizes[low + w]), "ids": found.pieces(index[low + w], c)}
                 for w, c in sorted(changes)]}
             for loss, changes in _others(gaps, n)])
     return ids, places[bounds], scores[bounds[1:]] - scores[bounds[:-1]], others, model.decode(ids, places[bounds])
@@ -177,14 +291,14 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n
     """
     ship_package(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name)), {}
+        model = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         for batch in batches:
             column = pc.fill_null(batch.column("text"), "")
             size, first = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)), 0
             while first < len(batch):
                 last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + _BLOCK_BYTES, "right")))
                 texts = column[first:last].to_pylist()
-                ids, bounds, scores, others, decoded = _encoded(texts, model, n, known)
+                ids, bounds, scores, others, decoded = _encoded(texts, model, n)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[first:last], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
                     pa.array(np.diff(bounds).astype(np.int32)), pa.array(scores), pa.array([a == b for a, b in zip(texts, decoded)], pa.bool_()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 
 from shopstream.llm import (components, decontamination, language_id, main_text, piece_segmentation, quality_classifier,
                             quality_rules, rank_bpe, simhash, substring_dedup, url_filter)
@@ -131,18 +133,24 @@ def test_token_counts_equal_the_library():
 
 
 def test_piece_segmentations_are_the_best_and_decode(docs):
-    model = piece_segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], piece_segmentation.VOCABULARY))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_segmentation.VOCABULARY)
+    model, library = piece_segmentation.vocabulary(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    plain = [i for i in range(library.get_piece_size()) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
+    fitting = {library.id_to_piece(i): library.get_score(i) for i in plain}
 
     def every(word: str) -> list[float]:
         if not word:
             return [0.0]
-        hits = [(end, model.fitting[word[:end]][1]) for end in range(1, len(word) + 1) if model.fitting.get(word[:end])]
+        hits = [(end, fitting[word[:end]]) for end in range(1, len(word) + 1) if word[:end] in fitting]
         if not any(end == 1 for end, _ in hits):
             hits.append((1, model.unknown))
         return [score + rest for end, score in hits for rest in every(word[end:])]
 
-    for word in ("▁therein", "▁aé日x", "ooooo", "▁", "\n\n"):
-        assert [score for score, _ in model.n_best(word, 5)] == pytest.approx(sorted(every(word), reverse=True)[:5])
+    words = ["▁therein", "▁aé日x", "ooooo", "▁", "\n\n", "ሴ"]
+    found = model.n_best(words, 5)
+    for i, word in enumerate(words):
+        scores = found.scores[:, i]
+        assert scores[scores > -math.inf].tolist() == pytest.approx(sorted(every(word), reverse=True)[:5])
     rows = piece_segmentation.encode(docs)
     assert all(row.exact for row in rows.collect())
     assert {row.doc_id: row.text for row in piece_segmentation.decode(rows).collect()} == {i: text or "" for i, text in _texts()}
