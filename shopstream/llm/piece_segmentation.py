@@ -48,7 +48,7 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Lattice:
     """The pieces that fit into each of many words: edges between nodes, one node before each character and one at the end.
 
-    ``into`` bounds every node's incoming edges, which lie together.
+    ``ways`` holds the best edges into every node, best first (-1: no more).
     """
 
     first: np.ndarray
@@ -56,9 +56,8 @@ class Lattice:
     start: np.ndarray
     piece: np.ndarray
     score: np.ndarray
-    into: tuple[np.ndarray, np.ndarray]
     best: np.ndarray
-    back: np.ndarray
+    ways: np.ndarray
 
 
 @dataclass
@@ -128,7 +127,7 @@ class PieceVocabulary:
         found.insert(0, (spelled, np.ones(len(spelled), np.int64), np.full(len(spelled), -1), np.full(len(spelled), self.unknown)))
         return tuple(np.concatenate(column) for column in zip(*found[::-1]))
 
-    def _lattice(self, chars: np.ndarray, sizes: np.ndarray) -> Lattice:
+    def _lattice(self, chars: np.ndarray, sizes: np.ndarray, n: int) -> Lattice:
         """All words' lattices with the best score up to every node (Viterbi), one character further at each step."""
         word = np.repeat(np.arange(len(sizes)), sizes)
         last = np.cumsum(sizes + 1) - 1
@@ -140,28 +139,28 @@ class PieceVocabulary:
         start, end, depth, piece, score = start[order], end[order], depth[order], piece[order], score[order]
         groups = np.flatnonzero(np.diff(end, prepend=-1))
         edges = np.append(groups, len(end))
-        low, high = np.zeros((2, len(chars) + len(sizes)), np.int64)
-        low[end[groups]], high[end[groups]] = groups, edges[1:]
-        best, back = np.zeros(len(low)), np.zeros(len(low), np.int64)
+        best = np.zeros(len(chars) + len(sizes))
         steps = np.searchsorted(depth[groups], np.arange(1, sizes.max(initial=0) + 2)).tolist()
         for a, b in zip(steps, steps[1:]):
             here = slice(edges[a], edges[b])
-            scores = best[start[here]] + score[here]
-            top = np.maximum.reduceat(scores, groups[a:b] - edges[a])
-            best[end[groups[a:b]]] = top
+            best[end[groups[a:b]]] = np.maximum.reduceat(best[start[here]] + score[here], groups[a:b] - edges[a])
+        through, ways = best[start] + score, np.full((n, len(best)), -1)
+        for way in ways if len(groups) else ():
+            top = np.repeat(np.maximum.reduceat(through, groups), np.diff(edges))
             # Of equal scores the longest last piece counts: it comes first, so it is written last.
-            equal = np.flatnonzero(scores == np.repeat(top, np.diff(edges[a:b + 1])))[::-1] + edges[a]
-            back[end[equal]] = equal
-        return Lattice(first, last, start, piece, score, (low, high), best, back)
+            equal = np.flatnonzero((through == top) & (top > -np.inf))[::-1]
+            way[end[equal]] = equal
+            through[way[way >= 0]] = -np.inf
+        return Lattice(first, last, start, piece, score, best, ways)
 
     def n_best(self, words: list[str], n: int = N_BEST) -> Segmentations:
         """The ``n`` best segmentations of each word, fewer if there are no more.
 
         All words are searched at once: in each round, every word takes its best open entry and follows the
-        best way back to its start. Each piece passed over on that way opens an entry.
+        best way back to its start. The next-best pieces passed over on that way open entries.
         """
         chars, sizes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64), np.array([len(w) for w in words], np.int64)
-        net = self._lattice(chars, sizes)
+        net = self._lattice(chars, sizes, n)
         scores, heads = np.full((n, len(words)), -np.inf), np.full((n, len(words)), -1)
         # Pieces taken, each with the number of the one that follows it in its word (-1: none).
         taken, following, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
@@ -177,14 +176,14 @@ class PieceVocabulary:
                 word, at, after, behind = (column[~done] for column in (word, at, after, behind))
                 if not len(word):
                     break
-                chosen = net.back[at]
-                if rank + 1 < n:
-                    low, size = net.into[0][at], (net.into[1] - net.into[0])[at]
-                    edge, owner = _spans(low, size), np.repeat(np.arange(len(at)), size)
-                    other = edge != chosen[owner]
-                    edge, owner = edge[other], owner[other]
-                    score = behind[owner] + net.score[edge]
-                    opened.append([net.best[net.start[edge]] + score, word[owner], edge, after[owner], score])
+                # With so many results still wanted, no more of a node's other edges can be part of them.
+                for way in net.ways[1:n - rank]:
+                    edge = way[at]
+                    there = edge >= 0
+                    edge = edge[there]
+                    score = behind[there] + net.score[edge]
+                    opened.append([net.best[net.start[edge]] + score, word[there], edge, after[there], score])
+                chosen = net.ways[0][at]
                 taken.append(chosen)
                 following.append(after)
                 after, count = count + np.arange(len(chosen)), count + len(chosen)
