@@ -14,12 +14,10 @@ those of its words.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import nsmallest
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +26,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm import text_arrays as ta
 from shopstream.llm.workers import ship_package
 from shopstream.session import table_path
 
 VOCABULARY = "piece_bpe_32k.model"
 N_BEST = 2
 BLANK = "▁"
-_CHAINED = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n+")
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -251,11 +249,32 @@ def _others(gaps: list[tuple[float, int, int]], n: int) -> list[tuple[float, lis
     return ways[1:]
 
 
-def _encoded(texts: list[str], model: PieceVocabulary, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that chain up to the texts, each with the blanks before it, and each text's bounds in them.
+
+    Blanks before a line feed or the end, and line feeds, are words of their own.
+    """
+    marked = pc.replace_substring(texts.cast(pa.large_string()), " ", BLANK)
+    before, between = pa.scalar(BLANK, pa.large_string()), pa.scalar("", pa.large_string())
+    marked = pc.if_else(pc.equal(pc.binary_length(marked), 0), marked, pc.binary_join_element_wise(before, marked, between))
+    data, offsets = ta.utf8(marked)
+    first, second, third = BLANK.encode()
+    blank, feed = np.zeros(len(data), bool), data == ord("\n")
+    at = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+    for i in range(3):
+        blank[at + i] = True
+    begins = np.ones(len(data), bool)
+    begins[1:] = (blank[1:] & ~blank[:-1]) | (feed[1:] != feed[:-1])
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(begins)
+    buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.searchsorted(starts, offsets)
+
+
+def _encoded(texts: pa.Array, model: PieceVocabulary, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
     """Ids of all texts, each text's bounds, score and other segmentations, and the decoded texts."""
-    chains = [_CHAINED.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
-    bounds = np.cumsum([0, *map(len, chains)])
-    words = pa.array(chain.from_iterable(chains), pa.string()).dictionary_encode()
+    words, bounds = _words(texts)
+    words = words.dictionary_encode()
     index, found = words.indices.to_numpy(zero_copy_only=False), model.n_best(words.dictionary.to_pylist(), n)
     sizes = np.diff(found.bounds[0])[index]
     places = np.concatenate([[0], np.cumsum(sizes)])
@@ -296,11 +315,11 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n
             size, first = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)), 0
             while first < len(batch):
                 last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + _BLOCK_BYTES, "right")))
-                texts = column[first:last].to_pylist()
+                texts = column[first:last]
                 ids, bounds, scores, others, decoded = _encoded(texts, model, n)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[first:last], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
-                    pa.array(np.diff(bounds).astype(np.int32)), pa.array(scores), pa.array([a == b for a, b in zip(texts, decoded)], pa.bool_()),
+                    pa.array(np.diff(bounds).astype(np.int32)), pa.array(scores), pa.array([a == b for a, b in zip(texts.to_pylist(), decoded)], pa.bool_()),
                     pa.array(others, kinds)], ["doc_id", "ids", "n_pieces", "score", "exact", "others"])
                 first = last
 
