@@ -7,11 +7,11 @@ on; the words under the pointer are the embedding. Two texts that differ by a fe
 fall back into step, so their embeddings agree in most places.
 
 Bit-sampling LSH compares a few sampled places of the embedding. A walk starts at every word of
-every document, and at every word of every benchmark item that leaves room for a whole walk, so
+every document, and at every word of every benchmark item from which it stays inside the item, so
 an edited item is found through any stretch that was left alone. Several repetitions, each with its own
-random bits and places, reach the recall aimed at; their number follows from the share of edited
-items that one repetition finds, measured on the items themselves. Every candidate is then
-checked by exact edit distance against an item-sized window.
+random bits and places, reach the recall aimed at. Short items have the fewest such stretches, so the
+number of repetitions is measured on items cut to the least length of their class. Every candidate is
+then checked by exact edit distance against an item-sized window.
 """
 
 from __future__ import annotations
@@ -34,8 +34,11 @@ from shopstream.session import table_path
 EDITS = 0.2
 RECALL = 0.95
 SAMPLED = 8
-# Steps of a walk, for items of at least so many words; shorter items are not matched.
-WALKS = (5, 9, 14)
+# For items of at least so many words: steps of a walk, and the fewest words that it must pass, as
+# common phrases fill shorter ones. Shorter items are not matched.
+WALKS = {5: (5, 2), 10: (7, 3), 15: (9, 4)}
+# Edited items on which the number of repetitions is measured, and the most repetitions.
+TRIALS, MOST_REPETITIONS = 1000, 30
 # Items are sent to every executor in tables of at most this many, about 50 MB each.
 ITEMS_AT_ONCE = 20_000
 SEED = 20_240_607
@@ -51,8 +54,8 @@ class Table:
     filters: list[np.ndarray]
 
 
-def _sampled(words: np.ndarray, steps: int, repetition: int) -> np.ndarray:
-    """The sampled places of the walk that starts at each word, as one hash."""
+def _sampled(words: np.ndarray, steps: int, repetition: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled places of the walk that starts at each word, as one hash, and the walk's last word."""
     random = np.random.default_rng([SEED, steps, repetition])
     # The last step is always sampled: walks that got far tell most.
     places = {steps - 1, *random.choice(steps - 1, min(SAMPLED, steps) - 1, replace=False).tolist()}
@@ -65,8 +68,16 @@ def _sampled(words: np.ndarray, steps: int, repetition: int) -> np.ndarray:
         if step in places:
             key = (key ^ padded[at]) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
-        at += ((moves >> np.uint64(step)) & np.uint64(1)).astype(np.int8)[at]
-    return key
+        if step < steps - 1:
+            at += ((moves >> np.uint64(step)) & np.uint64(1)).astype(np.int8)[at]
+    return key, at
+
+
+def _item_walks(words: np.ndarray, steps: int, passed: int, repetition: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the walks that stay inside an item and pass at least ``passed`` words."""
+    keys, last = _sampled(words, steps, repetition)
+    starts = np.flatnonzero((last < len(words)) & (last - np.arange(len(words)) >= passed - 1))
+    return keys[starts], starts
 
 
 def _hashes(texts: pa.Array) -> Iterator[tuple[ta.Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,29 +99,31 @@ def _edited(words: np.ndarray, count: int, random: np.random.Generator) -> np.nd
     return np.array(out, np.uint64)
 
 
-def _repetitions(items: list[np.ndarray], steps: int, edits: float, recall: float) -> int:
-    """How many repetitions find ``recall`` of the items after as many edits as are allowed."""
-    random, found, tried = np.random.default_rng(SEED), 0, 0
-    for words in items[:500]:
-        changed = _edited(words, allowed(len(words), edits), random)
-        whole, other = _sampled(words, steps, 0)[: len(words) - steps + 1], _sampled(changed, steps, 0)
-        found += bool(np.isin(whole, other).any())
-        tried += 1
-    missed = min(max(1 - found / tried, 0.01), 0.9)
-    return max(2, math.ceil(math.log(1 - recall) / math.log(missed)))
+def _repetitions(items: list[np.ndarray], shortest: int, steps: int, passed: int, edits: float, recall: float) -> int:
+    """How many repetitions find ``recall`` of the items, cut to ``shortest`` words, after as many edits as are allowed."""
+    random = np.random.default_rng(SEED)
+    whole = [items[i % len(items)][:shortest] for i in range(TRIALS)]
+    # Rounded up: no longer item of the class may have a greater share of its words edited.
+    missed = [(words, _edited(words, math.ceil(edits * shortest), random)) for words in whole]
+    for repetition in range(MOST_REPETITIONS):
+        missed = [(words, changed) for words, changed in missed if not np.isin(
+            _item_walks(words, steps, passed, repetition)[0], _sampled(changed, steps, repetition)[0]).any()]
+        if repetition and len(missed) <= (1 - recall) * TRIALS:
+            break
+    return repetition + 1
 
 
 def _tables(items: list[np.ndarray], edits: float, recall: float) -> list[Table]:
     tables = []
-    for low, high in zip(WALKS, (*WALKS[1:], 1 << 62)):
+    for (low, (steps, passed)), high in zip(WALKS.items(), (*list(WALKS)[1:], 1 << 62)):
         chosen = [i for i, words in enumerate(items) if low <= len(words) < high]
         if not chosen:
             continue
-        table = Table(low, [], [], [])
-        for repetition in range(_repetitions([items[i] for i in chosen], low, edits, recall)):
-            keys = [_sampled(items[i], low, repetition)[: len(items[i]) - low + 1] for i in chosen]
-            places = np.concatenate([np.stack([np.full(len(k), i), np.arange(len(k))], 1) for i, k in zip(chosen, keys)])
-            keys = np.concatenate(keys)
+        table = Table(steps, [], [], [])
+        for repetition in range(_repetitions([items[i] for i in chosen], low, steps, passed, edits, recall)):
+            walks = [_item_walks(items[i], steps, passed, repetition) for i in chosen]
+            places = np.concatenate([np.stack([np.full(len(starts), i), starts], 1) for i, (_, starts) in zip(chosen, walks)])
+            keys = np.concatenate([keys for keys, _ in walks])
             order = np.argsort(keys, kind="stable")
             present = np.zeros(1 << 20, bool)
             present[keys >> np.uint64(44)] = True
@@ -126,7 +139,7 @@ def _candidates(words: np.ndarray, tables: list[Table]) -> np.ndarray:
     rows = [np.zeros((0, 2), np.int64)]
     for table in tables:
         for repetition, (keys, places, present) in enumerate(zip(table.keys, table.places, table.filters)):
-            sampled = _sampled(words, table.steps, repetition)
+            sampled, _ = _sampled(words, table.steps, repetition)
             at = np.flatnonzero(present[sampled >> np.uint64(44)])
             low, high = np.searchsorted(keys, sampled[at]), np.searchsorted(keys, sampled[at], "right")
             count = high - low

@@ -109,6 +109,26 @@ def test_edited_benchmark_items_are_found_and_cut(spark):
     assert all(len(left[i].split()) <= 75 for i, _ in found)
 
 
+@pytest.mark.parametrize("length", [5, 9, 10, 14, 15, 19, 20, 40])
+def test_edited_items_of_every_length_are_found(length):
+    draw = np.random.default_rng(length)
+    word = lambda: "w%x" % draw.integers(1 << 40)
+    items = [[word() for _ in range(length)] for _ in range(300)]
+    texts = []
+    for item in items:
+        changed = list(item)
+        for at in draw.choice(length, decontamination.allowed(length), replace=False):
+            changed[at] = word()
+        texts.append(" ".join([word() for _ in range(12)] + changed + [word() for _ in range(12)]))
+    # Long items in the same benchmark, which are easy to find, must not lower the effort for short ones.
+    longer = [[word() for _ in range(60)] for _ in range(300)]
+    hashes = [words for *_, bounds, all_words in decontamination._hashes(pa.array([" ".join(item) for item in items + longer]))
+              for words in np.split(all_words, bounds[1:-1])]
+    tables = decontamination._tables(hashes, decontamination.EDITS, decontamination.RECALL)
+    found = {row for row, item, *_ in decontamination._matches(pa.array(texts), hashes, tables, decontamination.EDITS) if row == item}
+    assert len(found) >= 0.93 * len(items)
+
+
 def test_quality_counts(docs):
     for row in quality_rules.measure(docs).collect():
         text = dict(_texts())[row.doc_id] or ""
