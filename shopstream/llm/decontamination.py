@@ -134,18 +134,22 @@ def _tables(items: list[np.ndarray], edits: float, recall: float) -> list[Table]
     return tables
 
 
-def _candidates(words: np.ndarray, tables: list[Table]) -> np.ndarray:
-    """Rows ``item, first word``: where an item may begin, by any repetition."""
-    rows = [np.zeros((0, 2), np.int64)]
+def _candidates(words: np.ndarray, bounds: np.ndarray, tables: list[Table]) -> np.ndarray:
+    """Rows ``item, text, first word``: where an item may begin, by any repetition.
+
+    The text is the one that holds the whole walk. An item whose first words are missing may begin before it.
+    """
+    rows = [np.zeros((0, 3), np.int64)]
     for table in tables:
         for repetition, (keys, places, present) in enumerate(zip(table.keys, table.places, table.filters)):
-            sampled, _ = _sampled(words, table.steps, repetition)
+            sampled, last = _sampled(words, table.steps, repetition)
             at = np.flatnonzero(present[sampled >> np.uint64(44)])
+            at = at[last[at] < bounds[np.searchsorted(bounds, at, "right")]]
             low, high = np.searchsorted(keys, sampled[at]), np.searchsorted(keys, sampled[at], "right")
             count = high - low
             at = np.repeat(at, count)
             hit = places[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))]
-            rows.append(np.stack([hit[:, 0], at - hit[:, 1]], 1))
+            rows.append(np.stack([hit[:, 0], np.searchsorted(bounds, at, "right") - 1, at - hit[:, 1]], 1))
     return np.unique(np.concatenate(rows), axis=0)
 
 
@@ -193,21 +197,17 @@ def _matches(texts: pa.Array, items: list[np.ndarray], tables: list[Table], edit
     lists: dict[int, list[int]] = {}
     for block, starts, ends, bounds, words in _hashes(texts):
         done: dict[tuple[int, int], int] = {}
-        for item, begin in _candidates(words, tables).tolist():
+        for item, row, begin in _candidates(words, bounds, tables).tolist():
             slack = allowed(len(items[item]), edits)
-            # The start of a walk lies in the text, however far the item itself reaches out of it.
-            inside = min(max(begin, 0), len(words) - 1) if begin >= 0 else 0
-            row = int(np.searchsorted(bounds, inside, "right")) - 1
-            for row in {row, min(row + 1, len(block) - 1)}:
-                low, high = max(begin - slack, bounds[row], done.get((row, item), 0)), min(begin + len(items[item]) + slack, bounds[row + 1])
-                if high - low < len(items[item]) - slack:
-                    continue
-                pattern = lists.setdefault(item, items[item].tolist())
-                distance, first, end = best_match(pattern, words[low:high].tolist())
-                if distance <= slack:
-                    done[row, item] = low + end
-                    yield (block.first + row, item, distance,
-                           int(starts[low + first] - block.offsets[row]), int(ends[low + end - 1] - block.offsets[row]))
+            low, high = max(begin - slack, bounds[row], done.get((row, item), 0)), min(begin + len(items[item]) + slack, bounds[row + 1])
+            if high - low < len(items[item]) - slack:
+                continue
+            pattern = lists.setdefault(item, items[item].tolist())
+            distance, first, end = best_match(pattern, words[low:high].tolist())
+            if distance <= slack:
+                done[row, item] = low + end
+                yield (block.first + row, item, distance,
+                       int(starts[low + first] - block.offsets[row]), int(ends[low + end - 1] - block.offsets[row]))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = RECALL) -> DataFrame:

@@ -129,6 +129,16 @@ def test_edited_items_of_every_length_are_found(length):
     assert len(found) >= 0.93 * len(items)
 
 
+def test_items_without_their_first_words_are_found_beside_any_text():
+    item = [f"w{i}" for i in range(30)]
+    (*_, hashes), = decontamination._hashes(pa.array([" ".join(item)]))
+    tables = decontamination._tables([hashes], decontamination.EDITS, decontamination.RECALL)
+    quote = " ".join(item[5:] + ["and", "more"])
+    for texts in ([quote], ["", "a", "b", "", quote], ["a", None, quote, "b"], ["a b c d e f g h", quote], [" ".join(item[:5]), quote]):
+        found = list(decontamination._matches(pa.array(texts), [hashes], tables, decontamination.EDITS))
+        assert found == [(texts.index(quote), 0, 5, 0, len(quote) - len(" and more"))]
+
+
 def test_quality_counts(docs):
     for row in quality_rules.measure(docs).collect():
         text = dict(_texts())[row.doc_id] or ""
