@@ -109,7 +109,17 @@ def block_classifier() -> Node:
     return learn_tree(table[:, :-1], table[:, -1])
 
 
-def _zone(name: str, attributes: str, around: int) -> int:
+def _names_article(value: str) -> bool:
+    """Whether class, id or role names tell of the article, as ``post`` or ``content-sidebar-wrap`` do, but not ``post-comments``."""
+    for name in value.lower().split():
+        parts = re.findall("[a-z]+", name)
+        known = [part for part in parts if part in ASIDE_NAMES or part in ARTICLE_NAMES]
+        if known and known[0] in ARTICLE_NAMES and parts[-1] not in ASIDE_NAMES:
+            return True
+    return False
+
+
+def _zone(name: str, attributes: str, around: int, open_elements: list[tuple[str, int]]) -> int:
     if around == _ASIDE:
         return _ASIDE
     if name in ASIDE_ELEMENTS:
@@ -120,7 +130,11 @@ def _zone(name: str, attributes: str, around: int) -> int:
             return _ASIDE
         names = {part for value in _NAMED.findall(attributes) for part in re.split(r"[^a-z]+", value.lower())}
         if names & ASIDE_NAMES and name not in ("html", "body"):
-            return _ASIDE
+            if any(_names_article(value.strip("\"'")) for value in _NAMED.findall(attributes)):
+                # A frame around the article and something beside it: the elements inside tell them apart.
+                return _ARTICLE if name in ARTICLE_ELEMENTS else around
+            # An article inside another is a reader's comment or a pointer to a further article.
+            return _ARTICLE if name in ARTICLE_ELEMENTS and all(outer != "article" for outer, _ in open_elements) else _ASIDE
         if names & ARTICLE_NAMES:
             return _ARTICLE
     return _ARTICLE if name in ARTICLE_ELEMENTS else around
@@ -158,8 +172,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if name in EMPTY:
             continue
         if not markup[2]:
+            inner = _zone(name, markup[4], zone, open_elements)
             open_elements.append((name, zone))
-            inner = _zone(name, markup[4], zone)
             if inner != zone:
                 close_block()
                 zone = inner

@@ -198,6 +198,16 @@ def test_urls_are_judged_by_the_longest_rule(spark):
         7: ("casino-win.example.org", "", None, "block"), 8: ("", "", None, "allow"), 9: ("", "", None, "allow"), 10: ("h", "", None, "allow")}
 
 
+def test_frames_named_after_side_parts_keep_their_article():
+    long = "some words of an ordinary sentence that goes on for a while " * 3
+    aside = f"<div class=sidebar><p>{long}</div><div class='post-comments'><p>{long}</div>"
+    for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<article class='post comments-open'>", "</article>"),
+                       ("<main><article class=has-comments>", "</article></main>"), ("<div id=main class='no-sidebar'>", "</div>")):
+        assert main_text.main_texts([f"{start}<p>{long}</p>{aside}{end}"]) == [long.strip()]
+    comment = f"<article class=comment><p>{long}</article>"
+    assert main_text.main_texts([f"<article><p>{long}</p>{comment}</article>"]) == [long.strip()]
+
+
 def test_main_text_of_pages():
     long = "some words of an ordinary sentence that goes on for a while " * 3
     pages = [None, "", f"<nav><a href=/>Home</a></nav><article><h1>A &amp; b</h1><p>x <b>y</b>z<br>{long}<p>Short.</article><footer>f</footer>",
