@@ -155,7 +155,8 @@ def _sample(docs: DataFrame) -> list:
     if not counts:
         return []
     share = F.create_map(*(F.lit(x) for lang, count in counts.items() for x in (lang, min(1.0, SAMPLE / count))))[F.col("lang")]
-    drawn = docs.where(F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(1_000_003)) < share * 1_000_003)
+    # With the id in the hash, copies of a text are drawn one by one.
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(SEED)), F.lit(1_000_003)) < share * 1_000_003)
     at = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 4000, F.lit(1)))
     return drawn.select(F.substring("text", at.cast("int"), F.lit(4000)).alias("text"), "lang").collect()
 

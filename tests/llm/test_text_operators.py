@@ -216,6 +216,12 @@ def test_main_text_of_pages():
     assert main_text.main_texts(pages)[:4] == ["", "", f"A & b\nx yz {long.strip()}\nShort.", long.strip()]
 
 
+def test_copies_of_a_text_are_drawn_one_by_one(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat('text ', id % 20) AS text", "'en' AS lang")
+    drawn = language_id._sample(docs)
+    assert 300 < len(drawn) < 500 and len({row.text for row in drawn}) == 20
+
+
 def test_models_learn_from_known_documents(spark):
     draw = random.Random(1)
     rows, labels = [], []
