@@ -35,6 +35,17 @@ def blocked_sites() -> list[str]:
     return [f"{site}.{domain}/" for site in BLOCKED_SITES for domain in DOMAINS]
 
 
+def read_sites(spark: SparkSession, path: str) -> Iterator[str]:
+    """The entries of a text file, or a folder of them, with a host or a host and path prefix on each line.
+
+    Hosts are lower-cased; blank lines and lines that begin with ``#`` are left out.
+    """
+    for row in spark.read.text(path).toLocalIterator():
+        host, _, prefix = row.value.strip().partition("/")
+        if host and not host.startswith("#"):
+            yield f"{host.lower()}/{prefix}"
+
+
 class DigestTable:
     """A file of sorted 64-bit keys with their strings, mapped into memory.
 
@@ -136,7 +147,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str])
     return parts.mapInArrow(run, parts.select("*").schema.add("rule", "string").add("verdict", "string"))
 
 
-def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which pages may be used, judged by their URL."""
+def page_url_verdicts(spark: SparkSession, sf_dir: str, sites: str | None = None) -> DataFrame:
+    """Which pages may be used, judged by their URL.
+
+    ``sites``, or else the environment variable ``BLOCKED_SITES``, names a file of blocked sites as ``read_sites``
+    takes it. Without either, a short built-in list of examples holds.
+    """
     pages = spark.read.parquet(table_path(sf_dir, "pages")).select("page_id", "url")
-    return judge_urls(pages, RULES, blocked_sites()).drop("url")
+    sites = sites or os.environ.get("BLOCKED_SITES")
+    return judge_urls(pages, RULES, read_sites(spark, sites) if sites else blocked_sites()).drop("url")

@@ -198,6 +198,14 @@ def test_urls_are_judged_by_the_longest_rule(spark):
         7: ("casino-win.example.org", "", None, "block"), 8: ("", "", None, "allow"), 9: ("", "", None, "allow"), 10: ("h", "", None, "allow")}
 
 
+def test_blocked_sites_come_from_a_file(spark, tmp_path):
+    (tmp_path / "sites.txt").write_text("# made up for this test\nBad-Site.net\n\nhost.org/Ads/\n")
+    urls = ["http://www.bad-site.net", "http://host.org/Ads/1", "http://host.org/", "http://casino-win.example.org/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = url_filter.page_url_verdicts(spark, str(tmp_path), str(tmp_path / "sites.txt")).collect()
+    assert {row.page_id: row.verdict for row in got} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
+
+
 def test_frames_named_after_side_parts_keep_their_article():
     long = "some words of an ordinary sentence that goes on for a while " * 3
     aside = f"<div class=sidebar><p>{long}</div><div class='post-comments'><p>{long}</div>"
