@@ -22,20 +22,25 @@ MAX_REPEATED_PERCENT = 50
 MIN_CHARS = 200
 MIN_COMMON_WORDS = 100
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.34
+MAX_WORD_DISTANCE = 0.28
 
 # Every character is spelled out: Java tests such a set with one look-up, but ranges one by one.
 BLANKS = r"\x20\x09\x0A\x0B\x0C\x0D"
 SPACE = f"[{BLANKS}]+"
 # Character classes, with the share of each in running prose.
 CHARACTER_CLASSES = {"ABCDEFGHIJKLMNOPQRSTUVWXYZ": 0.03, "0123456789": 0.01, "#*$%&|<>{}=_^~\\\\\\[\\]": 0.001, "!": 0.002}
-# The most frequent words of each language and their share of all words in running prose.
+# The most frequent words of each language, with how many of 1,000 words each makes up in good texts.
 COMMON_WORDS = {
-    "en": (("the", "of", "and", "a", "to", "in", "is", "it", "that", "was", "for", "on", "are", "with", "as", "be", "at", "by", "this", "from"), 0.32),
-    "de": (("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im", "dem", "nicht", "ein", "eine", "als"), 0.30),
-    "fr": (("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par", "sur", "au", "pas", "il"), 0.33),
-    "es": (("de", "la", "que", "el", "en", "y", "a", "los", "del", "se", "las", "por", "un", "para", "con", "no", "una", "su", "es", "al"), 0.36),
+    "en": dict(the=50.3, of=26.2, a=12.7, to=15.5, it=7.2, that=8.5, was=6.2, on=6.0, are=4.2, by=4.3, at=3.8, be=4.5, this=4.1)
+          | {"and": 21.2, "in": 10.8, "is": 9.6, "for": 7.1, "with": 5.4, "as": 4.8, "from": 3.3},
+    "de": dict(der=50.0, die=26.1, und=21.1, den=13.4, von=10.6, zu=9.1, das=8.8, mit=7.4, sich=7.0, des=5.9, auf=5.9, für=5.5, ist=4.7,
+               im=4.5, dem=4.3, nicht=3.8, ein=4.1, eine=4.2, als=3.2) | {"in": 15.4},
+    "fr": dict(de=50.8, la=27.3, le=20.0, et=15.5, les=12.9, des=11.1, en=9.8, un=8.8, du=7.1, une=6.6, que=6.0, est=5.8, pour=5.9,
+               qui=4.6, dans=4.7, par=4.0, sur=4.0, au=4.0, pas=4.0),
+    "es": dict(de=50.8, la=26.4, que=20.2, el=15.1, en=13.2, y=10.5, los=9.8, se=8.4, las=7.3, por=6.3, un=6.2, para=4.4, con=5.2,
+               no=5.1, una=4.6, su=4.3, es=3.8, al=4.1) | {"del": 7.0},
 }
+EVERY_COMMON_WORD = sorted({word for words in COMMON_WORDS.values() for word in words})
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -52,8 +57,23 @@ def jensen_shannon(shares: list[Column], reference: list[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def _number_of(words: str, chosen: tuple[str, ...]) -> Column:
-    return F.size(F.filter(words, lambda word: word.isin(*chosen)))
+def _code(word: str) -> str:
+    return chr(33 + EVERY_COMMON_WORD.index(word))
+
+
+def _word_distance(codes: Column, n_words: Column, usual: dict[str, float]) -> Column:
+    """Jensen-Shannon distance of a text's words from a language's, with a bin for each common word and one for the rest.
+
+    ``codes`` has one character for each common word in the text: characters are counted faster than words.
+    """
+    def part(p: Column, q: Column) -> Column:
+        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0) + q * F.log2(2 * q / (p + q))
+    share = lambda others: (F.length(codes) - F.length(others)) / n_words
+    bins = F.array(*(F.struct(F.lit(_code(word)).alias("code"), F.lit(per_mille / 1000).alias("usual")) for word, per_mille in usual.items()))
+    words = F.aggregate(bins, F.lit(0.0), lambda total, x: total + _let(
+        share(F.replace(codes, x["code"], F.lit(""))), lambda p: part(p, x["usual"])))
+    rest = _let(1 - share(F.translate(codes, "".join(map(_code, usual)), "")), lambda p: part(p, F.lit(1 - sum(usual.values()) / 1000)))
+    return F.sqrt(F.greatest((words + rest) / 2, F.lit(0.0)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -96,21 +116,20 @@ def measure(docs: DataFrame) -> DataFrame:
         # White space and the characters of a class; in prose that leaves little to count in.
         F.regexp_replace(text, f"[^{BLANKS}{''.join(CHARACTER_CLASSES)}]+", "").alias("_spaced"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
-    every = {word for common, _ in COMMON_WORDS.values() for word in common}
     rows = rows.select("*", F.regexp_replace("_spaced", SPACE, "").alias("_marks"),
-                       F.filter("_words", lambda word: word.isin(*sorted(every))).alias("_frequent"))
+                       F.array_join(F.transform(
+                           F.filter("_words", lambda word: word.isin(*EVERY_COMMON_WORD)),
+                           lambda word: F.char(F.array_position(F.lit(EVERY_COMMON_WORD), word) + 32)), "").alias("_common"))
     count = lambda chars: (F.length("_marks") - F.length(F.regexp_replace("_marks", f"[{chars}]+", ""))).cast("long")
     rows = rows.select(
         "*", F.size("_words").cast("long").alias("n_words"),
         (F.col("_length") - F.length("_spaced") + F.length("_marks")).cast("long").alias("word_chars"),
         count("#*$%&|<>").alias("n_symbols"), _repeated_words(F.col("_words")).alias("n_repeat_words"),
-        F.array(*(count(c) for c in CHARACTER_CLASSES)).alias("_classes"),
-        F.array(*(_number_of("_frequent", common) for common, _ in COMMON_WORDS.values())).alias("_common"))
+        F.array(*(count(c) for c in CHARACTER_CLASSES)).alias("_classes"))
     classes = [F.col("_classes")[i] / F.col("word_chars") for i in range(len(CHARACTER_CLASSES))]
     ordinary = list(CHARACTER_CLASSES.values())
     characters = jensen_shannon([*classes, 1 - sum(classes[1:], classes[0])], [*ordinary, 1 - sum(ordinary)])
-    shares = [F.col("_common")[i] / F.col("n_words") for i in range(len(COMMON_WORDS))]
-    common = [jensen_shannon([share, 1 - share], [usual, 1 - usual]) for share, (_, usual) in zip(shares, COMMON_WORDS.values())]
+    common = [_word_distance(F.col("_common"), F.col("n_words"), usual) for usual in COMMON_WORDS.values()]
     rows = rows.select(
         "*", ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
         F.when(F.col("word_chars") >= MIN_CHARS, characters).alias("character_distance"),

@@ -152,6 +152,24 @@ def test_quality_counts(docs):
     assert quality_rules.keep_good_documents(docs).columns == docs.columns
 
 
+def test_each_common_word_has_its_own_share(spark):
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choices("ka lo mi dor van".split(), k=4))
+    usual = quality_rules.COMMON_WORDS["en"]
+    prose = draw.choices([*usual, None], [*usual.values(), 1000 - sum(usual.values())], k=400)
+    texts = [" ".join(x or word() for x in prose), " ".join("the" if i % 3 == 0 else word() for i in range(400))]
+    rows = quality_rules.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.kept for row in rows} == {0: True, 1: False}
+    for row in rows:
+        distances = []
+        for usual in quality_rules.COMMON_WORDS.values():
+            shares = [texts[row.doc_id].split().count(x) / 400 for x in usual]
+            p, q = np.array([*shares, 1 - sum(shares)]), np.array([*usual.values(), 1000 - sum(usual.values())]) / 1000
+            middle = (p + q) / 2
+            distances.append(math.sqrt((np.sum(p[p > 0] * np.log2((p / middle)[p > 0])) + np.sum(q * np.log2(q / middle))) / 2))
+        assert row.word_distance == pytest.approx(min(distances))
+
+
 def test_token_counts_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], rank_bpe.VOCABULARY)
