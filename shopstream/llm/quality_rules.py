@@ -40,6 +40,9 @@ COMMON_WORDS = {
     "es": dict(de=50.8, la=26.4, que=20.2, el=15.1, en=13.2, y=10.5, los=9.8, se=8.4, las=7.3, por=6.3, un=6.2, para=4.4, con=5.2,
                no=5.1, una=4.6, su=4.3, es=3.8, al=4.1) | {"del": 7.0},
 }
+# The letters of these languages. A text with more than this percentage of others is in none of them.
+ALPHABET = "a-zA-ZäöüßÄÖÜàâæçéèêëîïôœùûÿÀÂÆÇÉÈÊËÎÏÔŒÙÛŸñáíóúÑÁÍÓÚªº"
+MAX_OTHER_LETTERS_PERCENT = 2
 EVERY_COMMON_WORD = sorted({word for words in COMMON_WORDS.values() for word in words})
 
 
@@ -135,7 +138,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.when(F.col("word_chars") >= MIN_CHARS, characters).alias("character_distance"),
         F.when(F.col("n_words") >= MIN_COMMON_WORDS, F.least(*common)).alias("word_distance"))
     far = (F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False))
-           | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)))
+           | F.when(F.col("word_distance") > MAX_WORD_DISTANCE, 100 * F.length(F.regexp_replace(text, f"[\\P{{L}}{ALPHABET}]+", ""))
+                    <= MAX_OTHER_LETTERS_PERCENT * F.col("word_chars")).otherwise(F.lit(False)))
     rows = rows.withColumn("kept", ~F.col("base_failed") & ~far)
     # A generator of one row: a filter on the verdict stays above it. Moved below, as the optimizer
     # would, it would repeat all the work once for every use of a count.

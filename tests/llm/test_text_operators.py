@@ -170,6 +170,13 @@ def test_each_common_word_has_its_own_share(spark):
         assert row.word_distance == pytest.approx(min(distances))
 
 
+def test_prose_in_other_alphabets_is_kept(spark):
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(150)) for letters in ("абвгдежиклмно", "αβγδεζηθικλμν", "abcdefghijklm")]
+    rows = quality_rules.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.kept for row in rows} == {0: True, 1: True, 2: False}
+
+
 def test_token_counts_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], rank_bpe.VOCABULARY)
