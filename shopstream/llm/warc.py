@@ -99,14 +99,17 @@ class _ShardFiles:
 def shard_bounds(sizes: DataFrame) -> np.ndarray:
     """The smallest page id of every shard but the first, from ``page_id, bytes`` of all pages.
 
-    Shards are balanced over the pages with the smallest hashes of their ids, a sample that is the same in every run.
+    Shards are balanced over a sample of about ``SAMPLED_PAGES`` ids, chosen by their hashes and so the same in every run.
     """
     sizes = sizes.where("page_id is not null")
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    rows, total = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     shards = -(-total // min(max(total // SHARDS, SHARD_BYTES[0]), SHARD_BYTES[1]))
     if shards < 2:
         return np.zeros(0, np.int64)
-    sample = sizes.orderBy(F.xxhash64("page_id"), "page_id", "bytes").limit(SAMPLED_PAGES).toPandas().sort_values("page_id")
+    drawn = F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < int((1 << 40) * min(1, SAMPLED_PAGES / rows))
+    sample = sizes.where(drawn).groupBy("page_id").agg(F.sum("bytes").alias("bytes")).toPandas().sort_values("page_id")
+    if sample.empty:
+        return np.zeros(0, np.int64)
     up_to = sample["bytes"].to_numpy().cumsum()
     return np.unique(sample["page_id"].to_numpy()[np.searchsorted(up_to, up_to[-1] * np.arange(1, shards) / shards)])
 
