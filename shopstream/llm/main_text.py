@@ -2,8 +2,8 @@
 
 A page is cut into flat blocks of text at its block elements. Each block is described by its own and
 its neighbours' word count and link density, and by whether the markup around it names a
-purpose (navigation, advert, comments; or the article). A decision tree learned from a small
-table of labelled blocks tells main text from the rest.
+purpose (navigation, advert, comments; or the article). A decision tree learned from the blocks of a few
+labelled pages tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -44,27 +44,53 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden
 _PLAIN, _ARTICLE, _ASIDE = 0, 1, 2
 
 FEATURES = ("zone", "words", "link density", "words before", "link density before", "words after", "link density after")
-# Labelled blocks: the features above and 1 for main text. Zone 1 lies in an element named as the article,
-# 2 in one named as something beside it, 0 in neither. A missing neighbour has no words.
-LABELLED = (
-    (1, 9, 0.0, 0, 0.0, 40, 0.0, 1), (1, 1, 0.0, 35, 0.0, 60, 0.0, 1), (1, 52, 0.0, 9, 0.0, 31, 0.1, 1), (1, 4, 0.0, 3, 1.0, 0, 0.0, 1),
-    (1, 2, 0.0, 0, 0.0, 0, 0.0, 1), (1, 120, 0.05, 60, 0.0, 2, 0.0, 1), (1, 25, 0.3, 80, 0.0, 70, 0.0, 1), (1, 7, 1.0, 50, 0.0, 45, 0.0, 1),
-    (1, 3, 0.0, 4, 0.0, 5, 0.0, 1), (1, 14, 0.0, 12, 0.0, 3, 0.0, 1),
-    (2, 6, 1.0, 0, 0.0, 5, 1.0, 0), (2, 1, 1.0, 1, 1.0, 1, 1.0, 0), (2, 14, 0.0, 1, 1.0, 9, 0.0, 0), (2, 45, 0.0, 80, 0.0, 50, 0.0, 0),
-    (2, 110, 0.0, 60, 0.0, 70, 0.0, 0), (2, 3, 0.0, 90, 0.0, 0, 0.0, 0), (2, 22, 0.2, 40, 0.0, 6, 1.0, 0), (2, 9, 0.0, 0, 0.0, 40, 0.0, 0),
-    (2, 5, 0.0, 3, 0.0, 4, 0.0, 0), (2, 30, 0.1, 2, 1.0, 2, 1.0, 0),
-    (0, 60, 0.0, 45, 0.0, 70, 0.0, 1), (0, 85, 0.08, 6, 0.0, 50, 0.0, 1), (0, 35, 0.0, 2, 1.0, 66, 0.0, 1), (0, 28, 0.0, 55, 0.0, 3, 1.0, 1),
-    (0, 18, 0.0, 40, 0.0, 35, 0.0, 1), (0, 8, 0.0, 60, 0.0, 52, 0.0, 1), (0, 6, 0.0, 3, 1.0, 48, 0.0, 1), (0, 10, 0.0, 0, 0.0, 75, 0.0, 1),
-    (0, 140, 0.2, 0, 0.0, 0, 0.0, 1), (0, 24, 0.0, 0, 0.0, 0, 0.0, 1), (0, 20, 0.1, 25, 0.0, 21, 0.0, 1), (0, 5, 0.0, 30, 0.0, 28, 0.0, 1),
-    (0, 1, 0.0, 45, 0.0, 50, 0.0, 1), (0, 2, 0.0, 31, 0.0, 34, 0.0, 1), (0, 3, 0.0, 24, 0.0, 90, 0.0, 1),
-    (0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 12, 0.9, 2, 1.0, 14, 0.8, 0), (0, 40, 0.85, 3, 1.0, 5, 1.0, 0),
-    (0, 4, 0.0, 2, 1.0, 3, 1.0, 0), (0, 7, 0.0, 5, 1.0, 0, 0.0, 0), (0, 9, 0.4, 4, 0.0, 2, 1.0, 0), (0, 3, 0.5, 70, 0.0, 2, 1.0, 0),
-    (0, 16, 0.6, 20, 0.5, 18, 0.7, 0), (0, 6, 1.0, 60, 0.0, 5, 1.0, 0), (0, 5, 0.0, 4, 0.0, 6, 0.0, 0), (0, 2, 0.0, 0, 0.0, 2, 1.0, 0),
-    (0, 2, 0.0, 12, 0.0, 0, 0.0, 0), (0, 3, 0.0, 60, 0.0, 0, 0.0, 0), (0, 6, 0.0, 25, 0.1, 0, 0.0, 0),
-    (0, 3, 1.0, 2, 1.0, 55, 0.0, 0), (0, 8, 0.0, 3, 0.5, 4, 1.0, 0),
+# Labelled pages, their blocks in order. A block's letter tells its zone: a lies in an element named as the article, s in
+# one named as something beside it. Then come its words, after a slash those inside links, and a star for main text.
+LABELLED_PAGES = (
+    # News: menu, crumbs, headline, paragraphs, a pointer to another story, tags, related stories, footer.
+    "s1/1 s1/1 s2/2 s1/1 s3/3 a11* a38* a65* a52/4* a9/9* a71* a33* s2/2 s1/1 s9/9 s11/11 s8/8 s2/2 s1/1 s7",
+    "s1/1 s1/1 s1/1 s12 a8* a4* a90* a120/3* a45* a18* s1/1 s1/1 s6/6 s14",
+    # One paragraph or two between menu and links.
+    "s1/1 s2/2 s1/1 a64* s1/1 s2/2 s1/1", "s2/2 s1/1 a26* s3/3 s1/1", "a30* s1/1 s1/1", "a180/9* s2/2 s1/1 s1/1", "s1/1 a7* a48* s1/1 s1/1 s1/1",
+    "a23* a62* a60* s1/1 s1/1 s1/1 s26 s1/1 s2/2",
+    # Nothing after the article, or nothing but it.
+    "s1/1 a5* a30* a9*", "s2/2 s1/1 a3* a25*", "a4* a2*", "a12*", "a1*", "s1/1 s6 a8* a36* a1*", "a31* a6*", "s7 a2* a3*",
+    # Lists of links inside the article.
+    "s1/1 s1/1 a6* a61* a2/2 a3/3 a2/2 a60* a66* s1/1 s1/1", "a5* a3/3 a4/4 a3/3 a80* a5* a55* a4* a70* s5", "a65* a1/1 a1/1 a1/1 a65* a65*",
+    # Headlines and lines that are links.
+    "s1/1 s1/1 a8/8* a55* a70* s2/2 s1/1", "a5/5* a24* a61* a12/12* a44* s1/1", "s1/1 a11/11* a90*", "s3/3 a7/7* a3* a48* a6/6* a52* a9/8* a75* s1/1 s2/2",
+    # Blog: a long menu, short and long paragraphs, notes, comments.
+    "s4/4 s1/1 s1/1 s1/1 s1/1 s1/1 a5* a3* a14* a29* a3* a41/7* a1* a77* a16* s2 s31 s2 s58 s2 s12 s1/1 s6",
+    # Recipe and reference: many short blocks.
+    "s1/1 s1/1 a4* a22* a2* a3* a4* a3* a5* a2* a31* a27* a35* s2/2 s2/2 s4",
+    "s2/2 s3/3 s1/1 a2* a17* a6* a9* a2* a12/2* a44* a3* a50/10* s1/1 s3/3 s6/1",
+    # Notices, forms and adverts around it.
+    "s24/1 s1/1 s1/1 s1/1 s9 a12* a57* s8 a49* a83* s15 s3 s1/1 s27 s1/1 s1/1", "s30 s1/1 a40* a40* s45 s110 s3/3", "s5 s6 a3* a2* s4 s70 s28 s1/1 s1/1",
+    "s1/1 s1/1 s4 s27 s1/1 s2/2 s1/1", "s1/1 s1/1 s3 s2/2 s2/2 s5",
 )
 
 
+def labelled_blocks() -> np.ndarray:
+    """The features and label of every block of the labelled pages, with their zones and, as if nothing were named, without.
+
+    Without names, text beside the article is left out if it is as long as a paragraph: nothing tells it apart.
+    """
+    rows = []
+    for page in LABELLED_PAGES:
+        blocks = [(_ARTICLE if kind == "a" else _ASIDE, int(words), int(linked or 0) / int(words), star == "*")
+                  for kind, words, linked, star in re.findall(r"([as])(\d+)(?:/(\d+))?(\*?)", page)]
+        around = [(0, 0.0), *((words, density) for _, words, density, _ in blocks), (0, 0.0)]
+        for i, (zone, words, density, main) in enumerate(blocks):
+            features = [words, density, *around[i], *around[i + 2], main]
+            rows.append([zone, *features])
+            if main or words < 12 or density > 0.5:
+                rows.append([_PLAIN, *features])
+    return np.array(rows, float)
+
+
+SMALLEST_SPLIT = 6
+
+
 @dataclass
 class Node:
     """A split (``feature`` below or equal to ``limit`` goes left) or, without children, a decision."""
@@ -85,9 +111,9 @@ class Node:
 
 
 def learn_tree(features: np.ndarray, labels: np.ndarray) -> Node:
-    """A decision tree grown by Gini impurity until its leaves are pure."""
+    """A decision tree grown by Gini impurity until its leaves are pure or hold less than ``SMALLEST_SPLIT`` blocks."""
     node = Node(bool(labels.mean() >= 0.5))
-    if labels.min() == labels.max():
+    if labels.min() == labels.max() or len(labels) < SMALLEST_SPLIT:
         return node
     best = None
     for feature in range(features.shape[1]):
@@ -105,7 +131,7 @@ def learn_tree(features: np.ndarray, labels: np.ndarray) -> Node:
 
 @lru_cache(maxsize=1)
 def block_classifier() -> Node:
-    table = np.array(LABELLED, float)
+    table = labelled_blocks()
     return learn_tree(table[:, :-1], table[:, -1])
 
 

@@ -279,3 +279,41 @@ def test_empty_tables(spark):
                    rank_bpe.count_tokens(docs), piece_segmentation.encode(docs), language_id.identify_languages(docs),
                    quality_classifier.score_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))):
         assert result.count() == 0
+
+
+def _paragraph(words: int) -> str:
+    return f"<p>{' '.join(f'w{i}' for i in range(words))}</p>"
+
+
+LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>k{i}</a></li>" for i in range(5)) + "</ul>"
+
+
+@pytest.mark.parametrize("page, words", [
+    (f"<article>{_paragraph(26)}</article><nav>{LINKS}</nav>", 26), (f"<article>{_paragraph(65)}</article><nav>{LINKS}</nav>", 65),
+    (f"<article>{_paragraph(60) * 3}</article><nav>{LINKS}</nav>", 180), (f"<div>{_paragraph(65)}</div>{LINKS}", 65),
+    (f"<article>{_paragraph(65)}</article><footer>{_paragraph(27)}</footer>{LINKS}", 65),
+    (f"<article>{_paragraph(65)}{LINKS}{_paragraph(65) * 2}</article><nav>{LINKS}</nav>", 195), (f"<article>{_paragraph(3)}</article>", 3),
+    (f"<nav>{LINKS}</nav><article><h1><a href='/'>A linked headline of seven plain words</a></h1>{_paragraph(40)}</article>", 47),
+])
+def test_articles_keep_their_paragraphs_whatever_stands_beside_them(page, words):
+    assert len(main_text.main_texts([page])[0].split()) == words
+
+
+def test_named_parts_decide_for_plain_text():
+    """In elements named as the article all plain text is kept, in those named as side parts none is."""
+    import itertools
+    rows = np.array(list(itertools.product((1, 2), (1, 3, 8, 20, 90), (0, 0.3), (0, 1, 9, 90), (0, 1), (0, 1, 9, 90), (0, 1))), float)
+    assert (main_text.block_classifier().decide(rows) == (rows[:, 0] == 1)).all()
+
+
+def test_articles_are_found_without_telling_names(data_root):
+    """With names taken away and every part a div, word counts and link densities still find the articles."""
+    import pyarrow.parquet as pq
+    pages = [page for page in pq.read_table(os.path.join(data_root, "sf0.01", "pages.parquet")).column("html").to_pylist() if page]
+    bare = [re.sub(r"<(/?)(?:article|main|nav|footer|aside|header|form)\b[^>]*", r"<\1div", re.sub(r"\s(?:class|id|role)=(\"[^\"]*\"|'[^']*'|[^\s>]+)", "", page)) for page in pages]
+    same, given, found = 0, 0, 0
+    for named, unnamed in zip(main_text.main_texts(pages), main_text.main_texts(bare)):
+        named, unnamed = set(named.split("\n")), set(unnamed.split("\n"))
+        size = lambda blocks: sum(len(block.split()) for block in blocks)
+        same, given, found = same + size(named & unnamed), given + size(named), found + size(unnamed)
+    assert same > 0.95 * given and same > 0.95 * found
