@@ -12,9 +12,8 @@ retried micro-batch replaces its own output:
   so a late, older record never overrides a newer one;
 * appended streams (alerts, pairs, enriched purchases) use the file sink, whose
   commit log makes the output exactly-once across restarts;
-* point-in-time enrichment keeps a version log of the dimension stream and
-  enriches each fact micro-batch against it; live, facts wait for the
-  dimension's watermark.
+* point-in-time enrichment holds each live fact in state until the watermark of
+  the stream that it is looked up in has passed its time.
 
 By default a job replays: it lands its tables as file-backed topics in two
 halves of their offsets, runs its queries to the end of the first half
@@ -25,9 +24,9 @@ trigger, the same job runs live (see :class:`Run`).
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -51,6 +50,7 @@ from shopstream.schemas import (
 from shopstream.session import run_dir
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import land_as_log, read_table, read_topic_stream
+from shopstream.streaming.lookup import as_of_stream
 
 DAY = "1 day"
 WEEK = "7 days"
@@ -656,109 +656,67 @@ def customer_table_of_changelog(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- point-in-time enrichment
 
-def _version_log(run: Run, table: str, schema, shape: Callable[[DataFrame], DataFrame],
-                 lateness: str = DAY) -> tuple[str, object]:
-    """Append the change records of a dimension stream to its version log, copies included.
+@dataclass(frozen=True)
+class Enrichment:
+    """Facts of one topic looked up in the history of another topic's rows.
 
-    Returns the log folder and, for a live run, the running query (whose
-    watermark tells how far the dimension is complete).
+    ``changes`` gives the change records with ``key``, the log order, ``opens`` (false where a row is deleted) and
+    ``columns``; ``result`` makes each batch's output from its looked-up facts.
     """
-    log = run.path(f"{table}-versions")
-    stream = run.stream(table, schema).withWatermark("rowtime", lateness).transform(shape)
-    query = run.start(stream.writeStream.outputMode("append").format("parquet").option("path", log)
-                      .option("checkpointLocation", run.path(f"checkpoint_{table}")))
-    return log, query
 
+    fact_topic: str
+    facts: Callable[[Run], DataFrame]
+    fact_key: str
+    change_topic: str
+    changes: Callable[[Run], DataFrame]
+    columns: list[str]
+    result: Callable[[DataFrame], DataFrame]
 
-def _customer_version_log(run: Run) -> tuple[str, object]:
-    return _version_log(run, "customer_cdc", CUSTOMER_CDC, lambda s: _customer_changes(s).select(
-        "key_id", *LOG_ORDER, "is_tombstone", *CUSTOMER_COLUMNS))
 
+def _run_enrichment(run: Run, base_dir: str, job: Enrichment, out: str, lateness: str = DAY) -> None:
+    """Write each batch's looked-up facts to ``out`` under its batch id, so a retried batch replaces its own output.
 
-def _watermark(query) -> dt.datetime | None:
-    """The event-time watermark a running query has reached, if it reported one."""
-    progress = query.lastProgress if query is not None else None
-    mark = ((progress or {}).get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    value = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None if value.timestamp() <= 0 else value
+    Live, one query holds each fact until the changes' watermark has passed its time (see
+    :mod:`shopstream.streaming.lookup`). A replay keeps all changes in a version log first, then looks the facts up
+    there: a watermark bounds lateness, but only a complete log proves that no earlier change is missing.
+    """
+    if run.live:
+        found = as_of_stream(job.facts(run), job.changes(run), job.fact_key, "key", job.columns, lateness)
+        run.start(found.writeStream.option("checkpointLocation", run.path("checkpoint"))
+                  .foreachBatch(changelog_writer(out, job.result)))
+        return
+    log = run.path("versions")
 
+    def store_changes(final: bool) -> None:
+        run.start(job.changes(run).writeStream.format("parquet").option("path", log)
+                  .option("checkpointLocation", run.path("checkpoint_changes")))
 
-def _enrich_batches(run: Run, facts: DataFrame, versions_path: str, enrich, out: str,
-                    dimension=None) -> None:
-    """Run the fact stream; each micro-batch is enriched against the version log as it
-    stands (read afresh per batch) and written under its batch id.
+    def look_up(batch: DataFrame) -> DataFrame:
+        changes = run.spark.read.parquet(log).dropDuplicates(["msg_partition", "msg_offset"])
+        versions = version_history(changes, "key", F.col("opens"), {c: F.col(c) for c in job.columns})
+        return job.result(as_of_join(batch, versions, job.fact_key, "key", "rowtime", job.columns))
 
-    With a live ``dimension`` query, a fact is enriched only once the dimension's
-    watermark has passed the fact's time, so no fact is looked up against a
-    version history that may still change for its time. Facts not yet ready wait
-    in ``pending/batch_id=N`` and join the next batch; a retried batch re-reads the
-    previous batch's pending rows and replaces its own outputs.
-    """
-    spark = run.spark
-    pending = run.path("pending")
+    run.replay(base_dir, [job.change_topic], store_changes)
+    run.replay(base_dir, [job.fact_topic], lambda final: run.start(
+        job.facts(run).writeStream.option("checkpointLocation", run.path("checkpoint_facts"))
+        .foreachBatch(changelog_writer(out, look_up))))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        todo = batch
-        before = read_changelog(spark, os.path.join(pending, f"batch_id={batch_id - 1}"))
-        if before is not None:
-            todo = todo.unionByName(before.select(*batch.columns))
-        todo = todo.persist()
-        try:
-            if dimension is not None:
-                mark = _watermark(dimension)
-                ready = F.lit(False) if mark is None else F.col("rowtime") <= F.lit(mark)
-                todo.where(~ready).write.mode("overwrite").parquet(os.path.join(pending, f"batch_id={batch_id}"))
-                todo = todo.where(ready)
-            versions = spark.read.parquet(versions_path).dropDuplicates(["msg_partition", "msg_offset"])
-            enrich(todo, versions).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-        finally:
-            todo.unpersist()
-    run.start(facts.writeStream.option("checkpointLocation", run.path("checkpoint_facts"))
-              .foreachBatch(write))
-
-
-def _purchases_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    hist = version_history(versions, "key_id", ~F.col("is_tombstone"),
-                           {c: F.col(c) for c in ["first_name", "last_name", "email", "city", "country"]})
-    joined = as_of_join(batch, hist, "customer_id", "key_id", "rowtime",
-                        ["first_name", "last_name", "email", "city", "country"])
-    return joined.select("msg_partition", "msg_offset", "rowtime", "purchase_id",
-                         F.col("total_amount").cast("bigint").alias("total_amount"),
-                         full_name().alias("full_name"), "email", "city", "country")
-
-
-def _run_purchase_enrichment(base_dir: str, run: Run, enrich, out_name: str) -> str:
-    """Keep the customer version log from its stream and enrich purchases against it."""
-    out = run.path(out_name)
-    _run_enrichment(run, base_dir, "customer_cdc", _customer_version_log, "purchases",
-                    lambda: distinct_stream(run.stream("purchases", PURCHASES)), enrich, out)
-    return out
-
-
-def _run_enrichment(run: Run, base_dir: str, dimension_table: str, start_versions, fact_table: str,
-                    facts, enrich, out: str) -> None:
-    """Wire a dimension version log and a fact stream enriched against it.
-
-    Live, both queries run side by side and facts wait for the dimension's
-    watermark. A replay runs the dimension stream over its whole log first (in
-    two parts, resuming from its checkpoint), then the fact stream (also in two
-    parts): a watermark bounds lateness but does not prove that a log cut by
-    offsets holds every earlier change, so the replay only enriches against a
-    complete dimension.
-    """
-    if run.live or not run.landing:
-        versions, dimension = start_versions(run)
-        _enrich_batches(run, facts(), versions, enrich, out, dimension if run.live else None)
-        return
-    logs = {}
 
-    def wire_dimension(final: bool) -> None:
-        logs["versions"], _ = start_versions(run)
-    run.replay(base_dir, [dimension_table], wire_dimension)
-    run.replay(base_dir, [fact_table],
-               lambda final: _enrich_batches(run, facts(), logs["versions"], enrich, out, None))
+def _customer_versions(run: Run) -> DataFrame:
+    return _customer_changes(run.stream("customer_cdc", CUSTOMER_CDC)).select(
+        F.col("key_id").alias("key"), *LOG_ORDER, (~F.col("is_tombstone")).alias("opens"), *CUSTOMER_VALUES)
+
+
+def _enriched_purchase(found: DataFrame) -> DataFrame:
+    return found.select("msg_partition", "msg_offset", "rowtime", "purchase_id",
+                        F.col("total_amount").cast("bigint").alias("total_amount"),
+                        full_name().alias("full_name"), "email", "city", "country")
+
+
+CUSTOMER_VALUES = ["first_name", "last_name", "email", "city", "country"]
+PURCHASES_WITH_CUSTOMER = Enrichment(
+    "purchases", lambda run: distinct_stream(run.stream("purchases", PURCHASES)), "customer_id",
+    "customer_cdc", _customer_versions, CUSTOMER_VALUES, _enriched_purchase)
 
 
 def stream_purchase_enrichment(spark: SparkSession, base_dir: str,
@@ -766,13 +724,13 @@ def stream_purchase_enrichment(spark: SparkSession, base_dir: str,
     """PURCHASE_ENRICHED written as purchases arrive, each with the customer version in
     force at its time, never revised."""
     run = Run(spark, "stream_purchase_enrichment", topics_dir, trigger)
-    out = _run_purchase_enrichment(base_dir, run, _purchases_as_of, "PURCHASE_ENRICHED")
+    out = run.path("PURCHASE_ENRICHED")
+    _run_enrichment(run, base_dir, PURCHASES_WITH_CUSTOMER, out)
     return run.result(lambda: spark.read.parquet(out).drop("batch_id"))
 
 
-def _city_deltas(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    rows = _purchases_as_of(batch, versions)
-    return (rows.groupBy(F.window("rowtime", "30 minutes").alias("w"), "city")
+def _city_deltas(found: DataFrame) -> DataFrame:
+    return (found.groupBy(F.window("rowtime", "30 minutes").alias("w"), "city")
             .agg(F.count(F.lit(1)).alias("purchase_count"))
             .select(F.col("w.start").alias("window_start"), "city", "purchase_count"))
 
@@ -786,7 +744,8 @@ def stream_purchases_per_city(spark: SparkSession, base_dir: str,
     their sum per key; a retried batch replaces its own counts.
     """
     run = Run(spark, "stream_purchases_per_city", topics_dir, trigger)
-    deltas = _run_purchase_enrichment(base_dir, run, _city_deltas, "PURCHASE_COUNT_BY_CITY_PER_30MIN")
+    deltas = run.path("PURCHASE_COUNT_BY_CITY_PER_30MIN")
+    _run_enrichment(run, base_dir, replace(PURCHASES_WITH_CUSTOMER, result=_city_deltas), deltas)
     return run.result(lambda: city_table_of_deltas(spark.read.parquet(deltas)))
 
 
@@ -798,11 +757,13 @@ def city_table_of_deltas(deltas: DataFrame) -> DataFrame:
                          "purchase_count")
 
 
-def _views_as_of(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    hist = version_history(versions, "key_book_id", F.col("op").isin(*UPSERT_OPS),
-                           {"cat_title": F.col("after.title")})
-    joined = as_of_join(batch, hist, "book_id", "key_book_id", "rowtime", ["cat_title"])
-    return joined.groupBy(F.col("cat_title").alias("title")).agg(F.count(F.lit(1)).alias("num_views"))
+VIEWS_WITH_TITLE = Enrichment(
+    "interactions", lambda run: distinct_stream(run.stream("interactions", INTERACTIONS).where(F.col("event") == "view")
+                                                .select(*LOG_ORDER, "book_id")), "book_id",
+    "catalogue_cdc", lambda run: run.stream("catalogue_cdc", CATALOGUE_CDC).select(
+        F.get_json_object("msg_key", "$.bookId").alias("key"), *LOG_ORDER,
+        F.coalesce(F.col("op").isin(*UPSERT_OPS), F.lit(False)).alias("opens"), F.col("after.title").alias("title")),
+    ["title"], lambda found: found.groupBy("title").agg(F.count(F.lit(1)).alias("num_views")))
 
 
 def stream_views_per_title(spark: SparkSession, base_dir: str,
@@ -811,15 +772,7 @@ def stream_views_per_title(spark: SparkSession, base_dir: str,
     version in force at the view time; per-batch counts are summed into the table."""
     run = Run(spark, "stream_views_per_title", topics_dir, trigger)
     out = run.path("views-per-title-deltas")
-
-    def book_versions(r: Run):
-        return _version_log(r, "catalogue_cdc", CATALOGUE_CDC, lambda s: s.select(
-            F.get_json_object("msg_key", "$.bookId").alias("key_book_id"), *LOG_ORDER, "op", "after"))
-
-    def views() -> DataFrame:
-        return distinct_stream(run.stream("interactions", INTERACTIONS).where(F.col("event") == "view")
-                               .select(*LOG_ORDER, "book_id"))
-    _run_enrichment(run, base_dir, "catalogue_cdc", book_versions, "interactions", views, _views_as_of, out)
+    _run_enrichment(run, base_dir, VIEWS_WITH_TITLE, out)
     return run.result(lambda: spark.read.parquet(out).groupBy("title")
                       .agg(F.sum("num_views").cast("bigint").alias("num_views")))
 

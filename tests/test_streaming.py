@@ -71,37 +71,33 @@ def test_late_record_counts_unless_the_watermark_closed_its_window(spark):
     assert counts("10 seconds") == [1, 1, 1]
 
 
-def test_live_enrichment_waits_for_the_customer_stream(spark, odd, tables_dir):
+def test_live_enrichment_releases_purchases_as_customers_arrive(spark, odd, tables_dir):
+    """All purchases land first, then the customers in two steps: what the customers' watermark has passed comes out, without a further purchase."""
+    import datetime as dt
     from shopstream.sources.topics import land_as_log, read_table
     topics = os.path.join(tables_dir, "topics")
 
-    def land(first: int, last: int) -> None:
-        for table in ("customer_cdc", "purchases"):
-            land_as_log(read_table(spark, odd, table), os.path.join(topics, table), 4, first, last)
+    def land(table: str, first: int, last: int) -> None:
+        land_as_log(read_table(spark, odd, table), os.path.join(topics, table), 4, first, last)
 
-    land(0, 1)
+    land("purchases", 0, 3)
+    land("customer_cdc", 0, 2)
+    want = {(r.msg_partition, r.msg_offset): r for r in sales.purchases_with_customer_as_of(spark, odd).collect()}
     run = jobs.stream_purchase_enrichment(spark, odd, topics_dir=topics, trigger="1 second")
+    counts = []
     try:
-        dimension, facts = run.queries
-        for _ in range(2):
-            dimension.processAllAvailable()
-            facts.processAllAvailable()
-        land(2, 3)
-        for _ in range(3):
-            dimension.processAllAvailable()
-            facts.processAllAvailable()
+        for part in range(2):
+            run.queries[0].processAllAvailable()
+            got = {(r.msg_partition, r.msg_offset): r for r in spark.read.parquet(run.path("PURCHASE_ENRICHED")).collect()}
+            mark = dt.datetime.fromisoformat(run.queries[0].lastProgress["eventTime"]["watermark"].rstrip("Z")).replace(tzinfo=None)
+            assert set(got) == {position for position, r in want.items() if r.rowtime <= mark}
+            counts.append(len(got))
+            if part == 0:
+                land("customer_cdc", 3, 3)
     finally:
         run.stop()
-    released = spark.read.parquet(run.path("PURCHASE_ENRICHED")).drop("batch_id")
-    last_pending = max(int(d.split("=")[1]) for d in os.listdir(run.path("pending")) if d.startswith("batch_id="))
-    held = spark.read.parquet(run.path("pending", f"batch_id={last_pending}"))
-    batch = sales.purchases_with_customer_as_of(spark, odd)
-    want = {(r.msg_partition, r.msg_offset): (r.email, r.city) for r in batch.collect()}
-    got = {(r.msg_partition, r.msg_offset): (r.email, r.city) for r in released.collect()}
-    assert all(want[k] == v for k, v in got.items())
-    waiting = {(r.msg_partition, r.msg_offset) for r in held.collect()}
-    assert len(got) > 0 and not (set(got) & waiting)
-    assert set(got) | waiting == set(want)
+    assert 0 < counts[0] < counts[1]
+    assert all((want[k].email, want[k].city, want[k].country) == (r.email, r.city, r.country) for k, r in got.items())
 
 
 def test_live_windowed_counts_match_batch_after_draining(spark, odd, tables_dir):
