@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import CDC_SOURCE_TEXT
+from shopstream.functions.columns import CDC_SOURCE_TEXT, to_json_keep_nulls
 
 UPSERT_OPS = ["r", "c", "u"]
 
@@ -91,16 +91,12 @@ def apply_events(snapshot: DataFrame, events: DataFrame, key: str, columns: list
     return untouched.unionByName(changed)
 
 
-def as_insert_events(rows: DataFrame, key_json: Column, image_columns: list[str], topic: str,
-                     ts_ms: Column, op: str = "r") -> DataFrame:
-    """Wrap table rows as change events (snapshot reads by default) for a change topic.
+def as_insert_events(rows: DataFrame, key: str, key_field: str, topic: str) -> DataFrame:
+    """Table rows as insert events for a change topic: each one's key, and its image with all columns as JSON.
 
-    ``before`` is a null struct of the image type and ``after`` the row's image.
+    ``row_key`` is the key as text and ``msg_key`` the JSON object with the key under ``key_field``.
     """
-    image = F.struct(*[F.col(c) for c in image_columns])
     return rows.select(
-        key_json.alias("msg_key"), F.lit(topic).alias("msg_topic"),
-        F.lit(op).alias("op"), ts_ms.cast("bigint").alias("ts_ms"),
-        F.when(F.lit(False), image).alias("before"),
-        image.alias("after"),
-    )
+        F.lit(topic).alias("msg_topic"), F.col(key).cast("string").alias("row_key"),
+        to_json_keep_nulls(F.col(key).alias(key_field)).alias("msg_key"), F.lit("c").alias("op"),
+        F.lit(None).cast("string").alias("before"), to_json_keep_nulls(*rows.columns).alias("after"))

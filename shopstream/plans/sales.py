@@ -23,6 +23,7 @@ from shopstream.plans.tables import (
 )
 from shopstream.schemas import CUSTOMER_COLUMNS, LOG_ORDER
 from shopstream.sources.sinks import persist, write_bulk_index
+from shopstream.sources.store import stored_table
 from shopstream.sources.topics import distinct_records, read_table
 from shopstream.session import run_dir
 
@@ -31,6 +32,7 @@ ENRICHED_COLUMNS = ["msg_partition", "msg_offset", "rowtime", "purchase_id", "to
 BIG_PURCHASE_THRESHOLD = 30000
 PURCHASE_INDEX = "purchase_enriched"
 ENRICHED_TOPIC = "PURCHASE_ENRICHED"
+CITY_COUNTS_TABLE = "PURCHASE_COUNT_BY_CITY_PER_30MIN"
 
 
 def purchase_records(purchases: DataFrame, placed_only: bool = False) -> DataFrame:
@@ -69,7 +71,16 @@ def purchases_per_city(spark: SparkSession, base_dir: str, placed_only: bool = F
     """Enriched purchase records per city per 30 minutes, persisted as
     PURCHASE_COUNT_BY_CITY_PER_30MIN."""
     counts = per_city_counts(enriched(spark, base_dir, placed_only))
-    return persist(spark, counts, "PURCHASE_COUNT_BY_CITY_PER_30MIN")
+    return persist(spark, counts, CITY_COUNTS_TABLE)
+
+
+def city_peak_half_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's busiest half hour (the earliest on ties), from the stored table PURCHASE_COUNT_BY_CITY_PER_30MIN."""
+    purchases_per_city(spark, base_dir)
+    best = F.struct(-F.col("purchase_count"), F.col("window_start"))
+    return stored_table(spark, CITY_COUNTS_TABLE).groupBy("city").agg(
+        F.min_by("window_start", best).alias("peak_start"), F.max("purchase_count").alias("peak_count"),
+        F.sum("purchase_count").alias("total_count"))
 
 
 def big_purchases(purchases: DataFrame, threshold: int = BIG_PURCHASE_THRESHOLD) -> DataFrame:
@@ -263,6 +274,11 @@ SELECT window_start, {_sql.utc_text('window_start')} AS window_start_text, city,
 FROM (SELECT {_sql.window_start(1800000)} AS window_start, city, count(*) AS purchase_count
       FROM enriched GROUP BY ALL)"""
 
+CITY_PEAK_HALF_HOURS_SQL = f"""WITH counts AS ({PURCHASES_PER_CITY_SQL})
+SELECT city, arg_min(window_start, {{'n': -purchase_count, 'at': window_start}}) AS peak_start, max(purchase_count) AS peak_count,
+       CAST(sum(purchase_count) AS BIGINT) AS total_count
+FROM counts GROUP BY city"""
+
 BIG_PURCHASES_SQL = """
 SELECT msg_partition, msg_offset, rowtime, purchase_id, customer_id, book_ids, packet,
        CAST(total_amount AS BIGINT) AS total_amount

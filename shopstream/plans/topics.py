@@ -123,7 +123,7 @@ def book_changes_flat(cdc: DataFrame) -> DataFrame:
 
 def book_changes_flattened(spark: SparkSession, base_dir: str) -> DataFrame:
     """The book change feed as flat current-row records, written to the book topic."""
-    return persist(spark, book_changes_flat(read_table(spark, base_dir, "catalogue_cdc")), "book")
+    return persist(spark, book_changes_flat(read_table(spark, base_dir, "catalogue_cdc")), "book_changes")
 
 
 def raw_mirror(cdc: DataFrame, pattern: str = "(.*)", replacement: str = "$1-raw") -> DataFrame:

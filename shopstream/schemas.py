@@ -6,7 +6,7 @@ msg_offset, msg_key, rowtime`` next to its payload columns. Money is in cents an
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, FloatType, IntegerType, LongType, StringType, StructField,
+    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -92,21 +92,5 @@ TOPIC_SCHEMAS = {
     "shipments": SHIPMENTS,
 }
 
-# Items of a catalogue export file (one JSON array per file).
-CATALOGUE_ITEM = StructType(_fields(
-    ("id", StringType()),
-    ("volumeInfo", StructType(_fields(
-        ("title", StringType()),
-        ("authors", ArrayType(StringType())),
-        ("categories", ArrayType(StringType())),
-    ))),
-    ("saleInfo", StructType(_fields(
-        ("listPrice", StructType(_fields(
-            ("amount", FloatType()),
-            ("currencyCode", StringType()),
-        ))),
-    ))),
-))
-
-# Items of a customer export file.
-CUSTOMER_ITEM = StructType(_fields(("id", LongType()), *[(c, StringType()) for c in CUSTOMER_COLUMNS]))
+SHOP_BOOK = BOOK_IMAGE
+SHOP_CUSTOMERS = StructType(_fields(("id", LongType()), *[(c, StringType()) for c in CUSTOMER_COLUMNS]))

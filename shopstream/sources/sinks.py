@@ -1,18 +1,16 @@
 """Writing results: tables, append-only topic folders and search documents.
 
-Writers refuse an existing path unless told otherwise. The jobs write into
-folders that are new for their run, or owned by one micro-batch id of the run,
-so a retried batch replaces only its own earlier output.
+Writers refuse an existing path unless told otherwise. Jobs keep their results as named
+tables (:mod:`shopstream.sources.store`) or write into folders that are new for their run, or owned by one
+micro-batch id of the run, so a retried batch replaces only its own earlier output.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.session import run_dir
+from shopstream.sources.store import store_table
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
@@ -25,10 +23,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 
 def persist(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` in a new folder of this run and return the stored rows."""
-    path = os.path.join(run_dir(spark, name), name)
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Store ``df`` as table ``name``, replacing its rows, and return them; later jobs find it with ``stored_table``."""
+    return store_table(df, name)
 
 
 def bulk_index_lines(docs: DataFrame, index_col: str = "index_name", id_col: str = "doc_id",

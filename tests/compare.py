@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["catalogue_cdc", "customer_cdc", "json_exports", "interactions", "purchases", "payments",
-          "shipments"]
+          "shipments", "packet_assignments", "shop_book", "shop_customers"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import random
 from collections import defaultdict
 
 import pandas as pd
@@ -16,7 +18,7 @@ from shopstream.operators.reduce import keyed_fold, keyed_reduce
 from shopstream.operators.sequence import running_sums
 from shopstream.plans import activity, loads, payments, shipping, tables, topics
 from shopstream.schemas import CATALOGUE_CDC, CUSTOMER_COLUMNS
-from shopstream.sources.files import read_avro, write_avro
+from shopstream.sources.files import key_bounds, range_predicates, read_avro, read_key_ranges, write_avro
 from shopstream.sources.topics import read_table
 
 
@@ -145,14 +147,16 @@ def _python_catalogue(exports: pd.DataFrame):
 
 
 def test_catalogue_json_load_matches_python(spark, odd):
-    books, rejects = loads.catalogue_load(read_table(spark, odd, "json_exports"))
+    items = loads.export_items(read_table(spark, odd, "json_exports"))
+    books = loads.catalogue_books(items).drop("export_id", "item_no")
+    rejects = loads.rejected_items(items).where("kind = 'books'")
     want, want_rejects = _python_catalogue(pd.read_parquet(os.path.join(odd, "json_exports.parquet")))
     assert sorted((tuple(r) for r in books.collect()), key=repr) == want
     assert rejects.count() == want_rejects
 
 
 def test_customer_json_load_keeps_text(spark, odd):
-    customers, _ = loads.customer_load(read_table(spark, odd, "json_exports"))
+    customers = loads.export_customers(loads.export_items(read_table(spark, odd, "json_exports")))
     exports = pd.read_parquet(os.path.join(odd, "json_exports.parquet"))
     want = [(i["id"], i.get("first_name"), i.get("zip")) for e in exports[exports["kind"] == "customers"].itertuples()
             for i in json.loads(e.body) if i.get("id") is not None]
@@ -277,18 +281,39 @@ def test_declared_unique_positions_skip_the_dedup_shuffle(spark, odd, tables_dir
     assert counts["declared"] == counts["deduplicated"]
 
 
-def test_outstanding_index_documents_cover_values_and_unpaid(spark, odd):
-    docs = payments.outstanding_index_documents(spark, odd).collect()
-    log = payments.changelog(read_table(spark, odd, "purchases"), read_table(spark, odd, "payments"))
-    unpaid = payments.outstanding_purchases(spark, odd)
-    values = [d for d in docs if d.index_name == "outstanding_amount"]
-    listed = [d for d in docs if d.index_name == "outstanding_purchases"]
-    assert len(values) == log.count() and len(listed) == unpaid.count()
-    assert len({(d.index_name, d.doc_id) for d in docs}) == len(docs)
-    last = max(values, key=lambda d: int(d.doc_id))
-    assert json.loads(last.doc)["AMOUNTOUTSTANDING"] == log.orderBy(F.desc("seq")).first().amount_outstanding
-    assert sum(json.loads(d.doc)["TOTALAMOUNT"] for d in listed) == \
-        payments.outstanding_total(unpaid).first().amount_outstanding
+def test_outstanding_documents_hold_the_unpaid_list_as_a_replay_gives_it(spark, odd):
+    docs = {int(d.doc_id.removeprefix("outstanding-amount+0+")): d for d in payments.outstanding_index_documents(spark, odd).collect()}
+    entries = {(r.purchase_partition, r.purchase_offset): {"purchaseId": r.purchase_id, "customerId": r.customer_id, "bookIds": r.book_ids, "packet": None,
+                                                           "totalAmount": r.total_amount}
+               for r in payments.placed_purchases(read_table(spark, odd, "purchases")).collect()}
+    events = payments.numbered_events(read_table(spark, odd, "purchases"), read_table(spark, odd, "payments")).orderBy("seq").collect()
+    unpaid: list = []
+    for event in events:
+        entry = entries[event.purchase_partition, event.purchase_offset]
+        if event.kind == 0:
+            unpaid.append(entry)
+        elif entry in unpaid:
+            unpaid.remove(entry)
+        doc = docs[event.seq - 1]
+        assert json.loads(doc.doc) == {"amountOutstanding": event.amount_outstanding, "outstandingPaymentPurchases": unpaid,
+                                       "EXTRACT_TS": round(event.event_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)}
+        assert (doc.index_name, doc.extract_ts) == ("outstanding-amount", event.event_time)
+    assert len(docs) == len(events)
+
+
+def test_lists_after_each_change_match_a_replay(spark):
+    """Random changes with equal entries, removals that find nothing, and lists that live through several runs."""
+    draw = random.Random(2)
+    changes = [(seq, draw.choice("aabbcde"), draw.choice((1, 1, -1))) for seq in range(1, 301)]
+    df = spark.createDataFrame(changes, "seq long, entry string, step int").repartition(5)
+    got = {row.seq: row.entries for row in payments.list_after_each(df, payments.list_snapshots(df, 7), 7).collect()}
+    held: list[str] = []
+    for seq, entry, step in changes:
+        if step > 0:
+            held.append(entry)
+        elif entry in held:
+            held.remove(entry)
+        assert got[seq] == held
 
 
 def test_stamped_versions_read_back_as_shipped_purchases(spark, odd):
@@ -302,22 +327,69 @@ def test_stamped_versions_read_back_as_shipped_purchases(spark, odd):
     assert versions.where("version = 'placed'").count() == placed.count()
 
 
-def test_snapshot_events_are_one_read_per_row(spark, odd):
-    events = loads.jdbc_snapshot_events(spark, odd)
-    books = tables.book_table(read_table(spark, odd, "catalogue_cdc")).count()
-    customers = tables.customer_table(read_table(spark, odd, "customer_cdc")).count()
-    rows = events.collect()
-    assert len(rows) == books + customers and {r.op for r in rows} == {"r"}
-    keys = [json.loads(r.msg_key) for r in rows]
-    assert sum("bookId" in k for k in keys) == books and sum("id" in k for k in keys) == customers
-
-
-def test_damaged_export_file_is_rejected_once(spark):
-    # Both files are made up; the second is cut short.
-    item = '{"id": "a", "volumeInfo": {"title": "T"}}'
-    exports = spark.createDataFrame([("books", "good.json", f"[{item}]"), ("books", "cut.json", f"[{item}, {item[:9]}")],
-                                    "kind string, file_name string, body string")
-    from shopstream.plans import loads
-    books, rejects = loads.catalogue_load(exports)
-    assert [row.file_name for row in books.collect()] == ["good.json"]
-    assert [tuple(row) for row in rejects.collect()] == [("cut.json", None, None)]
+@pytest.mark.parametrize("ranges", [1, 7, 100])
+def test_key_ranges_read_every_row_once(spark, odd, ranges):
+    """Text keys, uneven numbers with repeats and nulls, and few keys; the same ranges as SQL conditions give every row to one query."""
+    import duckdb
+    uneven = pd.DataFrame({"k": pd.array([None, None, *range(50), *[7] * 100, *(10 ** i for i in range(3, 18)), -5], "Int64")})
+    quoted = pd.DataFrame({"k": [None, "", "'", "a'b", "a\\b", "Ä", *(f"k{i % 40}" for i in range(300))]})
+    books = pd.read_parquet(os.path.join(odd, "shop_book.parquet"))[["book_id"]].rename(columns={"book_id": "k"})
+    for rows, kind in ((uneven, "long"), (quoted, "string"), (books, "string"), (uneven[:0], "long")):
+        table = spark.createDataFrame([(None if pd.isna(x) else x if isinstance(x, str) else int(x),) for x in rows["k"]], f"k {kind}")
+        bounds = key_bounds(table, "k", ranges)
+        assert len(bounds) < ranges
+        assert sorted(map(str, read_key_ranges(table, "k", bounds).collect())) == sorted(map(str, table.collect()))
+        counts = [len(duckdb.sql(f"SELECT k FROM rows WHERE {condition}").fetchall()) for condition in range_predicates("k", bounds)]
+        assert sum(counts) == len(rows)
+        if len(rows) == len(books):
+            assert max(counts) <= 2 + len(books) / ranges
+    assert loads.jdbc_snapshot_events(spark, odd, ranges).count() == len(books) + len(pd.read_parquet(os.path.join(odd, "shop_customers.parquet")))
+
+
+# Made-up export files, whole and damaged.
+BOOK = '{"id": "a", "volumeInfo": {"title": "T", "authors": []}, "saleInfo": {"listPrice": {"amount": 1.005}}}'
+EXPORTS = [
+    ("books", f'[{BOOK}, {{"id": null, "volumeInfo": {{"title": "x"}}}}, {{"id": "b", "volumeInfo": {{}}}}, {{"id": "", "volumeInfo": {{"title": ""}}}}, 3, null, [1], "s", {BOOK}]',
+     ["", "missing id", "missing title", "", "not an object", "not an object", "not an object", "not an object", ""]),
+    ("books", " [ ] ", []), ("books", f"[{BOOK}", None), ("books", "", None), ("books", BOOK, None), ("books", f"[{BOOK}] x", None), ("books", f"[{BOOK}]]", None),
+    ("books", f"[{BOOK}]}}", None), ("books", f"[{BOOK}], [{BOOK}]", None), ("books", "null", None), ("books", f"[{BOOK}] // end", None),
+    ("customers", '[{"id": 7, "zip": "007", "first_name": " Ä "}, {"first_name": "x"}, {"id": null}]', ["", "missing id", "missing id"]),
+    ("customers", '{"id": 7}', None), ("other", "[", []),
+]
+
+
+def test_every_item_of_an_export_file_is_loaded_or_accounted_for(spark):
+    exports = spark.createDataFrame([(i, kind, f"{i}.json", body) for i, (kind, body, _) in enumerate(EXPORTS)], "export_id long, kind string, file_name string, body string")
+    items = loads.export_items(exports)
+    got = sorted((r.export_id, r.item_no, r.reason) for r in loads.rejected_items(items).collect())
+    want = [(i, n + 1, reason) for i, (_, _, reasons) in enumerate(EXPORTS) for n, reason in enumerate(reasons or []) if reason]
+    assert got == sorted(want + [(i, 0, "damaged file") for i, (_, _, reasons) in enumerate(EXPORTS) if reasons is None])
+    loaded = [(r.export_id, r.item_no) for df in (loads.catalogue_books(items), loads.export_customers(items)) for r in df.collect()]
+    assert sorted(loaded) == [(i, n + 1) for i, (_, _, reasons) in enumerate(EXPORTS) for n, reason in enumerate(reasons or []) if not reason]
+    customer = loads.export_customers(items).first()
+    assert (customer.customer_id, customer.zip, customer.firstname, customer.city) == (7, "007", " Ä ", None)
+    assert {r.price for r in loads.catalogue_books(items).where("item_no in (1, 9)").collect()} == {101}
+
+
+def test_exports_are_published_once_in_order(spark, odd, tables_dir):
+    exports = read_table(spark, odd, "json_exports")
+    first = loads.publish_exports(exports.where("export_id % 2 = 0"), tables_dir, 3).collect()
+    whole = loads.publish_exports(exports, tables_dir, 3).collect()
+    again = loads.publish_exports(exports, tables_dir, 3).collect()
+    assert sorted(map(str, again)) == sorted(map(str, whole)) and set(map(str, first)) < set(map(str, whole))
+    items = loads.export_items(exports)
+    for topic, table, key in (("book", loads.catalogue_books(items), "book_id"), ("customer", loads.export_customers(items), "customer_id")):
+        records = sorted((r for r in whole if r.msg_topic == topic), key=lambda r: (r.msg_partition, r.msg_offset))
+        for partition in range(3):
+            offsets = [r.msg_offset for r in records if r.msg_partition == partition]
+            assert offsets == list(range(len(offsets)))
+        assert len({(r.msg_key, r.msg_partition) for r in records}) == len({r.msg_key for r in records})
+        rows = [r.asDict() for r in table.orderBy(F.col("export_id") % 2, "export_id", "item_no").collect()]
+        want: dict = {}
+        for row in rows:
+            value = {c: v for c, v in row.items() if c not in ("file_name", "export_id", "item_no")}
+            want.setdefault(str(row[key]), []).append(value)
+        got: dict = {}
+        for r in records:
+            got.setdefault(r.msg_key, []).append(json.loads(r.value))
+        assert got == want
