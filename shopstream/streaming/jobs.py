@@ -7,9 +7,8 @@ retried micro-batch replaces its own output:
 * windowed and running aggregates run in update mode; ``foreachBatch`` writes
   each batch's updated rows to a changelog folder named by batch id, and the
   stored table is the last update per key;
-* current-state tables (books, customers) store each batch's latest record per
-  key in the changelog and are read as the latest record per key in log order,
-  so a late, older record never overrides a newer one;
+* current-state tables (books, customers) take each batch in as a merge by key and
+  log order, so a late, older record never overrides a newer one;
 * appended streams (alerts, pairs, enriched purchases) use the file sink, whose
   commit log makes the output exactly-once across restarts;
 * point-in-time enrichment holds each live fact in state until the watermark of
@@ -48,6 +47,7 @@ from shopstream.schemas import (
     CATALOGUE_CDC, CUSTOMER_CDC, CUSTOMER_COLUMNS, INTERACTIONS, LOG_ORDER, PAYMENTS, PURCHASES, SHIPMENTS,
 )
 from shopstream.session import run_dir
+from shopstream.sources.merged import MergedTable
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import land_as_log, read_table, read_topic_stream
 from shopstream.streaming.lookup import as_of_stream
@@ -407,10 +407,12 @@ def stream_outstanding_amount(spark: SparkSession, base_dir: str, lateness: str
                           .option("checkpointLocation", run.path("checkpoint_join")))
         if query is not None:
             query.processAllAvailable()
-        adds = _placed_stream(run, lateness).select("pp", "po", "purchase_time",
+        # A match is as late as its payment, which may come one join window after the purchase.
+        late = f"{lateness} {FIVE_MINUTES_MS // 1000} seconds"
+        adds = _placed_stream(run, late).select("pp", "po", "purchase_time",
                                                     F.col("total_amount").alias("delta"), F.lit("add").alias("kind"))
         schema = "pp int, po bigint, purchase_time timestamp, total_amount bigint"
-        subs = (spark.readStream.schema(schema).parquet(matches_path).withWatermark("purchase_time", lateness)
+        subs = (spark.readStream.schema(schema).parquet(matches_path).withWatermark("purchase_time", late)
                 .select("pp", "po", "purchase_time", (-F.col("total_amount")).alias("delta"),
                         F.lit("match").alias("kind")))
         deltas = adds.unionByName(subs).dropDuplicates(["kind", "pp", "po", "purchase_time"])
@@ -583,40 +585,40 @@ def combined_flow_metrics(per_batch: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- current-state tables
 
-def _latest_in_batch(keys: str, cols: list[str]):
-    def shape(batch: DataFrame) -> DataFrame:
-        return latest_per_key(batch, keys, LOG_ORDER, [*LOG_ORDER, *cols])
-    return shape
+class TableRun(Run):
+    """A run that keeps a current-state table; ``table()`` gives its rows at any time, also while the run is live."""
+
+    def __init__(self, spark: SparkSession, job: str, key: str, rows: Callable[[DataFrame], DataFrame],
+                 topics_dir: str | None = None, trigger: str | None = None):
+        super().__init__(spark, job, topics_dir, trigger)
+        self.stored, self.rows = MergedTable(spark, self.path("table"), key), rows
+
+    def keep(self, changes: DataFrame) -> None:
+        """Merge each batch of a change stream into the table."""
+        self.start(changes.writeStream.option("checkpointLocation", self.path("checkpoint")).foreachBatch(self.stored.merge))
+
+    def table(self) -> DataFrame:
+        return self.rows(self.stored.read())
 
 
 def stream_book_table(spark: SparkSession, base_dir: str,
                       topics_dir: str | None = None, trigger: str | None = None):
     """The current book table kept up to date from the raw book change stream.
 
-    Each micro-batch stores, per book, its latest change record (deletes and
-    tombstones included) in the changelog; the table is the latest record per
-    book over the changelog in log order, without deleted books, and a replay
-    ends by writing it compacted as a table version.
+    Each micro-batch is merged into a stored table (:mod:`shopstream.sources.merged`), which a live run shows with
+    ``table()``. A replay ends by storing its rows as table book.
     """
-    run = Run(spark, "stream_book_table", topics_dir, trigger)
-    log = run.path("book-changelog")
+    run = TableRun(spark, "stream_book_table", "key_book_id", live_books, topics_dir, trigger)
+    run.replay(base_dir, ["catalogue_cdc"], lambda final: run.keep(
+        run.stream("catalogue_cdc", CATALOGUE_CDC).withColumn("key_book_id", F.get_json_object("msg_key", "$.bookId"))
+        .transform(insert_topic_field).transform(insert_static_field)
+        .select("key_book_id", *LOG_ORDER, "op", "after", "messagetopic", "messagesource")))
+    return run.result(lambda: persist(spark, run.table(), "book"))
 
-    def wire(final: bool) -> None:
-        changes = (run.stream("catalogue_cdc", CATALOGUE_CDC)
-                   .withColumn("key_book_id", F.get_json_object("msg_key", "$.bookId"))
-                   .transform(insert_topic_field).transform(insert_static_field))
-        run.start(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
-                  .foreachBatch(changelog_writer(log, _latest_in_batch(
-                      "key_book_id", ["op", "after", "messagetopic", "messagesource"]))))
-    run.replay(base_dir, ["catalogue_cdc"], wire)
-    return run.result(lambda: persist(spark, book_table_of_changelog(spark.read.parquet(log)), "book"))
-
-
-def book_table_of_changelog(log: DataFrame) -> DataFrame:
-    """The stored book table: per book the latest logged change, without deleted books."""
-    stored = latest_per_key(log, "key_book_id", LOG_ORDER, ["op", "after", "messagetopic", "messagesource",
-                                                             "rowtime"])
-    return (stored.where(F.col("op").isin(*UPSERT_OPS))
+
+def live_books(latest: DataFrame) -> DataFrame:
+    """The book table from each book's latest change, without deleted books."""
+    return (latest.where(F.col("op").isin(*UPSERT_OPS))
             .select("after.book_id", "after.title", "after.authors", "after.categories",
                     F.col("after.price").cast("bigint").alias("price"), "messagetopic", "messagesource",
                     F.col("rowtime").alias("updated_at")))
@@ -633,23 +635,17 @@ def _customer_changes(stream: DataFrame) -> DataFrame:
 
 def stream_customer_table(spark: SparkSession, base_dir: str,
                           topics_dir: str | None = None, trigger: str | None = None):
-    """The current customer table kept up to date from the customer change stream."""
-    run = Run(spark, "stream_customer_table", topics_dir, trigger)
-    log = run.path("customer-changelog")
+    """The current customer table kept up to date from the customer change stream, like :func:`stream_book_table`."""
+    run = TableRun(spark, "stream_customer_table", "key_id", live_customers, topics_dir, trigger)
+    run.replay(base_dir, ["customer_cdc"], lambda final: run.keep(
+        _customer_changes(run.stream("customer_cdc", CUSTOMER_CDC))
+        .select("key_id", *LOG_ORDER, "is_tombstone", *CUSTOMER_FIELDS[1:])))
+    return run.result(lambda: persist(spark, run.table(), "customer"))
 
-    def wire(final: bool) -> None:
-        changes = _customer_changes(run.stream("customer_cdc", CUSTOMER_CDC))
-        run.start(changes.writeStream.option("checkpointLocation", run.path("checkpoint"))
-                  .foreachBatch(changelog_writer(log, _latest_in_batch(
-                      "key_id", ["is_tombstone", *CUSTOMER_FIELDS[1:]]))))
-    run.replay(base_dir, ["customer_cdc"], wire)
-    return run.result(lambda: persist(spark, customer_table_of_changelog(spark.read.parquet(log)), "customer"))
-
-
-def customer_table_of_changelog(log: DataFrame) -> DataFrame:
-    """The stored customer table: per id the latest logged change, without tombstoned ids."""
-    stored = latest_per_key(log, "key_id", LOG_ORDER, ["is_tombstone", *CUSTOMER_FIELDS[1:], "rowtime"])
-    return (stored.where(~F.col("is_tombstone"))
+
+def live_customers(latest: DataFrame) -> DataFrame:
+    """The customer table from each customer's latest change, without deleted ones."""
+    return (latest.where(~F.col("is_tombstone"))
             .select(F.col("key_id").alias("id"), *CUSTOMER_COLUMNS, "messagetopic", "messagesource",
                     F.col("rowtime").alias("updated_at")))
 

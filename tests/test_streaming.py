@@ -133,3 +133,40 @@ def test_no_record_is_lost_on_many_partitions_and_files(spark, odd, tables_dir,
         got, expected = live(spark, tables_dir), batch(spark, tables_dir)
         assert got.count() > 0
         assert sorted(map(str, got.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_live_book_table_can_be_read_between_batches(spark, odd, tables_dir):
+    from shopstream.sources.topics import land_as_log, read_table
+    changes = read_table(spark, odd, "catalogue_cdc")
+    topic = os.path.join(tables_dir, "topics", "catalogue_cdc")
+    land_as_log(changes, topic, 3, 0, 1)
+    run = jobs.stream_book_table(spark, odd, topics_dir=os.path.join(tables_dir, "topics"), trigger="1 second")
+    try:
+        for _ in range(2):
+            run.queries[0].processAllAvailable()
+            landed = tables.book_table(spark.read.schema(changes.schema).parquet(topic))
+            assert sorted(map(str, run.table().select(*landed.columns).collect())) == sorted(map(str, landed.collect()))
+            land_as_log(changes, topic, 3, 2, 2)
+    finally:
+        run.stop()
+
+
+def test_merged_tables_keep_few_runs_and_the_latest_changes(spark, tables_dir, monkeypatch):
+    """Random changes in 20 batches, each retried once; a key's older changes may come later."""
+    import random
+    from shopstream.sources import merged
+    monkeypatch.setattr(merged, "FANOUT", 3)
+    draw = random.Random(1)
+    table = merged.MergedTable(spark, tables_dir, "k")
+    latest: dict = {}
+    import datetime as dt
+    for batch in range(20):
+        rows = [(draw.randint(0, 30), dt.datetime(2026, 3, 1, draw.randint(0, 23)), 0, batch * 10 + i, draw.random()) for i in range(10)]
+        df = spark.createDataFrame(rows, "k int, rowtime timestamp, msg_partition int, msg_offset long, value double").coalesce(1)
+        table.merge(df, batch)
+        table.merge(df.withColumn("value", df.value + 1), batch)
+        for row in rows:
+            latest[row[0]] = max(latest.get(row[0], row), row, key=lambda r: r[1:4])
+    assert {r.k: r.value for r in table.read().collect()} == {k: row[4] for k, row in latest.items()}
+    runs = table._state()[1]["runs"]
+    assert all(sum(run["level"] == level for run in runs) < 3 for level in range(4)) and len(runs) <= 8
