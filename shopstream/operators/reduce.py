@@ -1,11 +1,9 @@
 """User-supplied combiners: keyed reduce and keyed ordered fold.
 
 * :func:`keyed_reduce` combines each key's values with an associative and
-  commutative function written on Spark columns. It runs as a tree: values are
-  first reduced within hash-salted sub-groups of a key, then the partial results
-  are reduced again with a smaller salt, and so on. No group ever holds more
-  than a key's share divided by the salt range, so a key with a third of all
-  rows is spread over many tasks. Combiners that are built-in aggregates
+  commutative function written on Spark columns. Keys with very many rows are
+  reduced in parts first, so a key with a third of all rows is spread over
+  many tasks. Combiners that are built-in aggregates
   (``sum``, ``min``, ``max``...) should simply use ``groupBy().agg()``.
 * :func:`keyed_fold` folds each key's values in a given order into an
   accumulator of another type with a Python function. A fold is sequential by
@@ -19,6 +17,7 @@ from __future__ import annotations
 import itertools
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,26 +31,25 @@ def _reduce_array(arr: Column, merge: Callable[[Column, Column], Column]) -> Col
 
 def keyed_reduce(df: DataFrame, keys: list[str], value: Column,
                  merge: Callable[[Column, Column], Column], salt_by: list[str],
-                 fanout: int = 128, levels: int = 3) -> DataFrame:
+                 group_rows: int = 100_000) -> DataFrame:
     """Reduce ``value`` (usually a struct) per key with ``merge(a, b)``.
 
     ``merge`` must be associative and commutative and return the type of its
-    inputs. ``salt_by`` names columns that tell rows apart (such as the log
-    position); their hash spreads a key over ``fanout ** levels`` sub-groups at
-    the first level, ``fanout ** (levels - 1)`` at the next, down to one.
-    Returns ``keys`` plus ``value``.
+    inputs. Rows are shuffled once, by key. Only keys with more than ``group_rows`` rows are first cut into about as many
+    parts as each part has rows, by the hash of ``salt_by``, columns that tell rows apart (such as the log
+    position), and their parts' results are reduced in a second step. Returns ``keys`` plus ``value``.
     """
-    width = fanout ** levels
-    cur = df.select(*keys, value.alias("value"),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(width)).alias("_salt"))
-    for level in range(levels, -1, -1):
-        group = [*keys, "_salt"] if level > 0 else list(keys)
-        reduced = cur.groupBy(*group).agg(F.collect_list("value").alias("_vs"))
-        cols = [*keys, _reduce_array(F.col("_vs"), merge).alias("value")]
-        if level > 0:
-            cols.append(F.floor(F.col("_salt") / F.lit(fanout)).cast("bigint").alias("_salt"))
-        cur = reduced.select(*cols)
-    return cur
+    def reduced(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.groupBy(*group).agg(F.collect_list("value").alias("_vs")).select(*group, _reduce_array(F.col("_vs"), merge).alias("value"))
+
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > group_rows)
+    if hot.isEmpty():
+        return reduced(df.select(*keys, value.alias("value")), *keys)
+    hot = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.ceil(F.sqrt("_rows")).alias("_parts"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys])
+    salt = F.pmod(F.xxhash64(*salt_by), F.coalesce("_parts", F.lit(1)))
+    salted = df.select(*keys, *[c for c in salt_by if c not in keys], value.alias("value")).join(hot, same, "left").select(*keys, "value", salt.alias("_salt"))
+    return reduced(reduced(salted, *keys, "_salt"), *keys)
 
 
 def _key_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:

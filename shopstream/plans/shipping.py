@@ -83,7 +83,7 @@ def delivery_time_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFr
     return quantiles_of(shipping_pairs(spark, base_dir))
 
 
-def packet_summary(shipments: DataFrame, fanout: int = 128, levels: int = 3) -> DataFrame:
+def packet_summary(shipments: DataFrame, group_rows: int = 100_000) -> DataFrame:
     """Per packet, its status records combined with a user merge function:
     record count, first and last status time, and whether it was delivered."""
     recs = distinct_records(shipments, ["packet", "timestamp_ms", "status"])
@@ -96,7 +96,7 @@ def packet_summary(shipments: DataFrame, fanout: int = 128, levels: int = 3) ->
                         F.least(a["first_ms"], b["first_ms"]).alias("first_ms"),
                         F.greatest(a["last_ms"], b["last_ms"]).alias("last_ms"),
                         (a["delivered"] | b["delivered"]).alias("delivered"))
-    out = keyed_reduce(recs, ["packet"], value, merge, ["msg_partition", "msg_offset"], fanout, levels)
+    out = keyed_reduce(recs, ["packet"], value, merge, ["msg_partition", "msg_offset"], group_rows)
     return out.select("packet", "value.*")
 
 

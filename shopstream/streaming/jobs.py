@@ -23,6 +23,7 @@ trigger, the same job runs live (see :class:`Run`).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -50,6 +51,7 @@ from shopstream.session import run_dir
 from shopstream.sources.merged import MergedTable
 from shopstream.sources.sinks import persist
 from shopstream.sources.topics import land_as_log, read_table, read_topic_stream
+from shopstream.streaming.carts import checkout_stream
 from shopstream.streaming.lookup import as_of_stream
 
 DAY = "1 day"
@@ -775,71 +777,24 @@ def stream_views_per_title(spark: SparkSession, base_dir: str,
 
 # ---------------------------------------------------------------- carts as state
 
-CART_STATE = "book_ids array<string>, prices array<bigint>"
-CHECKOUT_SCHEMA = ("order_key string, order_partition int, order_offset bigint, customer_email string, "
-                   "order_time timestamp, book_ids array<string>, total_amount bigint, packet string")
+# Ends a replayed log: nothing comes after it, so whatever waits for earlier records is complete.
+END_OF_LOG = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _carts(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one visitor's open cart; a checkout turns a non-empty cart into a purchase.
-
-    The visitor's new records are taken in time order; plain arrays are walked,
-    so the per-visitor cost stays small.
-    """
-    books, prices = [], []
-    if state.exists:
-        stored_books, stored_prices = state.get
-        books, prices = list(stored_books or []), list(stored_prices or [])
-    frames = list(batches)
-    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort((new["msg_offset"].to_numpy(), new["msg_partition"].to_numpy(), new["rowtime"].to_numpy()))
-    events, book_ids = new["event"].to_numpy()[order], new["book_id"].to_numpy()[order]
-    item_prices = new["price"].to_numpy()[order]
-    out: dict[str, list] = {c: [] for c in ("order_key", "order_partition", "order_offset", "order_time",
-                                            "book_ids", "total_amount")}
-    keys, parts, offsets = new["msg_key"].to_numpy()[order], new["msg_partition"].to_numpy()[order], \
-        new["msg_offset"].to_numpy()[order]
-    times = new["rowtime"].to_numpy()[order]
-    for i, event in enumerate(events):
-        if event == "cart":
-            books.append(book_ids[i])
-            prices.append(int(item_prices[i]))
-        else:
-            if books:
-                out["order_key"].append(keys[i])
-                out["order_partition"].append(int(parts[i]))
-                out["order_offset"].append(int(offsets[i]))
-                out["order_time"].append(times[i])
-                out["book_ids"].append(list(books))
-                out["total_amount"].append(int(sum(prices)))
-            books, prices = [], []
-    state.update((books, prices))
-    if out["order_key"]:
-        frame = pd.DataFrame(out)
-        frame["customer_email"] = key[0]
-        frame["packet"] = None
-        yield frame[["order_key", "order_partition", "order_offset", "customer_email", "order_time", "book_ids",
-                     "total_amount", "packet"]]
-
-
-def stream_checkout_purchases(spark: SparkSession, base_dir: str,
+def stream_checkout_purchases(spark: SparkSession, base_dir: str, lateness: str = DAY,
                               topics_dir: str | None = None, trigger: str | None = None):
-    """Purchases built live from cart and checkout events, with each visitor's open
-    cart kept as streaming state."""
+    """Purchases built live from cart and checkout events, with each visitor's open cart and the events that wait
+    for earlier ones kept as streaming state (:mod:`shopstream.streaming.carts`)."""
     run = Run(spark, "stream_checkout_purchases", topics_dir, trigger)
     sink = run.path("checkout-purchases")
 
     def wire(final: bool) -> None:
-        events = (distinct_stream(run.stream("interactions", INTERACTIONS)
-                                  .where(F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order")))
-                  .select("customer_email", "msg_key", "msg_partition", "msg_offset", "rowtime", "event",
-                          "book_id", F.col("price").cast("bigint").alias("price")))
-        ship_by_value(_carts)
-        purchases = events.groupBy("customer_email").applyInPandasWithState(
-            _carts, CHECKOUT_SCHEMA, CART_STATE, "append", GroupStateTimeout.NoTimeout)
-        run.start(purchases.writeStream.outputMode("append").format("parquet").option("path", sink)
+        if final and run.landing:
+            end = spark.createDataFrame([(-1, -1, END_OF_LOG, "end")], "msg_partition int, msg_offset long, rowtime timestamp, event string")
+            end.write.mode("append").parquet(os.path.join(run.topics_dir, "interactions"))
+        events = distinct_stream(run.stream("interactions", INTERACTIONS).where(
+            (F.col("customer_email").isNotNull() & F.col("event").isin("cart", "order")) | (F.col("event") == "end")))
+        run.start(checkout_stream(events, lateness).writeStream.outputMode("append").format("parquet").option("path", sink)
                   .option("checkpointLocation", run.path("checkpoint")))
     run.replay(base_dir, ["interactions"], wire)
     return run.result(lambda: spark.read.parquet(sink))
-
-

@@ -48,9 +48,10 @@ def test_global_running_sum_exclusive(spark):
     assert sorted(r.before for r in got.collect()) == list(range(50))
 
 
-def test_keyed_reduce_matches_group_by(spark, odd):
+@pytest.mark.parametrize("group_rows", [2, 100_000])
+def test_keyed_reduce_matches_group_by(spark, odd, group_rows):
     ships = read_table(spark, odd, "shipments")
-    got = shipping.packet_summary(ships, fanout=4, levels=2)
+    got = shipping.packet_summary(ships, group_rows)
     recs = ships.dropDuplicates(["msg_partition", "msg_offset"])
     want = recs.groupBy("packet").agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp_ms").alias("first_ms"),
@@ -61,8 +62,11 @@ def test_keyed_reduce_matches_group_by(spark, odd):
 def test_keyed_reduce_spreads_a_hot_key(spark):
     df = spark.range(5000).select(F.lit("hot").alias("k"), F.col("id"))
     out = keyed_reduce(df, ["k"], F.struct(F.col("id").alias("s")),
-                       lambda a, b: F.struct((a["s"] + b["s"]).alias("s")), ["id"], fanout=8, levels=2)
+                       lambda a, b: F.struct((a["s"] + b["s"]).alias("s")), ["id"], group_rows=100)
     assert out.first().value.s == sum(range(5000))
+    parts = df.union(spark.range(7).select(F.lit(None).alias("k"), "id"))
+    both = keyed_reduce(parts, ["k"], F.col("id"), lambda a, b: a + b, ["id"], group_rows=100)
+    assert {r.k: r.value for r in both.collect()} == {"hot": sum(range(5000)), None: 21}
 
 
 def _sum_fold(key, batches):

@@ -25,6 +25,7 @@ CASES = {
     "stream_outstanding_amount": (jobs.stream_outstanding_amount, payments.OUTSTANDING_AMOUNT_SQL),
     "stream_purchase_enrichment": (jobs.stream_purchase_enrichment, sales.PURCHASE_ENRICHED_AS_OF_SQL),
     "stream_purchases_per_city": (jobs.stream_purchases_per_city, sales.PURCHASES_PER_CITY_AS_OF_SQL),
+    "stream_checkout_purchases": (jobs.stream_checkout_purchases, activity.CHECKOUT_PURCHASES_SQL),
     "stream_views_per_title": (jobs.stream_views_per_title, activity.VIEWS_PER_TITLE_AS_OF_SQL),
 }
 
@@ -40,11 +41,8 @@ def test_stream_final_state_equals_batch(name, spark, odd):
     assert_same(job(spark, odd), duck(odd), sql)
 
 
-def test_stream_checkouts_and_changelog_run(spark, odd):
-    # Arrival order decides these two live outputs; on the landed log they match
-    # the batch results except where late records reorder a visitor's events.
-    bought = jobs.stream_checkout_purchases(spark, odd)
-    assert bought.count() > 0 and bought.where("size(book_ids) = 0").count() == 0
+def test_stream_changelog_runs(spark, odd):
+    # Arrival order decides this live output.
     log = jobs.stream_outstanding_changelog(spark, odd)
     seqs = [r.seq for r in log.orderBy("seq").select("seq").collect()]
     assert seqs == list(range(1, len(seqs) + 1))
