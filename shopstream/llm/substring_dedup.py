@@ -170,14 +170,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """Cut every word covered by a window whose words also start in a document with a smaller id.
 
     Returns the input's columns, ``text`` without the removed words, and ``n_words`` and
-    ``n_removed`` (a clashing input column is replaced). Windows are judged on the input, not on
+    ``n_removed`` (input columns of these two names are replaced, all others kept). Windows are judged on the input, not on
     what is left of it. A text without removals stays as it is; elsewhere what is left keeps its own
     spacing and the gaps become line feeds. A null text has no words and becomes empty. Rows with
     equal ids never shorten one another; a row with a null id stays whole and shortens none.
     Texts of fewer than ``window`` words stay whole.
     """
     ship_package(docs)
-    docs = docs.drop("n_words", "n_removed", "keys").withColumn("text", F.col("text").cast("string"))
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    # Packed, no input column clashes with those added here.
+    others = F.struct(F.lit(0).alias("_"), *[c for c in columns if c not in ("doc_id", "text")]).alias("others")
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), others)
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     phrases = _per_document(known.mapInArrow(_phrases(window), _FOUND), lambda first, last: first < last)
     # Both joins read the same shuffled texts, which are written once: same columns, same kind of join.
@@ -185,7 +188,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     candidates = with_keys(phrases).mapInArrow(_windows(window), _FOUND)
     found = _per_document(candidates, lambda first, last: first < F.col("doc_id"))
     schema = docs.select(*(c for c in docs.columns if c != "text"), "text").schema.add("n_words", "long").add("n_removed", "long")
-    return with_keys(found).mapInArrow(_cut(window), schema).select(*docs.columns, "n_words", "n_removed")
+    return with_keys(found).mapInArrow(_cut(window), schema).select(
+        *[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns], "n_words", "n_removed")
 
 
 def repeated_passages_report(spark: SparkSession, sf_dir: str) -> DataFrame:
