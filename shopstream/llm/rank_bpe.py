@@ -3,16 +3,17 @@
 Texts are split into pre-tokens as the vocabulary file says. All distinct pre-tokens of a batch are
 held as one ragged numpy array of symbols; each round finds every pre-token's lowest-ranked
 pair and merges it in all of them at once, until no pair has a rank. The symbols that are left
-are the tokens.
+are the tokens. Very long pre-tokens, such as encoded data, are merged one by one from a queue.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from shopstream.session import table_path
 
 VOCABULARY = "word_bpe_49k.json"
 LIMIT = 2048
+# Pre-tokens of more bytes are merged one by one, as each round passes over all symbols.
+LONG_WORD = 512
 _NO_RANK = np.iinfo(np.int64).max
 # Symbols merged at once; longer batches of pre-tokens are taken in parts.
 _SYMBOLS = 1 << 21
@@ -62,6 +65,10 @@ class PairVocabulary:
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.keys.tolist(), self.ranks.tolist()))
+
     def pre_tokens(self, text: str) -> tuple[list[str], int]:
         """The pre-tokens of a text and the number of special tokens in it."""
         if self.special and (parts := self.special.split(text))[1:]:
@@ -74,10 +81,43 @@ class PairVocabulary:
     def count(self, words: pa.Array) -> np.ndarray:
         """The number of tokens of each pre-token."""
         lengths = pc.binary_length(words).to_numpy(zero_copy_only=False)
+        if (long := lengths > LONG_WORD).any():
+            counts = np.zeros(len(words), np.int64)
+            counts[~long] = self.count(words.filter(pa.array(~long)))
+            counts[long] = [self._count_long(word.encode()) for word in words.filter(pa.array(long)).to_pylist()]
+            return counts
         cuts = np.searchsorted(np.cumsum(lengths), np.arange(_SYMBOLS, lengths.sum() + _SYMBOLS, _SYMBOLS)) + 1
         parts = np.unique(np.concatenate([[0], np.minimum(cuts, len(words))]))
         return np.concatenate([np.zeros(0, np.int64), *(self._count(words[a:b], lengths[a:b]) for a, b in zip(parts, parts[1:]))])
 
+    def _count_long(self, word: bytes) -> int:
+        """The number of tokens of one long pre-token, whose pairs wait in a queue by rank and place.
+
+        Merging a pair only touches its neighbours, so the time grows little faster than the word.
+        """
+        symbols = self.inner[np.frombuffer(word, np.uint8)]
+        symbols[-1] = self.last[word[-1]]
+        symbols, size = symbols.tolist(), len(word)
+        following, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        rank = lambda a, b: self.rank_of.get(symbols[a] << 32 | symbols[b], -1)
+        queue = [found << 40 | i for i in range(size - 1) if (found := rank(i, i + 1)) >= 0]
+        heapq.heapify(queue)
+        left = size
+        while queue:
+            best, i = divmod(heapq.heappop(queue), 1 << 40)
+            j = following[i]
+            if symbols[i] < 0 or j == size or rank(i, j) != best:
+                continue  # One of the two has been merged since.
+            symbols[i], symbols[j], left = int(self.merged[best]), -1, left - 1
+            following[i] = j = following[j]
+            if j < size:
+                before[j] = i
+                if (found := rank(i, j)) >= 0:
+                    heapq.heappush(queue, found << 40 | i)
+            if before[i] >= 0 and (found := rank(before[i], i)) >= 0:
+                heapq.heappush(queue, found << 40 | before[i])
+        return left
+
     def _count(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
         symbols, word = self.inner[data], np.repeat(np.arange(len(lengths)), lengths)
