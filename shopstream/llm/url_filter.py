@@ -87,20 +87,25 @@ def _opened(name: str) -> DigestTable:
     return DigestTable(SparkFiles.get(name))
 
 
-def _shared(spark: SparkSession, entries: Iterable[str]) -> tuple[str, list[int]]:
-    """Send a table of entries to all executors: its file name, and the lengths of the entries' paths."""
+def _shared(spark: SparkSession, entries: Iterable[str]) -> tuple[str, list[int], int]:
+    """Send a table of entries to all executors: its file name, the lengths of the entries' paths, and of the longest host."""
     entries = list(entries)
     file, path = tempfile.mkstemp(suffix=".digests", dir=os.path.realpath(tempfile.gettempdir()))
     os.close(file)
     DigestTable.write(entries, path)
     spark.sparkContext.addFile(path)
-    return os.path.basename(path), sorted({len(entry) - entry.index("/") for entry in entries}, reverse=True)
+    return os.path.basename(path), sorted({len(entry) - entry.index("/") for entry in entries}, reverse=True), max((entry.index("/") for entry in entries), default=0)
 
 
-def longest_entries(hosts: list[str], paths: list[str], table: DigestTable, lengths: list[int]) -> list[str | None]:
-    """For each URL the longest entry that fits: its host or a parent of it, and a start of its path."""
+def longest_entries(hosts: list[str], paths: list[str], table: DigestTable, lengths: list[int], longest: int) -> list[str | None]:
+    """For each URL the longest entry that fits: its host or a parent of it, and a start of its path.
+
+    ``longest`` is the length of the longest host of an entry; longer ones aren't probed.
+    """
     probes, owners = [], []
     for i, (host, path) in enumerate(zip(hosts, paths)):
+        if len(host) > longest:
+            host = host[len(host) - longest - 1:].partition(".")[2]
         while host:
             for length in lengths:
                 if length <= len(path):
@@ -130,9 +135,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str])
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
-            chosen = longest_entries(hosts, paths, _opened(rule_file[0]), rule_file[1])
+            chosen = longest_entries(hosts, paths, _opened(rule_file[0]), *rule_file[1:])
             listed = longest_entries(hosts, [path or "/" for path in paths],
-                                     _opened(blocked_file[0]), blocked_file[1])
+                                     _opened(blocked_file[0]), *blocked_file[1:])
             verdicts = [rules[rule] if rule else BLOCK if entry else ALLOW for rule, entry in zip(chosen, listed)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(chosen, pa.string()), pa.array(verdicts, pa.string())],
