@@ -17,12 +17,14 @@ then checked by exact edit distance against an item-sized window.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +111,9 @@ def _repetitions(items: list[np.ndarray], shortest: int, steps: int, passed: int
         missed = [(words, changed) for words, changed in missed if not np.isin(
             _item_walks(words, steps, passed, repetition)[0], _sampled(changed, steps, repetition)[0]).any()]
         if repetition and len(missed) <= (1 - recall) * TRIALS:
-            break
-    return repetition + 1
+            return repetition + 1
+    warnings.warn(f"{MOST_REPETITIONS} repetitions find {1 - len(missed) / TRIALS:.1%} of edited items of {shortest} words, not {recall:.1%}")
+    return MOST_REPETITIONS
 
 
 def _tables(items: list[np.ndarray], edits: float, recall: float) -> list[Table]:
@@ -210,61 +213,76 @@ def _matches(texts: pa.Array, items: list[np.ndarray], tables: list[Table], edit
                        int(starts[low + first] - block.offsets[row]), int(ends[low + end - 1] - block.offsets[row]))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = RECALL) -> DataFrame:
-    """Every place where a document quotes a benchmark item with at most ``edits`` edits a word.
+FOUND = "array<struct<item: long, distance: int, start: int, end: int>>"
+_FOUND = pa.list_(pa.struct([("item", pa.int64()), ("distance", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    One row each: ``doc_id, item_id, distance`` (edited words), ``start`` and ``end`` (bytes of the
-    UTF-8 text) and ``passage``. Capital A-Z, punctuation and spacing make no difference. Items of
-    fewer than five words, or null, are never matched: single phrases prove nothing. A null
-    text quotes nothing. Repeated documents each give their rows; equal items give a row each.
+
+def _with_quotations(docs: DataFrame, benchmark: DataFrame, edits: float, recall: float) -> DataFrame:
+    """``text, others, found``: the documents, their other columns packed, with the places where they quote items.
+
+    All tables of items are probed in one pass over the documents, each by a worker of its own, and on the whole texts.
     """
     ship_package(docs)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, item_id long, distance int, start int, end int, passage string"
-    found = docs.sparkSession.createDataFrame([], schema)
+    rows = docs.select(F.col("text").cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != "text"]).alias("others"),
+                       F.array().cast(FOUND).alias("found"))
+    schema = rows.schema
     for shared in _item_tables(benchmark, edits, recall):
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, items, tables = shared.value
             for batch in batches:
-                docs, texts = batch.column("doc_id"), batch.column("text")
-                rows = [(docs[row].as_py(), ids[item], distance, start, end, texts[row].as_py().encode()[start:end].decode())
-                        for row, item, distance, start, end in _matches(texts, items, tables, edits)]
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],
-                    ["doc_id", "item_id", "distance", "start", "end", "passage"])
+                found: dict[int, list] = {}
+                for row, item, distance, start, end in _matches(batch.column("text"), items, tables, edits):
+                    found.setdefault(row, []).append({"item": ids[item], "distance": distance, "start": start, "end": end})
+                if found:
+                    listed = batch.column("found").to_pylist()
+                    for row, places in found.items():
+                        listed[row] = listed[row] + places
+                    batch = batch.set_column(batch.schema.get_field_index("found"), "found", pa.array(listed, _FOUND))
+                yield batch
+
+        rows = rows.mapInArrow(run, schema)
+    return rows
 
-        found = found.union(texts.mapInArrow(run, schema))
-    return found
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = RECALL) -> DataFrame:
+    """Every place where a document quotes a benchmark item with at most ``edits`` edits a word.
+
+    One row each: ``doc_id, item_id, distance`` (edited words), ``start`` and ``end`` (bytes of the
+    UTF-8 text) and ``passage``. Capital A-Z, punctuation and spacing make no difference. Items of
+    fewer than five words, or null, are never matched: single phrases prove nothing. A null
+    text quotes nothing. Repeated documents each give their rows; equal items give a row each.
+    """
+    found = _with_quotations(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, edits, recall)
+    passage = F.substring(F.col("text").cast("binary"), F.col("place.start") + 1, F.col("place.end") - F.col("place.start")).cast("string")
+    return found.select("text", "others", F.explode("found").alias("place")).select(
+        "others.doc_id", F.col("place.item").alias("item_id"), "place.distance", "place.start", "place.end", passage.alias("passage"))
 
 
 def remove_benchmark_items(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = RECALL) -> DataFrame:
     """The documents, all rows and columns, with every quoted benchmark item cut out of ``text``.
 
-    What counts as quoted is said at ``benchmark_matches``. Other texts stay as they are, nulls included.
+    What counts as quoted is said at ``benchmark_matches``. All items are looked for in the whole text before any is
+    cut. Other texts stay as they are, nulls included.
     """
-    ship_package(docs)
-    schema = docs.withColumn("text", F.col("text").cast("string")).schema
-    for shared in _item_tables(benchmark, edits, recall):
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            _, items, tables = shared.value
-            for batch in batches:
-                texts, spans = batch.column("text"), {}
-                for row, _, _, start, end in _matches(texts, items, tables, edits):
-                    spans.setdefault(row, []).append((start, end))
-                if spans:
-                    changed = texts.to_pylist()
-                    for row, cuts in spans.items():
-                        data, kept, at = changed[row].encode(), [], 0
-                        for start, end in sorted(cuts):
-                            kept.append(data[at:start])
-                            at = max(at, end)
-                        changed[row] = b"".join([*kept, data[at:]]).decode()
-                    batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(changed, pa.string()))
-                yield batch
-
-        docs = docs.withColumn("text", F.col("text").cast("string")).mapInArrow(run, schema)
-    return docs
+    rows = _with_quotations(docs, benchmark, edits, recall)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, places = batch.column("text"), batch.column("found")
+            quoting = np.flatnonzero(pc.list_value_length(places).to_numpy(zero_copy_only=False))
+            if len(quoting):
+                texts = texts.to_pylist()
+                for row in quoting.tolist():
+                    data, kept, at = texts[row].encode(), [], 0
+                    for start, end in sorted((place["start"], place["end"]) for place in places[row].as_py()):
+                        kept.append(data[at:start])
+                        at = max(at, end)
+                    texts[row] = b"".join([*kept, data[at:]]).decode()
+                texts = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([texts, batch.column("others")], ["text", "others"])
+
+    return rows.mapInArrow(cut, rows.select("text", "others").schema).select(
+        *["text" if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def quoted_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -317,3 +317,54 @@ def test_articles_are_found_without_telling_names(data_root):
         size = lambda blocks: sum(len(block.split()) for block in blocks)
         same, given, found = same + size(named & unnamed), given + size(named), found + size(unnamed)
     assert same > 0.95 * given and same > 0.95 * found
+
+
+def test_very_long_words_are_counted_like_the_library(spark):
+    """Words that are merged one by one give the library's counts; one of a million letters takes seconds."""
+    import time
+
+    import tokenizers
+    folder = os.environ["TOKENIZER_DIR"]
+    path = os.path.join(folder, rank_bpe.VOCABULARY)
+    library, draw = tokenizers.Tokenizer.from_file(path), random.Random(4)
+    texts = ["a" * 5000, "ab" * 3001 + " end", *("".join(draw.choices("etaoinshr" if i % 2 else "éthe中文数据", k=draw.randint(500, 4000))) for i in range(12))]
+    got = rank_bpe.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), folder).collect()
+    assert {row.doc_id: row.n_tokens for row in got} == {i: len(library.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+    start = time.monotonic()
+    rank_bpe.vocabulary(path).count(pa.array(["".join(draw.choices("etaoinshr", k=1_000_000))]))
+    assert time.monotonic() - start < 60
+
+
+def test_hosts_of_very_many_labels_are_judged(spark):
+    import resource
+    rows = [(1, "http://" + "a." * 100_000 + "example.com/en/x"), (2, "http://" + "a." * 100_000 + "com"), (3, "http://www.example.com/en/"), (4, "http://" + "b" * 100_000)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), url_filter.RULES, ["example.org/"]).collect()
+    assert {row.page_id: row.rule for row in got} == {1: "example.com/en/", 2: None, 3: "www.example.com/en/", 4: None}
+    assert resource.getrusage(resource.RUSAGE_CHILDREN).ru_maxrss < 4 << 20
+
+
+def test_columns_of_any_name_survive_cutting(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, passage, 7, 8, 9, "a", "b"), (2, f"own {passage}", 17, 18, 19, None, "c"), (2, None, None, 1, 1, "x", "d")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, keys int, _doc int, n_removed int, others string, found string")
+    got = substring_dedup.remove_repeated_passages(docs)
+    assert sorted(map(str, got.select("keys", "_doc", "others", "found").collect())) == sorted(map(str, docs.select("keys", "_doc", "others", "found").collect()))
+    items = spark.createDataFrame([(5, passage)], "item_id int, text string")
+    cut = decontamination.remove_benchmark_items(docs, items)
+    assert cut.schema == docs.schema and {(row["keys"], row.text) for row in cut.collect()} == {(7, ""), (17, "own "), (None, None)}
+    import corpus_pipeline
+    n = spark.createDataFrame([(*row, 1) for row in rows], docs.schema.add("n_chars", "long"))
+    stage = corpus_pipeline.repeated_passages(spark, n, "")
+    assert stage.columns == n.columns and [(row.doc_id, row.n_removed) for row in stage.orderBy("doc_id").collect()] == [(1, 9), (2, 19)]
+
+
+def test_items_are_found_alike_in_tables_of_any_size(spark, monkeypatch):
+    """Quotations that overlap are found and cut in the same way whether items are sent at once or one at a time."""
+    words = [f"v{i}" for i in range(60)]
+    items = spark.createDataFrame([(i, " ".join(words[5 * i:5 * i + 20])) for i in range(8)], "item_id int, text string").coalesce(1)
+    docs = spark.createDataFrame([(1, "before " + " ".join(words) + " after"), (2, " ".join(words[:24])), (3, None), (4, "nothing")], "doc_id int, text string")
+    results = []
+    for size in (1, 3, 20_000):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", size)
+        results.append((sorted(map(str, decontamination.benchmark_matches(docs, items).collect())), sorted(map(str, decontamination.remove_benchmark_items(docs, items).collect()))))
+    assert results[0] == results[1] == results[2] and len(results[0][0]) >= 8
