@@ -209,21 +209,17 @@ def stamp_packets_of(purchases: DataFrame, packets: DataFrame) -> DataFrame:
     return versions.unionByName(stamped.withColumn("version", F.lit("shipped")))
 
 
-def packet_assignments(shipments: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Packet assignments observed in the data: the packet id each purchase was shipped
-    under, assigned when its first parcel status was logged."""
-    shipped = (distinct_records(purchases).where(F.col("packet").isNotNull())
-               .select("purchase_id", "packet").distinct())
-    first_status = (distinct_records(shipments).groupBy("packet")
-                    .agg(F.min("rowtime").alias("assigned_at")))
-    return shipped.join(first_status, "packet", "left").select("purchase_id", "packet", "assigned_at")
+def packets_assigned(assignments: DataFrame) -> DataFrame:
+    """The packets that the shipping partner named for each purchase, with the time of the first record that did.
+
+    Repeated records count once. A purchase can get a second packet later.
+    """
+    return assignments.groupBy("purchase_id", "packet").agg(F.min("rowtime").alias("assigned_at"))
 
 
 def stamp_packets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish a shipped version of each purchase once its packet id is known."""
-    purchases = read_table(spark, base_dir, "purchases")
-    packets = packet_assignments(read_table(spark, base_dir, "shipments"), purchases)
-    return stamp_packets_of(purchases, packets)
+    """Publish a shipped version of each placed purchase for every packet assigned to it."""
+    return stamp_packets_of(read_table(spark, base_dir, "purchases"), packets_assigned(read_table(spark, base_dir, "packet_assignments")))
 
 
 def denormalized_purchases(spark: SparkSession, base_dir: str) -> DataFrame:

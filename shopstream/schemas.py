@@ -82,6 +82,12 @@ SHIPMENTS = StructType(_fields(
     ("timestamp_ms", LongType()), ("status", StringType()),
 ))
 
+PACKET_ASSIGNMENTS = StructType(_fields(
+    ("purchase_id", StringType()), ("msg_topic", StringType()), ("msg_partition", IntegerType()),
+    ("msg_offset", LongType()), ("msg_key", StringType()), ("rowtime", TimestampType()),
+    ("packet", StringType()), ("timestamp_ms", LongType()),
+))
+
 TOPIC_SCHEMAS = {
     "catalogue_cdc": CATALOGUE_CDC,
     "customer_cdc": CUSTOMER_CDC,
@@ -90,6 +96,7 @@ TOPIC_SCHEMAS = {
     "purchases": PURCHASES,
     "payments": PAYMENTS,
     "shipments": SHIPMENTS,
+    "packet_assignments": PACKET_ASSIGNMENTS,
 }
 
 SHOP_BOOK = BOOK_IMAGE

@@ -324,9 +324,13 @@ def test_stamped_versions_read_back_as_shipped_purchases(spark, odd):
     from shopstream.plans import sales
     versions = sales.stamp_packets(spark, odd)
     shipped = versions.where("version = 'shipped'").collect()
-    truth = (read_table(spark, odd, "purchases").where("packet is not null")
-             .select("purchase_id", "packet").distinct().collect())
-    assert sorted((r.purchase_id, r.packet) for r in shipped) == sorted((r.purchase_id, r.packet) for r in truth)
+    bought = {r.purchase_id for r in read_table(spark, odd, "purchases").where("packet is null").collect()}
+    first: dict = {}
+    for r in read_table(spark, odd, "packet_assignments").collect():
+        if r.purchase_id in bought:
+            first[r.purchase_id, r.packet] = min(first.get((r.purchase_id, r.packet), r.rowtime), r.rowtime)
+    assert len(shipped) == len(first) > 0
+    assert {(r.purchase_id, r.packet): r.rowtime for r in shipped} == first
     placed = read_table(spark, odd, "purchases").where("packet is null").dropDuplicates(["msg_partition", "msg_offset"])
     assert versions.where("version = 'placed'").count() == placed.count()
 

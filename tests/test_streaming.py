@@ -8,7 +8,7 @@ import os
 import pytest
 
 from shopstream.plans import activity, payments, sales, shipping, tables, topics
-from shopstream.streaming import jobs
+from shopstream.streaming import jobs, overdue
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -27,6 +27,7 @@ CASES = {
     "stream_purchases_per_city": (jobs.stream_purchases_per_city, sales.PURCHASES_PER_CITY_AS_OF_SQL),
     "stream_checkout_purchases": (jobs.stream_checkout_purchases, activity.CHECKOUT_PURCHASES_SQL),
     "stream_views_per_title": (jobs.stream_views_per_title, activity.VIEWS_PER_TITLE_AS_OF_SQL),
+    "stream_overdue_parcels": (overdue.stream_overdue_parcels, overdue.OVERDUE_PARCELS_SQL),
 }
 
 
@@ -168,3 +169,32 @@ def test_merged_tables_keep_few_runs_and_the_latest_changes(spark, tables_dir, m
     assert {r.k: r.value for r in table.read().collect()} == {k: row[4] for k, row in latest.items()}
     runs = table._state()[1]["runs"]
     assert all(sum(run["level"] == level for run in runs) < 3 for level in range(4)) and len(runs) <= 8
+
+
+def test_parcels_are_judged_once_when_the_log_has_passed_the_time_they_were_due(spark, tables_dir):
+    """Made-up statuses in three batches; the watermark follows the log without delay but for ten minutes of lateness."""
+    import datetime as dt
+    from shopstream.schemas import SHIPMENTS
+    start, topic = dt.datetime(2026, 3, 3, 12, tzinfo=dt.timezone.utc), os.path.join(tables_dir, "topics", "shipments")
+    position = iter(range(100))
+
+    def land(*records):
+        rows = [{name: None for name in SHIPMENTS.names} | {"msg_partition": 0, "msg_offset": next(position), "packet": packet, "status": status,
+                "rowtime": start + dt.timedelta(seconds=second)} for packet, status, second in records]
+        spark.createDataFrame([tuple(row[name] for name in SHIPMENTS.names) for row in rows], SHIPMENTS).coalesce(1).write.mode("append").parquet(topic)
+
+    def alerts():
+        run.queries[0].processAllAvailable()
+        return sorted((r.packet, round((r.due_at - start.replace(tzinfo=None)).total_seconds(), 3)) for r in spark.read.parquet(run.path("OVERDUE_PARCELS")).collect())
+
+    land(("silent", "underway", 0), ("in time", "underway", 0), ("in time", "delivered", 300), ("late", "underway", 0), ("late", "lost", 300.001),
+         ("early", "delivered", 0), ("early", "underway", 60), ("moved", "underway", 200), ("moved", "delivered", 450), ("clock", "other", 900))
+    run = overdue.stream_overdue_parcels(spark, tables_dir, lateness="10 minutes", topics_dir=os.path.join(tables_dir, "topics"), trigger="1 second")
+    try:
+        assert alerts() == []
+        land(("moved", "underway", 100), ("clock", "other", 900.001))
+        assert alerts() == [("late", 300), ("silent", 300)]
+        land(("silent", "underway", 1000), ("clock", "other", 4000))
+        assert alerts() == [("late", 300), ("moved", 400), ("silent", 300)]
+    finally:
+        run.stop()
