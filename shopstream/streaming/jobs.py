@@ -53,6 +53,7 @@ from shopstream.sources.sinks import persist
 from shopstream.sources.topics import land_as_log, read_table, read_topic_stream
 from shopstream.streaming.carts import checkout_stream
 from shopstream.streaming.lookup import as_of_stream
+from shopstream.streaming.positions import distinct_log
 
 DAY = "1 day"
 WEEK = "7 days"
@@ -187,7 +188,8 @@ def dedupe_stream(stream: DataFrame, lateness: str) -> DataFrame:
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """Drop copies of a record (same position), however late they come; none is dropped as late.
 
-    The state holds every position, so filter first.
+    The state holds every position, so filter first. For a whole topic, :func:`shopstream.streaming.positions.distinct_log`
+    keeps a small state.
     """
     return stream.dropDuplicates(["msg_partition", "msg_offset"])
 
@@ -518,10 +520,9 @@ def changelog_of_deltas(events: DataFrame) -> DataFrame:
 def enriched_purchase_stream(run: Run, customers: DataFrame, placed_only: bool = False) -> DataFrame:
     """Purchase records read as a stream, each joined as it arrives with a static
     current customer table (a stream-static left join; the table is not revised)."""
-    purchases = run.stream("purchases", PURCHASES)
+    purchases = distinct_log(run.stream("purchases", PURCHASES))
     if placed_only:
         purchases = purchases.where(F.col("packet").isNull())
-    purchases = distinct_stream(purchases)
     return enrich_purchases(purchases.withColumn("total_amount", F.col("total_amount").cast("bigint")), customers)
 
 
@@ -572,7 +573,7 @@ def payment_flow_metrics_stream(spark: SparkSession, base_dir: str,
             os.path.join(metrics, f"batch_id={batch_id}"))
 
     def wire(final: bool) -> None:
-        records = distinct_stream(run.stream("payments", PAYMENTS))
+        records = distinct_log(run.stream("payments", PAYMENTS))
         run.start(records.writeStream.option("checkpointLocation", run.path("checkpoint")).foreachBatch(step))
     run.replay(base_dir, ["payments"], wire)
     return run.result(lambda: combined_flow_metrics(spark.read.parquet(metrics)))
