@@ -104,6 +104,11 @@ class Run:
         let some partitions run ahead of others and make their records late."""
         return read_topic_stream(self.spark, os.path.join(self.topics_dir, table), schema, files_per_trigger)
 
+    def distinct(self, topic: DataFrame) -> DataFrame:
+        """A whole topic without copies of its records. A live topic never ends, so the positions read are kept as
+        intervals; a replay keeps them one by one, which takes half the time."""
+        return distinct_log(topic) if self.live else distinct_stream(topic)
+
     def replay(self, base_dir: str, tables: list[str], wire: Callable[[bool], None]) -> None:
         """Run the job's queries, set up by ``wire(final)``, over its topics.
 
@@ -520,7 +525,7 @@ def changelog_of_deltas(events: DataFrame) -> DataFrame:
 def enriched_purchase_stream(run: Run, customers: DataFrame, placed_only: bool = False) -> DataFrame:
     """Purchase records read as a stream, each joined as it arrives with a static
     current customer table (a stream-static left join; the table is not revised)."""
-    purchases = distinct_log(run.stream("purchases", PURCHASES))
+    purchases = run.distinct(run.stream("purchases", PURCHASES))
     if placed_only:
         purchases = purchases.where(F.col("packet").isNull())
     return enrich_purchases(purchases.withColumn("total_amount", F.col("total_amount").cast("bigint")), customers)
@@ -573,7 +578,7 @@ def payment_flow_metrics_stream(spark: SparkSession, base_dir: str,
             os.path.join(metrics, f"batch_id={batch_id}"))
 
     def wire(final: bool) -> None:
-        records = distinct_log(run.stream("payments", PAYMENTS))
+        records = run.distinct(run.stream("payments", PAYMENTS))
         run.start(records.writeStream.option("checkpointLocation", run.path("checkpoint")).foreachBatch(step))
     run.replay(base_dir, ["payments"], wire)
     return run.result(lambda: combined_flow_metrics(spark.read.parquet(metrics)))

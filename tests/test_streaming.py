@@ -99,6 +99,21 @@ def test_live_enrichment_releases_purchases_as_customers_arrive(spark, odd, tabl
     assert all((want[k].email, want[k].city, want[k].country) == (r.email, r.city, r.country) for k, r in got.items())
 
 
+def test_live_payment_metrics_count_repeated_loads_once(spark, odd, tables_dir):
+    from shopstream.sources.topics import land_as_log, read_table
+    topics_dir = os.path.join(tables_dir, "live-topics")
+    payments_topic = os.path.join(topics_dir, "payments")
+    land_as_log(read_table(spark, odd, "payments"), payments_topic, 2)
+    run = jobs.payment_flow_metrics_stream(spark, odd, topics_dir=topics_dir, trigger="1 second")
+    try:
+        run.queries[0].processAllAvailable()
+        land_as_log(read_table(spark, odd, "payments"), payments_topic, 2, 0, 0)
+        run.queries[0].processAllAvailable()
+    finally:
+        run.stop()
+    assert_same(jobs.combined_flow_metrics(spark.read.parquet(run.path("payment-flow-metrics"))), duck(odd), topics.PAYMENT_FLOW_METRICS_SQL)
+
+
 def test_live_windowed_counts_match_batch_after_draining(spark, odd, tables_dir):
     from shopstream.sources.topics import land_as_log, read_table
     topics = os.path.join(tables_dir, "live-topics")
