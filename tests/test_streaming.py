@@ -213,3 +213,14 @@ def test_parcels_are_judged_once_when_the_log_has_passed_the_time_they_were_due(
         assert alerts() == [("late", 300), ("moved", 400), ("silent", 300)]
     finally:
         run.stop()
+
+
+@pytest.mark.parametrize("job", [jobs.stream_checkout_purchases])
+def test_jobs_with_timers_run_on_any_session(job, spark, data_root, request):
+    """Spark's default state store has no timers; the job brings its own and leaves the session's setting alone."""
+    before = spark.conf.get(jobs.STATE_STORE)
+    request.addfinalizer(lambda: spark.conf.set(jobs.STATE_STORE, before))
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(jobs.STATE_STORE, plain)
+    assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert spark.conf.get(jobs.STATE_STORE) == plain
