@@ -215,7 +215,7 @@ def test_parcels_are_judged_once_when_the_log_has_passed_the_time_they_were_due(
         run.stop()
 
 
-@pytest.mark.parametrize("job", [jobs.stream_checkout_purchases])
+@pytest.mark.parametrize("job", [jobs.stream_checkout_purchases, overdue.stream_overdue_parcels])
 def test_jobs_with_timers_run_on_any_session(job, spark, data_root, request):
     """Spark's default state store has no timers; the job brings its own and leaves the session's setting alone."""
     before = spark.conf.get(jobs.STATE_STORE)
