@@ -6,9 +6,8 @@ back from the end, so it yields complete segmentations in order of their score a
 expands one that it doesn't need.
 
 No piece reaches across a word start (the mark for a blank only begins pieces) or a line feed, so a
-text's lattice is a chain of small ones. Each distinct word of a block of texts is searched once, all
-of them side by side in numpy arrays, and the text's own best segmentations are put together from
-those of its words.
+text's lattice is a chain of small ones. A word is searched when it is first met, side by side with
+others in numpy arrays, and the text's own best segmentations are put together from those of its words.
 """
 
 from __future__ import annotations
@@ -34,6 +33,9 @@ VOCABULARY = "piece_bpe_32k.model"
 N_BEST = 2
 BLANK = "▁"
 _BLOCK_BYTES = 1 << 21
+# Characters of the words whose lattices are searched side by side, and of those remembered by a task.
+_SEARCHED_CHARS = 1 << 17
+_KNOWN_CHARS = 1 << 21
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -237,6 +239,46 @@ def vocabulary(path: str) -> PieceVocabulary:
     return PieceVocabulary(path)
 
 
+class KnownWords:
+    """The segmentations of the words met so far. When they have many characters in all, they are forgotten."""
+
+    def __init__(self, model: PieceVocabulary, n: int) -> None:
+        self.model, self.n = model, n
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.n_chars, self.found = 0, self.model.n_best([], self.n)
+
+    def find(self, words: list[str]) -> tuple[np.ndarray, Segmentations]:
+        """Each word's number in the segmentations, which hold until the next call."""
+        new = [word for word in words if word not in self.places]
+        if self.places and self.n_chars + sum(map(len, new)) > _KNOWN_CHARS:
+            self._forget()
+            new = words
+        found, first = [self.found], 0
+        ends = np.cumsum([len(word) for word in new])
+        while first < len(new):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + _SEARCHED_CHARS, "right")))
+            found.append(self.model.n_best(new[first:last], self.n))
+            first = last
+        if new:
+            self.found = _joined(found)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.n_chars += int(ends[-1])
+        return np.array([self.places[word] for word in words], np.int64), self.found
+
+
+def _joined(parts: list[Segmentations]) -> Segmentations:
+    """The segmentations of the words of all parts, one part after another."""
+    ids, bounds = [], []
+    for rank in range(len(parts[0].ids)):
+        starts = np.cumsum([0, *(len(part.ids[rank]) for part in parts)])
+        ids.append(np.concatenate([part.ids[rank] for part in parts]))
+        bounds.append(np.concatenate([[0], *(part.bounds[rank][1:] + start for part, start in zip(parts, starts))]))
+    return Segmentations(np.concatenate([part.scores for part in parts], axis=1), ids, bounds)
+
+
 def _others(gaps: list[tuple[float, int, int]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
     """The next-best ways to choose: loss, and (word, choice) where it differs from the best.
 
@@ -271,11 +313,12 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.searchsorted(starts, offsets)
 
 
-def _encoded(texts: pa.Array, model: PieceVocabulary, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
+def _encoded(texts: pa.Array, known: KnownWords) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, list[str]]:
     """Ids of all texts, each text's bounds, score and other segmentations, and the decoded texts."""
     words, bounds = _words(texts)
-    words = words.dictionary_encode()
-    index, found = words.indices.to_numpy(zero_copy_only=False), model.n_best(words.dictionary.to_pylist(), n)
+    words, n = words.dictionary_encode(), known.n
+    numbers, found = known.find(words.dictionary.to_pylist())
+    index = numbers[words.indices.to_numpy(zero_copy_only=False)]
     sizes = np.diff(found.bounds[0])[index]
     places = np.concatenate([[0], np.cumsum(sizes)])
     ids = found.ids[0][_spans(found.bounds[0][index], sizes)]
@@ -294,7 +337,7 @@ def _encoded(texts: pa.Array, model: PieceVocabulary, n: int) -> tuple[np.ndarra
                 {"at": int(places[low + w] - places[low]), "n_replaced": int(sizes[low + w]), "ids": found.pieces(index[low + w], c)}
                 for w, c in sorted(changes)]}
             for loss, changes in _others(gaps, n)])
-    return ids, places[bounds], scores[bounds[1:]] - scores[bounds[:-1]], others, model.decode(ids, places[bounds])
+    return ids, places[bounds], scores[bounds[1:]] - scores[bounds[:-1]], others, known.model.decode(ids, places[bounds])
 
 
 def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n: int = N_BEST) -> DataFrame:
@@ -309,14 +352,14 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY, n
     """
     ship_package(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        known = KnownWords(vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name)), n)
         for batch in batches:
             column = pc.fill_null(batch.column("text"), "")
             size, first = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)), 0
             while first < len(batch):
                 last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + _BLOCK_BYTES, "right")))
                 texts = column[first:last]
-                ids, bounds, scores, others, decoded = _encoded(texts, model, n)
+                ids, bounds, scores, others, decoded = _encoded(texts, known)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[first:last], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
                     pa.array(np.diff(bounds).astype(np.int32)), pa.array(scores), pa.array([a == b for a, b in zip(texts.to_pylist(), decoded)], pa.bool_()),

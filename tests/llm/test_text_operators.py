@@ -211,6 +211,25 @@ def test_piece_segmentations_are_the_best_and_decode(docs):
     assert {row.doc_id: row.text for row in piece_segmentation.decode(rows).collect()} == {i: text or "" for i, text in _texts()}
 
 
+
+def test_words_are_searched_in_small_lots_and_once_while_remembered(monkeypatch):
+    """Made-up words; a small limit makes the words be forgotten between some calls."""
+    model = piece_segmentation.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], piece_segmentation.VOCABULARY))
+    search, lots = model.n_best, []
+    monkeypatch.setattr(model, "n_best", lambda words, n: lots.append(words) or search(words, n))
+    monkeypatch.setattr(piece_segmentation, "_SEARCHED_CHARS", 40)
+    monkeypatch.setattr(piece_segmentation, "_KNOWN_CHARS", 200)
+    known = piece_segmentation.KnownWords(model, 3)
+    for call in range(12):
+        words = [f"▁wor{i}ds" for i in range(call * 4, call * 4 + 12)] + ["▁" + "long" * 30] * (call == 7)
+        numbers, found = known.find(words)
+        want = search(words, 3)
+        for i, number in enumerate(numbers):
+            assert found.scores[:, number].tolist() == want.scores[:, i].tolist()
+            assert [found.pieces(number, rank) for rank in range(3)] == [want.pieces(i, rank) for rank in range(3)]
+    assert all(len(lot) <= 1 or sum(map(len, lot)) <= 40 for lot in lots)
+    assert sum(map(len, lots)) < 12 * 12
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     urls = ["http://EXAMPLE.com/en/a?b", "https://www.example.com/en/", "http://a.www.example.com/en/x", "http://x.net/es/1", "http://x.net/de/",
             "http://notexample.com/en/", "http://a.com", "http://casino-win.example.org", None, "no url", "http://h?q=/en/"]
