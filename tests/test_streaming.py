@@ -224,3 +224,34 @@ def test_jobs_with_timers_run_on_any_session(job, spark, data_root, request):
     spark.conf.set(jobs.STATE_STORE, plain)
     assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert spark.conf.get(jobs.STATE_STORE) == plain
+
+
+def test_live_outstanding_deltas_follow_arrival_without_python_state(spark, tables_dir):
+    """Made-up purchases and payments of 100 cents in two batches: only a payment known before its purchase leaves nothing to add."""
+    import datetime as dt
+    from shopstream.schemas import PAYMENTS, PURCHASES
+    start, topics_dir = dt.datetime(2026, 3, 3, 12, tzinfo=dt.timezone.utc), os.path.join(tables_dir, "topics")
+    position = iter(range(100))
+
+    def land(topic, schema, key, amount, *records):
+        rows = [{name: None for name in schema.names} | {"msg_partition": 0, "msg_offset": next(position), key: value, amount: 100,
+                "rowtime": start + dt.timedelta(seconds=second)} for value, second in records]
+        spark.createDataFrame([tuple(row[name] for name in schema.names) for row in rows], schema).coalesce(1).write.mode("append").parquet(os.path.join(topics_dir, topic))
+
+    def deltas():
+        run.queries[0].processAllAvailable()
+        return sorted((r.purchase_id, r.delta) for r in spark.read.parquet(run.path("outstanding-deltas")).collect())
+
+    land("purchases", PURCHASES, "purchase_id", "total_amount", ("paid late", 10), ("paid before", 10), ("paid after", 10), ("unpaid", 10), ("too far", 10))
+    land("payments", PAYMENTS, "reference_number", "amount", ("paid before", 0), ("paid after", 20), ("known", 0), ("too far", 310.001))
+    run = jobs.stream_outstanding_changelog(spark, tables_dir, topics_dir=topics_dir, trigger="1 second")
+    try:
+        first = [("paid after", -100), ("paid after", 100), ("paid before", -100), ("paid late", 100), ("too far", 100), ("unpaid", 100)]
+        assert deltas() == first
+        land("purchases", PURCHASES, "purchase_id", "total_amount", ("known", 10))
+        land("payments", PAYMENTS, "reference_number", "amount", ("paid late", 0))
+        assert deltas() == sorted([*first, ("known", -100), ("paid late", -100)])
+        operators = {state.operatorName for progress in run.queries[0].recentProgress for state in progress.stateOperators}
+        assert operators == {"dedupe", "symmetricHashJoin"}
+    finally:
+        run.stop()
