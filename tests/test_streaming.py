@@ -255,3 +255,10 @@ def test_live_outstanding_deltas_follow_arrival_without_python_state(spark, tabl
         assert operators == {"dedupe", "symmetricHashJoin"}
     finally:
         run.stop()
+
+
+def test_replayed_window_counts_end_without_an_idle_batch(spark, odd):
+    run = jobs.Run(spark, "idle_batch_test")
+    run.land(odd, "interactions")
+    jobs.run_views_per_category(run, run.path("table"), run.path("checkpoint"))
+    assert [name for name in os.listdir(run.path("checkpoint", "commits")) if name.isdigit()] == ["0"]
