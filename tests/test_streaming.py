@@ -257,6 +257,19 @@ def test_live_outstanding_deltas_follow_arrival_without_python_state(spark, tabl
         run.stop()
 
 
+def test_late_views_are_read_slice_by_slice_however_many_files_a_slice_has(spark, odd, monkeypatch, request):
+    from shopstream.sources.topics import land_as_log
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    request.addfinalizer(lambda: [spark.conf.set(name, value) for name, value in before.items()])
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(jobs, "land_as_log", lambda *args: land_as_log(*args, file_records=50))
+    runs = []
+    monkeypatch.setattr(jobs, "run_to_end", lambda writer, run=jobs.run_to_end: runs.append(run(writer)))
+    assert jobs.stream_late_views_watermark(spark, odd, slices=2).count() > 0
+    assert len([progress for progress in runs[0].recentProgress if progress.numInputRows]) == 2
+
+
 def test_replayed_window_counts_end_without_an_idle_batch(spark, odd):
     run = jobs.Run(spark, "idle_batch_test")
     run.land(odd, "interactions")
