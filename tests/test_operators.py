@@ -12,13 +12,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopstream.operators.cdc import apply_events, snapshot_diff
 from shopstream.operators.reduce import keyed_fold, keyed_reduce
 from shopstream.operators.sequence import running_sums
 from shopstream.plans import activity, loads, payments, shipping, tables, topics
-from shopstream.schemas import CATALOGUE_CDC, CUSTOMER_COLUMNS
+from shopstream.schemas import CATALOGUE_CDC, CUSTOMER_COLUMNS, PAYMENTS, PURCHASES
 from shopstream.sources.files import key_bounds, range_predicates, read_avro, read_key_ranges, write_avro
+from shopstream.sources.sinks import ZSTANDARD
 from shopstream.sources.topics import read_table
 
 
@@ -320,6 +322,39 @@ def test_lists_after_each_change_match_a_replay(spark):
         assert got[seq] == held
 
 
+def test_snapshots_of_a_growing_list_hold_few_entries_for_each_change(spark):
+    n = 3000
+    changes = spark.range(1, n + 1).select(F.col("id").alias("seq"), F.format_string("e%d", "id").alias("entry"), F.lit(1).alias("step"))
+    steps = payments.list_run_steps(changes)
+    snapshots = payments.list_snapshots(changes, steps)
+    assert snapshots.agg(F.sum(F.size("present"))).first()[0] <= 6 * n
+    lists = payments.list_after_each(changes, snapshots, steps)
+    assert lists.where((F.size("entries") == F.col("seq")) & (F.element_at("entries", -1) == F.col("entry"))).count() == n
+    assert payments.list_run_steps(changes.limit(0)) == payments.LIST_STEPS
+
+
+def test_bulk_files_of_a_growing_list_hold_every_document_in_little_space(spark, tables_dir, monkeypatch):
+    start, draw = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), random.Random(5)
+    # Purchases made up for the test; nobody pays them.
+    rows = [(f"{draw.getrandbits(128):032x}", "purchase", 0, i, None, start + dt.timedelta(seconds=i), i, [f"{draw.getrandbits(48):012x}"], None, 100 + i)
+            for i in range(600)]
+    columns = ["purchase_id", "msg_topic", "msg_partition", "msg_offset", "msg_key", "rowtime", "customer_id", "book_ids", "packet", "total_amount"]
+    schema = StructType([PURCHASES[name] for name in columns])
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(tables_dir, "purchases.parquet"))
+    spark.createDataFrame([], PAYMENTS).write.parquet(os.path.join(tables_dir, "payments.parquet"))
+    monkeypatch.setattr(payments, "run_dir", lambda spark, job: os.path.join(tables_dir, job))
+
+    docs = {row.doc_id: row.doc for row in payments.outstanding_index_documents(spark, tables_dir).collect()}
+    assert len(docs) == len(rows)
+    folder = os.path.join(tables_dir, "outstanding_index", "bulk")
+    assert sum(entry.stat().st_size for entry in os.scandir(folder)) < sum(map(len, docs.values())) / 20
+    files: dict[str, list[str]] = defaultdict(list)
+    for row in spark.read.option("io.compression.codecs", ZSTANDARD["compression"]).text(folder).select("value", F.input_file_name().alias("file")).collect():
+        files[row.file].append(row.value)
+    indexed = {json.loads(action)["index"]["_id"]: doc for lines in files.values() for action, doc in zip(lines[::2], lines[1::2], strict=True)}
+    assert indexed == docs
+
+
 def test_stamped_versions_read_back_as_shipped_purchases(spark, odd):
     from shopstream.plans import sales
     versions = sales.stamp_packets(spark, odd)
